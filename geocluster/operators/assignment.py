@@ -1,18 +1,16 @@
 """Point-to-centre distances and nearest-centre labelling.
 
-A centre set is small and its size is checked before it is shipped:
-
-* up to ``MAX_LITERAL_CENTRES`` centres become literal expressions. Labelling
-  is then one projection, ``array_min`` over ``(distance, cluster_id)``
-  structs, inside whole-stage codegen, with no join and no shuffle;
-* up to ``MAX_BROADCAST_CENTRES`` centres travel as one broadcast row holding
-  an array of centres, and each point takes ``array_min`` over
-  ``transform(centres, ...)``; the generated code does not grow with k;
-* larger sets are refused rather than shuffled against every point.
-
-Ties go to the lowest ``cluster_id``: structs compare by distance first, then
-by id. Distances are never NaN for cleaned rows; where they are (rows kept by
-the literal rules), every centre ties and the lowest id wins.
+A centre set is small, and its size is checked (at most
+``MAX_BROADCAST_CENTRES``) before it is shipped: the whole set travels as one
+broadcast row holding an array of ``(cluster_id, coordinates)`` structs, and
+each point takes ``array_min`` over ``transform(centres, distance)``. There is
+no shuffle and no per-centre code: the generated code is the same whatever
+the centre values and whatever k, so an iterative fit compiles its step once
+and reuses it, and hundreds of centres cost no more code than sixteen.
+
+Ties go to the lowest ``cluster_id``: the structs compare by distance first,
+then by id. Distances are never NaN for cleaned rows; where they are (rows
+kept by the literal rules), every centre ties and the lowest id wins.
 """
 
 from __future__ import annotations
@@ -33,7 +31,6 @@ from geocluster.functions.distance import (
     space_season_distance_py,
 )
 
-MAX_LITERAL_CENTRES = 64
 MAX_BROADCAST_CENTRES = 100_000
 
 
@@ -100,40 +97,56 @@ def centres_frame(spark: SparkSession, centres: Sequence[Centre], geometry: Geom
     return spark.createDataFrame([(c.cluster_id, *c.coords) for c in centres], schema)
 
 
-def _nearest_type(geometry: Geometry) -> T.StructType:
-    return T.StructType([T.StructField("distance", T.DoubleType()), T.StructField("cluster_id", T.IntegerType())])
+def centre_struct_type(geometry: Geometry) -> T.StructType:
+    return T.StructType(
+        [T.StructField("cluster_id", T.IntegerType())] + [T.StructField(c, T.DoubleType()) for c in geometry.coords]
+    )
 
 
-def nearest_centre(geometry: Geometry, centres: Sequence[Centre], point: Sequence[Column] | None = None) -> Column:
-    """``struct(distance, cluster_id)`` of the nearest literal centre (null if there are none)."""
-    point = list(point) if point is not None else [F.col(c) for c in geometry.coords]
-    candidates = [
-        F.struct(geometry.distance(point, c.coords).alias("distance"), F.lit(c.cluster_id).alias("cluster_id"))
-        for c in centres
-    ]
-    if not candidates:
-        return F.lit(None).cast(_nearest_type(geometry))
-    if len(candidates) == 1:
-        return candidates[0]
-    return F.array_min(F.array(*candidates))
+def with_nearest(framed: DataFrame, geometry: Geometry, centres: str = "_centres") -> DataFrame:
+    """``framed`` (points next to an array column of centres) with ``_nearest``, a
+    ``struct(distance, cluster_id)`` of the nearest centre (null if the array is empty).
 
+    The distances to all centres form an array of doubles; its minimum and the
+    first position holding it give the nearest centre. Centres are sorted by
+    id, so the first position is the lowest id among equal distances, and a
+    NaN distance (which sorts above every number) never beats a real one.
+    """
+    point = [F.col(c) for c in geometry.coords]
 
-def _nearest_in_array(geometry: Geometry, centres: Column, point: Sequence[Column]) -> Column:
-    def candidate(c: Column) -> Column:
-        coords = [c[name] for name in geometry.coords]
-        return F.struct(geometry.distance(point, coords).alias("distance"), c["cluster_id"].alias("cluster_id"))
+    def distance(c: Column) -> Column:
+        return geometry.distance(point, [c[name] for name in geometry.coords])
 
-    return F.array_min(F.transform(centres, candidate))
+    with_d = framed.withColumn("_d", F.transform(centres, distance))
+    with_min = with_d.withColumn("_dmin", F.array_min("_d"))
+    chosen = F.col(centres)[F.array_position("_d", F.col("_dmin")).cast("int") - 1]["cluster_id"]
+    nearest = F.struct(F.col("_dmin").alias("distance"), chosen.alias("cluster_id"))
+    return with_min.withColumn("_nearest", nearest).drop("_d", "_dmin")
 
 
-def _centre_array(centres: DataFrame, geometry: Geometry) -> DataFrame:
-    """One row holding every centre, sorted by id, for broadcasting."""
+def centre_array(centres: DataFrame, geometry: Geometry) -> DataFrame:
+    """One row holding the whole centre set, sorted by id, as column ``_centres``."""
     item = F.struct(
         F.col("cluster_id").cast("int").alias("cluster_id"), *[F.col(c).cast("double").alias(c) for c in geometry.coords]
     )
     return centres.agg(F.sort_array(F.collect_list(item)).alias("_centres"))
 
 
+def centre_table(spark: SparkSession, models: dict[int, Sequence[Centre]], geometry: Geometry) -> DataFrame:
+    """One row per model: ``_model`` and its centres as ``_centres``."""
+    schema = T.StructType(
+        [T.StructField("_model", T.IntegerType()), T.StructField("_centres", T.ArrayType(centre_struct_type(geometry)))]
+    )
+    rows = [(m, [(c.cluster_id, *c.coords) for c in sorted(cs, key=lambda c: c.cluster_id)]) for m, cs in models.items()]
+    return spark.createDataFrame(rows, schema)
+
+
+def check_size(centres: DataFrame, limit: int = MAX_BROADCAST_CENTRES) -> None:
+    """Refuse a centre set larger than ``limit`` before it is broadcast."""
+    if centres.limit(limit + 1).count() > limit:
+        raise ValueError(f"centre set holds more than {limit} centres; split it before labelling")
+
+
 def assign_nearest(
     points: DataFrame,
     centres: DataFrame | Sequence[Centre],
@@ -141,22 +154,15 @@ def assign_nearest(
 ) -> DataFrame:
     """``points`` with ``cluster_id`` and the distance to that centre (``geometry.distance_name``)."""
     if isinstance(centres, DataFrame):
-        n = centres.limit(MAX_BROADCAST_CENTRES + 1).count()
-        if n > MAX_BROADCAST_CENTRES:
+        check_size(centres)
+        row = centre_array(centres, geometry)
+    else:
+        if len(centres) > MAX_BROADCAST_CENTRES:
             raise ValueError(f"centre set holds more than {MAX_BROADCAST_CENTRES} centres; split it before labelling")
-        if n <= MAX_LITERAL_CENTRES:
-            centres = collect_centres(centres, geometry, MAX_LITERAL_CENTRES)
-        else:
-            framed = points.crossJoin(F.broadcast(_centre_array(centres, geometry)))
-            nearest = _nearest_in_array(geometry, F.col("_centres"), [F.col(c) for c in geometry.coords])
-            return _finish(framed.withColumn("_nearest", nearest).drop("_centres"), geometry)
-    if len(centres) > MAX_LITERAL_CENTRES:
-        return assign_nearest(points, centres_frame(points.sparkSession, centres, geometry), geometry)
-    return _finish(points.withColumn("_nearest", nearest_centre(geometry, centres)), geometry)
-
-
-def _finish(df: DataFrame, geometry: Geometry) -> DataFrame:
-    return df.withColumn("cluster_id", F.col("_nearest.cluster_id")).withColumn(
+        row = centre_table(points.sparkSession, {0: centres}, geometry).select("_centres")
+    framed = points.crossJoin(F.broadcast(row))
+    labelled = with_nearest(framed, geometry).drop("_centres")
+    return labelled.withColumn("cluster_id", F.col("_nearest.cluster_id")).withColumn(
         geometry.distance_name, F.col("_nearest.distance")
     ).drop("_nearest")
 
@@ -172,11 +178,9 @@ def center_distances(
     The output is n x k rows by definition; the centre side is size-checked and
     broadcast as one array row, then exploded next to each point.
     """
-    n = centres.limit(MAX_BROADCAST_CENTRES + 1).count()
-    if n > MAX_BROADCAST_CENTRES:
-        raise ValueError(f"centre set holds more than {MAX_BROADCAST_CENTRES} centres")
+    check_size(centres)
     point = [F.col(c) for c in geometry.coords]
-    framed = points.crossJoin(F.broadcast(_centre_array(centres, geometry)))
+    framed = points.crossJoin(F.broadcast(centre_array(centres, geometry)))
     pairs = framed.select(*keep, *point, F.explode("_centres").alias("_c"))
     coords = [F.col("_c")[c] for c in geometry.coords]
     return pairs.select(

@@ -22,20 +22,21 @@ from collections.abc import Callable, Hashable, Sequence
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from geocluster.operators.aggregates import circular_season_mean
+from geocluster.session import spread
+from geocluster.sinks.tables import numbered_children
 from geocluster.operators.assignment import (
     GEOGRAPHIC,
     LATITUDE_ONLY,
     SPACE_SEASON,
     Centre,
     Geometry,
-    assign_nearest,
-    nearest_centre,
+    centre_table,
+    with_nearest,
 )
 
 
@@ -70,36 +71,55 @@ class Fit:
 StepCallback = Callable[[int, dict[Hashable, list[Centre]]], None]
 
 
-def _labelled(
+def label_models(
     points: DataFrame,
-    active: dict[int, list[Centre]],
+    models: dict[int, Sequence[Centre]],
     geometry: Geometry,
-    membership: str | None,
-    model_keys: dict[int, Hashable],
+    membership: str | None = None,
+    model_keys: dict[int, Hashable] | None = None,
 ) -> DataFrame:
-    coords = [F.col(c) for c in geometry.coords]
-    if len(active) == 1 and membership is None:
-        ((model, centres),) = active.items()
-        assigned = assign_nearest(points.select(*coords), centres, geometry)
-        return assigned.select(*coords, F.lit(model).alias("_model"), "cluster_id")
+    """Points labelled under each model: ``<coords>, _model, cluster_id, _distance``.
+
+    The centres of all models form one small broadcast table (one row per
+    model). With ``membership`` a point is labelled only under the model whose
+    key equals that column (a broadcast hash join on the key); without it,
+    every point is labelled under every model.
+    """
+    table = centre_table(points.sparkSession, models, geometry)
     if membership is None:
-        labels = F.array(
-            *[
-                F.struct(F.lit(m).alias("_model"), nearest_centre(geometry, cs)["cluster_id"].alias("cluster_id"))
-                for m, cs in active.items()
-            ]
-        )
-        exploded = points.select(*coords, F.explode(labels).alias("_label"))
-        return exploded.select(*coords, "_label._model", "_label.cluster_id")
-    model = None
-    cluster = None
-    for m, cs in active.items():
-        hit = F.col(membership) == F.lit(model_keys[m])
-        model = F.when(hit, F.lit(m)) if model is None else model.when(hit, F.lit(m))
-        label = nearest_centre(geometry, cs)["cluster_id"]
-        cluster = F.when(hit, label) if cluster is None else cluster.when(hit, label)
-    labelled = points.select(*coords, model.alias("_model"), cluster.alias("cluster_id"))
-    return labelled.filter(F.col("_model").isNotNull())
+        framed = points.crossJoin(F.broadcast(table))
+    else:
+        keys = model_keys or {m: m for m in models}
+        key_of = F.create_map(*[x for m in models for x in (F.lit(m), F.lit(str(keys[m])))])
+        table = table.withColumn("_key", key_of[F.col("_model")])
+        framed = points.join(F.broadcast(table), F.col(membership).cast("string") == F.col("_key")).drop("_key")
+    labelled = with_nearest(framed, geometry).drop("_centres")
+    return labelled.select(
+        *[F.col(c) for c in points.columns],
+        "_model",
+        F.col("_nearest.cluster_id").alias("cluster_id"),
+        F.col("_nearest.distance").alias("_distance"),
+    )
+
+
+def model_costs(
+    points: DataFrame,
+    fits: dict[Hashable, "Fit"],
+    geometry: Geometry,
+    membership: str | None = None,
+) -> dict[Hashable, Row]:
+    """Per model: points labelled, squared-distance sum and mean distance under its final
+    centres, for every model in one pass over the points."""
+    keys = [k for k in fits if fits[k].centres]
+    models = {i: fits[k].centres for i, k in enumerate(keys)}
+    if not models:
+        return {}
+    labelled = label_models(points, models, geometry, membership, dict(enumerate(keys)))
+    d = F.col("_distance")
+    rows = labelled.groupBy("_model").agg(
+        F.count(F.lit(1)).alias("n_photos"), F.sum(d * d).alias("sse_m2"), F.avg(d).alias("mean_m")
+    ).collect()
+    return {keys[r["_model"]]: r for r in rows}
 
 
 def fit_models(
@@ -122,14 +142,14 @@ def fit_models(
     settled = {m: False for m in model_keys}
     active = {m for m in model_keys if centres[m]}
     needed = list(geometry.coords) + ([membership] if membership else [])
-    cached = points.select(*needed).persist(StorageLevel.MEMORY_AND_DISK)
+    cached = spread(points.select(*needed)).persist(StorageLevel.MEMORY_AND_DISK)
     means = centre_means(geometry, season)
     try:
         for step in range(first_step, max_iter + 1):
             if not active:
                 break
             current = {m: sorted(centres[m].values(), key=lambda c: c.cluster_id) for m in sorted(active)}
-            labelled = _labelled(cached, current, geometry, membership, model_keys)
+            labelled = label_models(cached, current, geometry, membership, model_keys)
             rows = labelled.groupBy("_model", "cluster_id").agg(*means, F.count(F.lit(1)).alias("_n")).collect()
             updated: dict[int, dict[int, Centre]] = {m: {} for m in active}
             for r in rows:
@@ -214,22 +234,18 @@ def save_fit_state(spark: SparkSession, state_dir: str, step: int, centres: Sequ
     """Write the centres reached after ``step`` as ``<state_dir>/step=<step>``, replacing that step."""
     rows = [(c.cluster_id, *c.coords, c.n) for c in centres]
     frame = spark.createDataFrame(rows, _state_schema(geometry)).coalesce(1)
-    frame.write.mode("overwrite").parquet(f"{state_dir.rstrip('/')}/step={step:04d}")
+    frame.write.mode("overwrite").parquet(f"{state_dir.rstrip('/')}/step={step}")
 
 
 def load_fit_state(spark: SparkSession, state_dir: str, geometry: Geometry) -> tuple[int, list[Centre]] | None:
-    """The last saved step number and its centres, or None if nothing was saved."""
-    schema = _state_schema(geometry).add("step", T.IntegerType())
-    try:
-        saved = spark.read.schema(schema).parquet(state_dir)
-        last = saved.agg(F.max("step")).first()[0]
-    except AnalysisException:
-        return None
-    if last is None:
+    """The last committed step number and its centres, or None if nothing was saved."""
+    steps = numbered_children(spark, state_dir, "step=")
+    if not steps:
         return None
-    rows = saved.filter(F.col("step") == last).collect()
+    last = steps[-1]
+    rows = spark.read.schema(_state_schema(geometry)).parquet(f"{state_dir.rstrip('/')}/step={last}").collect()
     centres = [Centre(int(r["cluster_id"]), tuple(float(r[c]) for c in geometry.coords), r["n_photos"]) for r in rows]
-    return int(last), sorted(centres, key=lambda c: c.cluster_id)
+    return last, sorted(centres, key=lambda c: c.cluster_id)
 
 
 def fit_resumable(

@@ -8,7 +8,8 @@ once, gives the same table.
 
 The table is stored copy-on-write: each merge writes a complete new version
 ``<table>/version=<n>`` next to the old ones, and readers take the highest
-version. The winner per id is ``max(struct(order..., values...))``, an
+committed version (one whose write finished), so a failed merge leaves the
+previous version current. The winner per id is ``max(struct(order..., values...))``, an
 aggregate Spark computes partially in each task, so a photo id holding many
 rows never gathers them in one place.
 """
@@ -18,7 +19,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
+
+from geocluster.sinks.tables import numbered_children
 
 LABEL_TABLE = T.StructType(
     [
@@ -45,24 +47,10 @@ def latest_per_photo(rows: DataFrame) -> DataFrame:
     )
 
 
-def _versions(spark: SparkSession, table_path: str) -> DataFrame | None:
-    schema = LABEL_TABLE.add("version", T.IntegerType())
-    try:
-        return spark.read.schema(schema).parquet(table_path)
-    except AnalysisException:
-        return None
-
-
 def current_version(spark: SparkSession, table_path: str) -> int:
-    """Highest version number written so far (0 for a table that does not exist yet)."""
-    table = _versions(spark, table_path)
-    if table is None:
-        return 0
-    try:
-        last = table.agg(F.max("version")).first()[0]
-    except AnalysisException:
-        return 0
-    return int(last or 0)
+    """Highest committed version (0 for a table that does not exist yet)."""
+    versions = numbered_children(spark, table_path, "version=")
+    return versions[-1] if versions else 0
 
 
 def read_label_table(spark: SparkSession, table_path: str) -> DataFrame:
@@ -70,8 +58,7 @@ def read_label_table(spark: SparkSession, table_path: str) -> DataFrame:
     version = current_version(spark, table_path)
     if version == 0:
         return spark.createDataFrame([], LABEL_TABLE)
-    table = _versions(spark, table_path)
-    return table.filter(F.col("version") == version).drop("version")
+    return spark.read.schema(LABEL_TABLE).parquet(f"{table_path.rstrip('/')}/version={version}")
 
 
 def merge_photo_labels(spark: SparkSession, table_path: str, updates: DataFrame) -> int:
@@ -81,5 +68,5 @@ def merge_photo_labels(spark: SparkSession, table_path: str, updates: DataFrame)
     incoming = updates.select(*LABEL_TABLE.fieldNames())
     merged = latest_per_photo(current.unionByName(incoming))
     version = current_version(spark, table_path) + 1
-    merged.write.mode("overwrite").parquet(f"{table_path.rstrip('/')}/version={version:06d}")
+    merged.write.mode("overwrite").parquet(f"{table_path.rstrip('/')}/version={version}")
     return version

@@ -23,7 +23,6 @@ from geocluster.operators.assignment import (
     Geometry,
     assign_nearest,
     centres_from_rows,
-    nearest_centre,
 )
 from geocluster.operators.centres import centres_to_degrees
 from geocluster.operators.convergence import centre_drift as drift
@@ -270,36 +269,6 @@ def write_centers_3d(spark: SparkSession, folder: str, set_id: str = "season12",
 # --- sweeps and partial fits -----------------------------------------------------------------------
 
 
-def _model_costs(points: DataFrame, fits: dict, geometry: Geometry, membership: str | None = None) -> DataFrame:
-    """Per model: rows labelled, squared-error sum and mean distance under its final centres,
-    computed for every model in one pass over the points."""
-    coords = [F.col(c) for c in geometry.coords]
-    keys = list(fits)
-    if membership is None:
-        labels = F.array(
-            *[
-                F.struct(F.lit(i).alias("_model"), nearest_centre(geometry, fits[key].centres)["distance"].alias("d"))
-                for i, key in enumerate(keys)
-                if fits[key].centres
-            ]
-        )
-        rows = points.select(F.explode(labels).alias("_l")).select("_l._model", "_l.d")
-    else:
-        model = None
-        dist = None
-        for i, key in enumerate(keys):
-            if not fits[key].centres:
-                continue
-            hit = F.col(membership) == F.lit(key)
-            d = nearest_centre(geometry, fits[key].centres)["distance"]
-            model = F.when(hit, F.lit(i)) if model is None else model.when(hit, F.lit(i))
-            dist = F.when(hit, d) if dist is None else dist.when(hit, d)
-        rows = points.select(model.alias("_model"), dist.alias("d")).filter(F.col("_model").isNotNull())
-    return rows.groupBy("_model").agg(
-        F.count(F.lit(1)).alias("n_photos"), F.sum(F.col("d") * F.col("d")).alias("sse_m2"), F.avg("d").alias("mean_m")
-    )
-
-
 ELBOW_KS = (2, 4, 8, 12, 16, 24, 32)
 
 
@@ -313,12 +282,12 @@ def elbow_sweep_2d(spark: SparkSession, folder: str, ks: Sequence[int] = ELBOW_K
     try:
         starts = {k: centres_from_rows(seed_2d(photos, k, seed).collect(), GEOGRAPHIC) for k in ks}
         fits = kmeans.fit_models(photos, starts, GEOGRAPHIC, MAX_STEPS, GEO_TOL_M)
-        costs = {r["_model"]: r for r in _model_costs(photos, fits, GEOGRAPHIC).collect()}
+        costs = kmeans.model_costs(photos, fits, GEOGRAPHIC)
     finally:
         photos.unpersist()
     rows = []
-    for i, k in enumerate(ks):
-        c = costs.get(i)
+    for k in ks:
+        c = costs.get(k)
         fit = fits[k]
         rows.append(
             (k, len(fit.centres), fit.steps, fit.converged, c["n_photos"] if c else 0, c["sse_m2"] if c else None,

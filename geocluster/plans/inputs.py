@@ -8,13 +8,14 @@ from geocluster.operators.assignment import SPACE_SEASON, Centre, collect_centre
 from geocluster.operators.centres import centre_set
 from geocluster.operators.cleaning import clean_photo_points, clean_photos_2d, clean_photos_3d
 from geocluster.operators.features import coordinate_bounds, scale_centres, scale_features
+from geocluster.session import spread
 from geocluster.sources import tables
 from geocluster.sources.photo_lines import read_photo_lines
 
 
 def lines(spark: SparkSession, folder: str) -> DataFrame:
     """Delivered lines after each file's header line."""
-    return read_photo_lines(tables.photo_lines(spark, folder))
+    return spread(read_photo_lines(tables.photo_lines(spark, folder)))
 
 
 def photos_2d(spark: SparkSession, folder: str, semantics: str = "intended") -> DataFrame:
@@ -27,7 +28,7 @@ def photos_3d(spark: SparkSession, folder: str, semantics: str = "intended") ->
 
 def points(spark: SparkSession, folder: str) -> DataFrame:
     """Valid typed photo records."""
-    return clean_photo_points(tables.photo_points(spark, folder))
+    return clean_photo_points(spread(tables.photo_points(spark, folder)))
 
 
 def centres(spark: SparkSession, folder: str, set_id: str) -> DataFrame:
