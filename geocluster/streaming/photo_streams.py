@@ -55,7 +55,7 @@ def read_batches(spark: SparkSession, root: str, schema: T.StructType) -> DataFr
     if not batches:
         return spark.createDataFrame([], schema)
     paths = [f"{root.rstrip('/')}/{BATCH_DIR}={b}" for b in batches]
-    return spark.read.schema(schema).option("basePath", root).parquet(*paths)
+    return spark.read.schema(schema).option("basePath", root).parquet(*paths).select(*schema.fieldNames())
 
 
 QUARANTINE = T.StructType(
