@@ -2,7 +2,9 @@
 
 Jobs that must write intermediate state (fit checkpoints, stream progress,
 side outputs) put it under the cluster's checkpoint folder, which every
-executor can reach. The folder is read from the session; it is never guessed.
+executor can reach. The folder is read from the session; only in local mode,
+where driver and executors share one machine, is a temporary one set when the
+session names none.
 """
 
 from __future__ import annotations
