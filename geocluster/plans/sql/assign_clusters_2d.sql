@@ -1,15 +1,7 @@
-WITH checked AS (
-{checked_lines}
-), photos AS (
-  SELECT source_file, line_no, photo_id, lat_v AS latitude, lon_v AS longitude
-  FROM checked
-  WHERE n_fields IN (3, 4) AND lat_v BETWEEN -90 AND 90 AND lat_v <> 0 AND lon_v BETWEEN -180 AND 180 AND lon_v <> 0
-), pairs AS (
-  SELECT p.*, c.cluster_id,
-         6371000 * sqrt(power((radians(c.longitude) - radians(p.longitude)) * cos((radians(p.latitude) + radians(c.latitude)) / 2), 2)
-                        + power(radians(c.latitude) - radians(p.latitude), 2)) AS distance_m
-  FROM photos p CROSS JOIN (SELECT * FROM hotspot_centres WHERE set_id = 'city16') c
-)
 SELECT source_file, line_no, photo_id, latitude, longitude, cluster_id, distance_m
-FROM pairs
+FROM (
+  SELECT p.source_file, p.line_no, p.photo_id, p.latitude, p.longitude, c.cluster_id,
+         {geo_distance(p.latitude, p.longitude, c.latitude, c.longitude)} AS distance_m
+  FROM ({photos_2d}) p CROSS JOIN (SELECT * FROM hotspot_centres WHERE set_id = 'city16') c
+)
 QUALIFY row_number() OVER (PARTITION BY source_file, line_no ORDER BY distance_m, cluster_id) = 1

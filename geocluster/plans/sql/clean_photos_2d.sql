@@ -1,9 +1,2 @@
-WITH checked AS (
-{checked_lines}
-)
-SELECT source_file, line_no, photo_id, lat_v AS latitude, lon_v AS longitude,
-       TIMESTAMP '2000-01-01 00:00:00' AS taken_at
-FROM checked
-WHERE n_fields IN (3, 4)
-  AND lat_v BETWEEN -90 AND 90 AND lat_v <> 0
-  AND lon_v BETWEEN -180 AND 180 AND lon_v <> 0
+SELECT source_file, line_no, photo_id, latitude, longitude, TIMESTAMP '2000-01-01 00:00:00' AS taken_at
+FROM ({photos_2d})
