@@ -133,7 +133,12 @@ def fit_models(
     first_step: int = 1,
     on_step: StepCallback | None = None,
 ) -> dict[Hashable, Fit]:
-    """Fit one model per entry of ``starts`` from the given start centres."""
+    """Fit one model per entry of ``starts`` from the given start centres.
+
+    The needed point columns are persisted for the fit and released after it,
+    unless ``points`` is already persisted by the caller, whose cache is then
+    read directly.
+    """
     keys = list(starts)
     model_keys = dict(enumerate(keys))
     centres = {m: {c.cluster_id: c for c in starts[k]} for m, k in model_keys.items()}
@@ -142,7 +147,12 @@ def fit_models(
     settled = {m: False for m in model_keys}
     active = {m for m in model_keys if centres[m]}
     needed = list(geometry.coords) + ([membership] if membership else [])
-    cached = spread(points.select(*needed)).persist(StorageLevel.MEMORY_AND_DISK)
+    level = points.storageLevel
+    owned = not (level.useMemory or level.useDisk)
+    if owned:
+        cached = spread(points.select(*needed)).persist(StorageLevel.MEMORY_AND_DISK)
+    else:
+        cached = points.select(*needed)
     means = centre_means(geometry, season)
     try:
         for step in range(first_step, max_iter + 1):
@@ -166,7 +176,8 @@ def fit_models(
             if on_step is not None:
                 on_step(step, {model_keys[m]: sorted(centres[m].values(), key=lambda c: c.cluster_id) for m in current})
     finally:
-        cached.unpersist()
+        if owned:
+            cached.unpersist()
     return {
         model_keys[m]: Fit(sorted(centres[m].values(), key=lambda c: c.cluster_id), steps[m], settled[m], history[m])
         for m in model_keys

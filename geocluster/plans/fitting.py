@@ -30,8 +30,9 @@ from geocluster.operators.convergence import convergence, convergence_by_positio
 from geocluster.operators.features import label_seasons
 from geocluster.operators.seeding import seed_centers_2d as seed_2d
 from geocluster.operators.seeding import seed_centers_3d as seed_3d
+from geocluster.operators.seeding import seed_locations_by_group
 from geocluster.plans import inputs
-from geocluster.session import work_path
+from geocluster.session import spread, work_path
 from geocluster.plans.labelling import labelled_lines_3d
 from geocluster.sinks.text import read_centres, write_assignments, write_centres
 from geocluster.sources import tables
@@ -196,8 +197,12 @@ def hotspots_2d_fit(
     spark: SparkSession, folder: str, k: int = K, seed: int = SEED, output: str | None = None
 ) -> tuple[DataFrame, kmeans.Fit]:
     photos = inputs.photos_2d(spark, folder)
-    start = centres_from_rows(seed_2d(photos, k, seed).collect(), GEOGRAPHIC)
-    result = kmeans.fit(photos, start, GEOGRAPHIC, MAX_STEPS, GEO_TOL_M)
+    coords = spread(photos.select("latitude", "longitude")).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        start = centres_from_rows(seed_2d(coords, k, seed).collect(), GEOGRAPHIC)
+        result = kmeans.fit(coords, start, GEOGRAPHIC, MAX_STEPS, GEO_TOL_M)
+    finally:
+        coords.unpersist()
     frame = _geo_fit_frame(spark, result)
     write_centres(frame, output or work_path(spark, "hotspots-2d"))
     return photos, result
@@ -278,9 +283,10 @@ def elbow_sweep_2d(spark: SparkSession, folder: str, ks: Sequence[int] = ELBOW_K
     All k are refined in the same pass over the photos: each step labels every
     photo under every still-moving model.
     """
-    photos = inputs.photos_2d(spark, folder).select("latitude", "longitude").persist(StorageLevel.MEMORY_AND_DISK)
+    photos = spread(inputs.photos_2d(spark, folder).select("latitude", "longitude")).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        starts = {k: centres_from_rows(seed_2d(photos, k, seed).collect(), GEOGRAPHIC) for k in ks}
+        drawn = centres_from_rows(seed_2d(photos, max(ks), seed).collect(), GEOGRAPHIC)
+        starts = {k: drawn[:k] for k in ks}
         fits = kmeans.fit_models(photos, starts, GEOGRAPHIC, MAX_STEPS, GEO_TOL_M)
         costs = kmeans.model_costs(photos, fits, GEOGRAPHIC)
     finally:
@@ -304,14 +310,11 @@ def hotspots_by_capture_year(spark: SparkSession, folder: str, k: int = K, seed:
     pass, each photo labelled only under its own year's centres.
     """
     photos = inputs.photos_3d(spark, folder).select("latitude", "longitude", F.year("taken_at").alias("year"))
-    photos = photos.persist(StorageLevel.MEMORY_AND_DISK)
+    photos = spread(photos).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        years = [r["year"] for r in photos.select("year").distinct().orderBy("year").collect()]
-        draws = [seed_2d(photos.filter(F.col("year") == y), k, seed).withColumn("year", F.lit(y)) for y in years]
-        starts = {y: [] for y in years}
-        if draws:
-            for r in reduce(DataFrame.unionByName, draws).collect():
-                starts[r["year"]].append(Centre(int(r["cluster_id"]), (float(r["latitude"]), float(r["longitude"]))))
+        draws = seed_locations_by_group(photos, "year", k, seed)
+        years = sorted(draws)
+        starts = {y: [Centre(i, (float(a), float(b))) for i, (a, b) in enumerate(draws[y])] for y in years}
         fits = kmeans.fit_models(photos, starts, GEOGRAPHIC, MAX_STEPS, GEO_TOL_M, membership="year")
     finally:
         photos.unpersist()

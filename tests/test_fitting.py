@@ -117,3 +117,20 @@ def test_assignment_plan_has_no_python_and_no_shuffle(spark, points):
     plan = assign_nearest(frame(spark, points), centres)._jdf.queryExecution().executedPlan().toString()
     assert "Exchange hashpartitioning" not in plan and "Exchange RoundRobin" not in plan
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_grouped_seeds_equal_separate_draws(spark, points):
+    from geocluster.operators.seeding import seed_locations_by_group
+
+    rows = [(i % 3, lat, lon) for i, (lat, lon) in enumerate(points)]
+    df = spark.createDataFrame(rows, "g int, latitude double, longitude double")
+    grouped = seed_locations_by_group(df, "g", 8, 42)
+    for g in range(3):
+        alone = seed_centers_2d(df.filter(f"g = {g}"), 8, 42).orderBy("cluster_id").collect()
+        assert grouped[g] == [(r["latitude"], r["longitude"]) for r in alone]
+
+
+def test_larger_draw_extends_smaller_one(spark, points):
+    small = seed_centers_2d(frame(spark, points), 4, 42).orderBy("cluster_id").collect()
+    large = seed_centers_2d(frame(spark, points), 12, 42).orderBy("cluster_id").collect()
+    assert large[:4] == small
