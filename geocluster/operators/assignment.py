@@ -1,8 +1,9 @@
 """Point-to-centre distances and nearest-centre labelling.
 
 A centre set is small, and its size is checked (at most
-``MAX_BROADCAST_CENTRES``) before it is shipped: the whole set travels as one
-broadcast row holding an array of ``(cluster_id, coordinates)`` structs, and
+``MAX_BROADCAST_CENTRES``) before it is shipped: the whole set is one value,
+an array of ``(cluster_id, coordinates)`` structs computed once as a scalar
+subquery and sent with the plan to every task, and
 each point takes ``array_min`` over ``transform(centres, distance)``. There is
 no shuffle and no per-centre code: the generated code is the same whatever
 the centre values and whatever k, so an iterative fit compiles its step once
@@ -160,7 +161,7 @@ def assign_nearest(
         if len(centres) > MAX_BROADCAST_CENTRES:
             raise ValueError(f"centre set holds more than {MAX_BROADCAST_CENTRES} centres; split it before labelling")
         row = centre_table(points.sparkSession, {0: centres}, geometry).select("_centres")
-    framed = points.crossJoin(F.broadcast(row))
+    framed = points.withColumn("_centres", row.select("_centres").scalar())
     labelled = with_nearest(framed, geometry).drop("_centres")
     return labelled.withColumn("cluster_id", F.col("_nearest.cluster_id")).withColumn(
         geometry.distance_name, F.col("_nearest.distance")
@@ -175,12 +176,12 @@ def center_distances(
 ) -> DataFrame:
     """One row per (point, centre): the point's ``keep`` columns, ``cluster_id`` and the distance.
 
-    The output is n x k rows by definition; the centre side is size-checked and
-    broadcast as one array row, then exploded next to each point.
+    The output is n x k rows by definition; the centre set is size-checked,
+    shipped as one array value, and exploded next to each point.
     """
     check_size(centres)
     point = [F.col(c) for c in geometry.coords]
-    framed = points.crossJoin(F.broadcast(centre_array(centres, geometry)))
+    framed = points.withColumn("_centres", centre_array(centres, geometry).scalar())
     pairs = framed.select(*keep, *point, F.explode("_centres").alias("_c"))
     coords = [F.col("_c")[c] for c in geometry.coords]
     return pairs.select(

@@ -4,7 +4,7 @@ Coordinates are min-max scaled by the data's own bounding box to 0-100, with
 north and east at 0 (``(max - v) / (max - min) * 100``); time of year is
 scaled by the fixed year length, not flipped. The bounding box is one row
 found by a single aggregate (partial per task, so one row per task crosses the
-shuffle) and applied by a broadcast nested-loop join against that one row.
+shuffle) and applied to every row as a scalar subquery.
 """
 
 from __future__ import annotations
@@ -49,8 +49,14 @@ def time_of_year(photos: DataFrame, taken_at: str = "taken_at") -> DataFrame:
 
 
 def with_bounds(df: DataFrame, bounds: DataFrame) -> DataFrame:
-    """Attach the one bounds row to every row of ``df`` (a broadcast of one row)."""
-    return df.crossJoin(F.broadcast(bounds.select(*BOUNDS_COLUMNS)))
+    """``df`` with the bounds as columns.
+
+    The one bounds row is a scalar subquery: Spark computes it once, before
+    the main plan, and uses the value in every row; there is no join.
+    """
+    box = bounds.select(F.struct(*BOUNDS_COLUMNS).alias("_box")).scalar()
+    framed = df.withColumn("_box", box)
+    return framed.select("*", *[F.col(f"_box.{c}").alias(c) for c in BOUNDS_COLUMNS]).drop("_box")
 
 
 def scale_features(photos: DataFrame, bounds: DataFrame | None = None) -> DataFrame:

@@ -80,14 +80,20 @@ def label_models(
 ) -> DataFrame:
     """Points labelled under each model: ``<coords>, _model, cluster_id, _distance``.
 
-    The centres of all models form one small broadcast table (one row per
-    model). With ``membership`` a point is labelled only under the model whose
-    key equals that column (a broadcast hash join on the key); without it,
-    every point is labelled under every model.
+    The centres of all models form one small table (one row per model). With
+    ``membership`` a point is labelled only under the model whose key equals
+    that column (a broadcast hash join on the key); without it, every point is
+    labelled under every model (the models travel as one array value, exploded
+    next to each point). A single model is one array value.
     """
     table = centre_table(points.sparkSession, models, geometry)
-    if membership is None:
-        framed = points.crossJoin(F.broadcast(table))
+    if membership is None and len(models) == 1:
+        framed = points.withColumn("_model", F.lit(next(iter(models)))).withColumn(
+            "_centres", table.select("_centres").scalar()
+        )
+    elif membership is None:
+        every_model = table.select(F.collect_list(F.struct("_model", "_centres"))).scalar()
+        framed = points.withColumn("_m", F.explode(every_model)).select("*", "_m._model", "_m._centres").drop("_m")
     else:
         keys = model_keys or {m: m for m in models}
         key_of = F.create_map(*[x for m in models for x in (F.lit(m), F.lit(str(keys[m])))])

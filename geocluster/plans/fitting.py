@@ -20,7 +20,6 @@ from geocluster.operators.assignment import (
     LATITUDE_ONLY,
     SPACE_SEASON,
     Centre,
-    Geometry,
     assign_nearest,
     centres_from_rows,
 )

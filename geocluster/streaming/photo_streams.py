@@ -197,8 +197,8 @@ def update_centres(
 ) -> StreamingQuery:
     """Mini-batch k-means: move 2-D centres as clean lines arrive.
 
-    Each micro-batch labels its photos with the current centres (a broadcast
-    of k rows) and aggregates per centre partially in every task. A centre
+    Each micro-batch labels its photos with the current centres (one array
+    value of k centres) and aggregates per centre partially in every task. A centre
     with weight w and batch sum s over n photos moves to
     ``(decay * w * c + s) / (decay * w + n)``; ``decay`` 1 weighs every photo
     ever seen equally, smaller values forget old photos. Centres are saved
@@ -215,7 +215,7 @@ def update_centres(
         centres = [Centre(r[0], (r[1], r[2])) for r in current]
         photos = clean_photos_2d(skip_header_lines(batch)).select("latitude", "longitude")
         table = centre_table(spark, {0: centres}, GEOGRAPHIC).select("_centres")
-        labelled = with_nearest(photos.crossJoin(F.broadcast(table)), GEOGRAPHIC)
+        labelled = with_nearest(photos.withColumn("_centres", table.scalar()), GEOGRAPHIC)
         sums = labelled.groupBy(F.col("_nearest.cluster_id").alias("cluster_id")).agg(
             F.sum("latitude").alias("s_lat"), F.sum("longitude").alias("s_lon"), F.count(F.lit(1)).alias("n")
         )

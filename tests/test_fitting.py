@@ -3,7 +3,6 @@
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from geocluster.functions.distance import geo_distance_m_py
 from geocluster.operators import kmeans

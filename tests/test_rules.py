@@ -4,7 +4,6 @@ import datetime as dt
 import math
 
 import pytest
-from pyspark.sql import functions as F
 
 from geocluster.functions.distance import geo_distance_m_py, space_season_distance_py
 from geocluster.operators import aggregates, features
