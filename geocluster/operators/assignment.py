@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from geocluster.functions.nearest import nearest_centre_column
 from geocluster.functions.distance import (
     geo_distance_m,
     geo_distance_m_py,
@@ -152,17 +153,27 @@ def assign_nearest(
     points: DataFrame,
     centres: DataFrame | Sequence[Centre],
     geometry: Geometry = GEOGRAPHIC,
+    kernel: str = "vectorised",
 ) -> DataFrame:
-    """``points`` with ``cluster_id`` and the distance to that centre (``geometry.distance_name``)."""
+    """``points`` with ``cluster_id`` and the distance to that centre (``geometry.distance_name``).
+
+    ``kernel="vectorised"`` (the default) computes distances with the
+    Arrow-batched numpy kernel of ``functions.nearest``; ``"expressions"``
+    uses built-in expressions only. Both follow the same tie and NaN rules.
+    """
     if isinstance(centres, DataFrame):
-        check_size(centres)
-        row = centre_array(centres, geometry)
-    else:
-        if len(centres) > MAX_BROADCAST_CENTRES:
-            raise ValueError(f"centre set holds more than {MAX_BROADCAST_CENTRES} centres; split it before labelling")
+        centres = collect_centres(centres, geometry)
+    elif len(centres) > MAX_BROADCAST_CENTRES:
+        raise ValueError(f"centre set holds more than {MAX_BROADCAST_CENTRES} centres; split it before labelling")
+    if kernel == "vectorised":
+        pairs = [(c.cluster_id, c.coords) for c in centres]
+        labelled = points.withColumn("_nearest", nearest_centre_column(geometry.name, pairs, geometry.coords))
+    elif kernel == "expressions":
         row = centre_table(points.sparkSession, {0: centres}, geometry).select("_centres")
-    framed = points.withColumn("_centres", row.select("_centres").scalar())
-    labelled = with_nearest(framed, geometry).drop("_centres")
+        framed = points.withColumn("_centres", row.scalar())
+        labelled = with_nearest(framed, geometry).drop("_centres")
+    else:
+        raise ValueError(f"unknown kernel {kernel!r}")
     return labelled.withColumn("cluster_id", F.col("_nearest.cluster_id")).withColumn(
         geometry.distance_name, F.col("_nearest.distance")
     ).drop("_nearest")

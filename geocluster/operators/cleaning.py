@@ -60,13 +60,15 @@ def materialise(df: DataFrame, **columns: Column) -> DataFrame:
     return df.select("*", F.inline(F.array(row)))
 
 
-def check_lines(lines: DataFrame, semantics: str = "intended") -> DataFrame:
+def check_lines(lines: DataFrame, semantics: str = "intended", with_time: bool = True) -> DataFrame:
     """Every line with its parsed fields and the outcome of each check.
 
     Adds ``photo_id`` (field 1 exactly as written), ``latitude`` and
     ``longitude`` (null when the field fails the number rule), ``n_fields``,
     ``taken_at`` (null when field 4 fails the time rule), ``kept_2d``,
     ``kept_3d`` and ``reason`` (the first failed 3-D check, null if kept).
+    With ``with_time=False`` the time field is not read (2-D cleaning needs
+    only ``kept_2d``); ``taken_at``, ``kept_3d`` and ``reason`` are then null.
     """
     if semantics == "intended":
         number, time = parse_decimal, strict_capture_time
@@ -76,13 +78,14 @@ def check_lines(lines: DataFrame, semantics: str = "intended") -> DataFrame:
         raise ValueError(f"unknown semantics {semantics!r}")
     split = materialise(lines, _fields=split_fields(F.col("value")))
     fields = F.col("_fields")
+    parsed_time = time(F.get(fields, 3)) if with_time else F.lit(None).cast("timestamp_ntz")
     raw = materialise(
         split,
         photo_id=F.get(fields, 0),
         _lat=number(F.get(fields, 1)),
         _lon=number(F.get(fields, 2)),
         n_fields=F.size(fields),
-        taken_at=time(F.get(fields, 3)),
+        taken_at=parsed_time,
     ).drop("_fields")
     if semantics == "intended":
         lat_ok = valid_coordinate(F.col("_lat"), LATITUDE_RANGE)
@@ -104,9 +107,10 @@ def check_lines(lines: DataFrame, semantics: str = "intended") -> DataFrame:
         .when(F.col("longitude").isNull(), F.lit("longitude"))
         .when(F.col("taken_at").isNull(), F.lit("timestamp"))
     )
-    return parsed.select("*", kept_2d.alias("kept_2d"), reason.alias("reason")).withColumn(
-        "kept_3d", F.col("reason").isNull()
-    )
+    if not with_time:
+        reason = F.lit(None).cast("string")
+    kept_3d = F.col("reason").isNull() if with_time else F.lit(None).cast("boolean")
+    return parsed.select("*", kept_2d.alias("kept_2d"), reason.alias("reason")).withColumn("kept_3d", kept_3d)
 
 
 def clean_photos_2d(lines: DataFrame, semantics: str = "intended", keep: Sequence[str] = ()) -> DataFrame:
@@ -115,7 +119,7 @@ def clean_photos_2d(lines: DataFrame, semantics: str = "intended", keep: Sequenc
     ``lines`` holds ``source_file, line_no, value`` with headers already
     skipped; columns named in ``keep`` are carried through unchanged.
     """
-    checked = check_lines(lines, semantics).filter(F.col("kept_2d"))
+    checked = check_lines(lines, semantics, with_time=False).filter(F.col("kept_2d"))
     return checked.select(
         "source_file",
         "line_no",

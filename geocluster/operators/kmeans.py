@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from geocluster.functions.nearest import nearest_centre_column
 from geocluster.operators.aggregates import circular_season_mean
 from geocluster.session import spread
 from geocluster.sinks.tables import numbered_children
@@ -84,14 +85,22 @@ def label_models(
     ``membership`` a point is labelled only under the model whose key equals
     that column (a broadcast hash join on the key); without it, every point is
     labelled under every model (the models travel as one array value, exploded
-    next to each point). A single model is one array value.
+    next to each point). A single model uses the vectorised kernel of
+    ``functions.nearest``; several models use built-in expressions.
     """
-    table = centre_table(points.sparkSession, models, geometry)
     if membership is None and len(models) == 1:
-        framed = points.withColumn("_model", F.lit(next(iter(models)))).withColumn(
-            "_centres", table.select("_centres").scalar()
+        ((model, centres),) = models.items()
+        pairs = [(c.cluster_id, c.coords) for c in centres]
+        nearest = nearest_centre_column(geometry.name, pairs, geometry.coords)
+        labelled = points.withColumn("_model", F.lit(model)).withColumn("_nearest", nearest)
+        return labelled.select(
+            *[F.col(c) for c in points.columns],
+            "_model",
+            F.col("_nearest.cluster_id").alias("cluster_id"),
+            F.col("_nearest.distance").alias("_distance"),
         )
-    elif membership is None:
+    table = centre_table(points.sparkSession, models, geometry)
+    if membership is None:
         every_model = table.select(F.collect_list(F.struct("_model", "_centres"))).scalar()
         framed = points.withColumn("_m", F.explode(every_model)).select("*", "_m._model", "_m._centres").drop("_m")
     else:

@@ -111,11 +111,37 @@ def test_models_fitted_together_match_separate_fits(spark, points):
             assert a.coords == pytest.approx(b.coords, abs=1e-9)
 
 
-def test_assignment_plan_has_no_python_and_no_shuffle(spark, points):
+def plan_of(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_expression_labelling_has_no_python_and_no_shuffle(spark, points):
+    centres = [Centre(0, (60.6, 24.8)), Centre(1, (62.8, 27.4))]
+    plan = plan_of(assign_nearest(frame(spark, points), centres, kernel="expressions"))
+    assert "Exchange" not in plan
+    assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_vectorised_labelling_is_batched_and_has_no_shuffle(spark, points):
     centres = [Centre(0, (60.6, 24.8)), Centre(1, (62.8, 27.4))]
-    plan = assign_nearest(frame(spark, points), centres)._jdf.queryExecution().executedPlan().toString()
-    assert "Exchange hashpartitioning" not in plan and "Exchange RoundRobin" not in plan
-    assert "PythonUDF" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+    plan = plan_of(assign_nearest(frame(spark, points), centres))
+    assert "Exchange" not in plan
+    assert "BatchEvalPython" not in plan and "ArrowEvalPython" in plan
+
+
+def test_kernels_agree_including_nan_and_null(spark):
+    # Made-up points: one with NaN latitude (kept by the literal rules) and one with a null.
+    rows = [(60.0, 25.0), (float("nan"), 25.0), (None, 25.0), (60.6, 24.8), (62.0, 26.0)]
+    df = spark.createDataFrame(rows, "latitude double, longitude double")
+    centres = [Centre(0, (60.6, 24.8)), Centre(1, (62.8, 27.4)), Centre(3, (60.6, 24.8))]
+    a = assign_nearest(df, centres).collect()
+    b = assign_nearest(df, centres, kernel="expressions").collect()
+    for x, y in zip(a, b):
+        assert x["cluster_id"] == y["cluster_id"]
+        assert (x["distance_m"] is None and y["distance_m"] is None) or x["distance_m"] == pytest.approx(
+            y["distance_m"], rel=1e-12, nan_ok=True
+        )
+    assert a[1]["cluster_id"] == 0 and a[2]["cluster_id"] is None
 
 
 def test_grouped_seeds_equal_separate_draws(spark, points):
