@@ -20,16 +20,22 @@ Centres are processed in blocks, so memory per batch stays bounded for large k.
 
 from __future__ import annotations
 
+import sys
 import warnings
 from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from geocluster.functions.distance import EARTH_RADIUS_M, SEASON_PERIOD
 
+# The kernel travels with each task by value, so executors need numpy and
+# pandas but not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 CENTRE_BLOCK = 512
 
 # Arrow turns a NaN in a pandas float column into null, so NaN distances
@@ -112,11 +118,63 @@ def nearest_centre_udf(kernel: str, centres: Sequence[tuple[int, tuple[float, ..
     return nearest
 
 
-def nearest_centre_column(kernel: str, centres: Sequence[tuple[int, tuple[float, ...]]], point: Sequence[str]) -> Column:
-    """``struct(distance, cluster_id)`` of the nearest centre for the named point columns."""
+def nearest_by_model_udf(kernel: str, models: dict[int, Sequence[tuple[int, tuple[float, ...]]]]):
+    """A pandas UDF ``(model, is_null, *coords) -> struct(...)``: each row is labelled with the
+    centres of the model its first argument names."""
+    distances = KERNELS[kernel]
+    prepared = {}
+    for m, centres in models.items():
+        ordered = sorted(centres, key=lambda c: c[0])
+        ids = np.array([c[0] for c in ordered], dtype=np.int32)
+        coords = np.array([c[1] for c in ordered], dtype=np.float64).reshape(len(ordered), -1)
+        prepared[m] = (ids, coords)
+
+    @F.pandas_udf(RESULT_TYPE)
+    def nearest(model: pd.Series, is_null: pd.Series, *point: pd.Series) -> pd.DataFrame:
+        values = [p.to_numpy(dtype=np.float64) for p in point]
+        n = len(model)
+        best = np.full(n, np.nan)
+        chosen = np.zeros(n, dtype=np.int32)
+        missing = is_null.to_numpy(dtype=bool).copy()
+        keys = model.to_numpy()
+        for m in np.unique(keys):
+            rows = keys == m
+            ids, coords = prepared.get(int(m), (np.zeros(0, dtype=np.int32), None))
+            if len(ids) == 0:
+                missing |= rows
+                continue
+            b, c = nearest_of(distances, [v[rows] for v in values], coords, ids)
+            best[rows], chosen[rows] = b, c
+        nan_distance = pd.array(np.isnan(best), dtype="boolean")
+        nan_distance[missing] = pd.NA
+        cluster = pd.array(chosen, dtype="Int32")
+        cluster[missing] = pd.NA
+        return pd.DataFrame({"distance": best, "cluster_id": cluster, "nan_distance": nan_distance})
+
+    return nearest
+
+
+def _restore_nan(found: Column) -> Column:
+    distance = F.when(found["nan_distance"], F.lit(float("nan"))).otherwise(found["distance"])
+    return F.struct(distance.alias("distance"), found["cluster_id"].alias("cluster_id"))
+
+
+def _null_mask(point: Sequence[str]) -> Column:
     is_null = F.lit(False)
     for name in point:
         is_null = is_null | F.col(name).isNull()
-    found = nearest_centre_udf(kernel, centres)(is_null, *[F.col(name) for name in point])
-    distance = F.when(found["nan_distance"], F.lit(float("nan"))).otherwise(found["distance"])
-    return F.struct(distance.alias("distance"), found["cluster_id"].alias("cluster_id"))
+    return is_null
+
+
+def nearest_by_model_column(
+    kernel: str, models: dict[int, Sequence[tuple[int, tuple[float, ...]]]], model: Column, point: Sequence[str]
+) -> Column:
+    """``struct(distance, cluster_id)`` of the nearest centre of each row's model."""
+    found = nearest_by_model_udf(kernel, models)(model, _null_mask(point), *[F.col(name) for name in point])
+    return _restore_nan(found)
+
+
+def nearest_centre_column(kernel: str, centres: Sequence[tuple[int, tuple[float, ...]]], point: Sequence[str]) -> Column:
+    """``struct(distance, cluster_id)`` of the nearest centre for the named point columns."""
+    found = nearest_centre_udf(kernel, centres)(_null_mask(point), *[F.col(name) for name in point])
+    return _restore_nan(found)

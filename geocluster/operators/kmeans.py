@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from geocluster.functions.nearest import nearest_centre_column
+from geocluster.functions.nearest import nearest_by_model_column, nearest_centre_column
 from geocluster.operators.aggregates import circular_season_mean
 from geocluster.session import spread
 from geocluster.sinks.tables import numbered_children
@@ -36,8 +36,6 @@ from geocluster.operators.assignment import (
     SPACE_SEASON,
     Centre,
     Geometry,
-    centre_table,
-    with_nearest,
 )
 
 
@@ -81,34 +79,29 @@ def label_models(
 ) -> DataFrame:
     """Points labelled under each model: ``<coords>, _model, cluster_id, _distance``.
 
-    The centres of all models form one small table (one row per model). With
-    ``membership`` a point is labelled only under the model whose key equals
-    that column (a broadcast hash join on the key); without it, every point is
-    labelled under every model (the models travel as one array value, exploded
-    next to each point). A single model uses the vectorised kernel of
-    ``functions.nearest``; several models use built-in expressions.
+    With ``membership`` a point is labelled only under the model whose key
+    equals that column (the key is mapped to a model index by a literal map);
+    without it, every point is labelled under every model (an explode of the
+    model indices next to each point). Labels come from the vectorised kernel
+    of ``functions.nearest``, which holds every model's centres.
     """
+    pairs = {m: [(c.cluster_id, c.coords) for c in cs] for m, cs in models.items()}
     if membership is None and len(models) == 1:
-        ((model, centres),) = models.items()
-        pairs = [(c.cluster_id, c.coords) for c in centres]
-        nearest = nearest_centre_column(geometry.name, pairs, geometry.coords)
-        labelled = points.withColumn("_model", F.lit(model)).withColumn("_nearest", nearest)
-        return labelled.select(
-            *[F.col(c) for c in points.columns],
-            "_model",
-            F.col("_nearest.cluster_id").alias("cluster_id"),
-            F.col("_nearest.distance").alias("_distance"),
-        )
-    table = centre_table(points.sparkSession, models, geometry)
-    if membership is None:
-        every_model = table.select(F.collect_list(F.struct("_model", "_centres"))).scalar()
-        framed = points.withColumn("_m", F.explode(every_model)).select("*", "_m._model", "_m._centres").drop("_m")
+        framed = points.withColumn("_model", F.lit(next(iter(models))))
+    elif membership is None:
+        framed = points.withColumn("_model", F.explode(F.array(*[F.lit(m) for m in models])))
     else:
         keys = model_keys or {m: m for m in models}
-        key_of = F.create_map(*[x for m in models for x in (F.lit(m), F.lit(str(keys[m])))])
-        table = table.withColumn("_key", key_of[F.col("_model")])
-        framed = points.join(F.broadcast(table), F.col(membership).cast("string") == F.col("_key")).drop("_key")
-    labelled = with_nearest(framed, geometry).drop("_centres")
+        index_of = F.create_map(*[x for m in models for x in (F.lit(str(keys[m])), F.lit(m))])
+        framed = points.withColumn("_model", index_of[F.col(membership).cast("string")]).filter(
+            F.col("_model").isNotNull()
+        )
+    if len(models) == 1:
+        ((model, centres),) = pairs.items()
+        nearest = nearest_centre_column(geometry.name, centres, geometry.coords)
+    else:
+        nearest = nearest_by_model_column(geometry.name, pairs, F.col("_model"), geometry.coords)
+    labelled = framed.withColumn("_nearest", nearest)
     return labelled.select(
         *[F.col(c) for c in points.columns],
         "_model",
