@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from geocluster.functions.calendar import utc_date
-from geocluster.operators.assignment import GEOGRAPHIC, Centre, assign_nearest, centre_table, with_nearest
+from geocluster.operators.assignment import GEOGRAPHIC, Centre, assign_nearest
 from geocluster.operators.cleaning import PHOTO_COLUMNS, check_lines, clean_photos_2d
 from geocluster.schemas import PHOTO_LINES, PHOTOS
 from geocluster.sinks.tables import numbered_children
@@ -214,9 +214,8 @@ def update_centres(
         current = _load_centres(spark, state_dir, batch_id + 1)
         centres = [Centre(r[0], (r[1], r[2])) for r in current]
         photos = clean_photos_2d(skip_header_lines(batch)).select("latitude", "longitude")
-        table = centre_table(spark, {0: centres}, GEOGRAPHIC).select("_centres")
-        labelled = with_nearest(photos.withColumn("_centres", table.scalar()), GEOGRAPHIC)
-        sums = labelled.groupBy(F.col("_nearest.cluster_id").alias("cluster_id")).agg(
+        labelled = assign_nearest(photos, centres, GEOGRAPHIC)
+        sums = labelled.groupBy("cluster_id").agg(
             F.sum("latitude").alias("s_lat"), F.sum("longitude").alias("s_lon"), F.count(F.lit(1)).alias("n")
         )
         batch_sums = {r["cluster_id"]: r for r in sums.collect()}

@@ -60,3 +60,18 @@ def test_merge_order_does_not_matter(spark, tmp_path):
         merge_photo_labels(spark, stepwise, spark.createDataFrame([r for r in rows if r[5] == f], schema))
     assert sorted(tuple(r) for r in read_label_table(spark, stepwise).collect()) == expected
     assert len(expected) == 7
+
+
+def test_text_lines_are_numbered_across_blocks(spark, tmp_path):
+    folder = tmp_path / "split"
+    folder.mkdir()
+    (folder / "big.csv").write_text("".join(f"{i:06d}, payload\n" for i in range(1, 5001)))
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        lines = read_text_lines(spark, str(folder))
+        assert lines.rdd.getNumPartitions() > 10
+        rows = sorted((r["line_no"], r["value"]) for r in lines.collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert rows == [(i, f"{i:06d}, payload") for i in range(1, 5001)]
