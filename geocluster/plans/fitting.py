@@ -33,7 +33,7 @@ from geocluster.operators.seeding import seed_locations_by_group
 from geocluster.plans import inputs
 from geocluster.session import spread, work_path
 from geocluster.plans.labelling import labelled_lines_3d
-from geocluster.sinks.text import read_centres, write_assignments, write_centres
+from geocluster.sinks.text import read_centers, write_assignments, write_centers
 from geocluster.sources import tables
 
 GEO_TOL_M = 20.0
@@ -203,7 +203,7 @@ def hotspots_2d_fit(
     finally:
         coords.unpersist()
     frame = _geo_fit_frame(spark, result)
-    write_centres(frame, output or work_path(spark, "hotspots-2d"))
+    write_centers(frame, output or work_path(spark, "hotspots-2d"))
     return photos, result
 
 
@@ -238,7 +238,7 @@ def _hotspots_3d(
     else:
         result = kmeans.fit(scaled, start, LATITUDE_ONLY, 1, SPACE_SEASON_TOL, "arithmetic")
     out = _space_season_output(spark, result, bounds, semantics, with_steps=semantics == "intended")
-    write_centres(out, output or work_path(spark, f"hotspots-3d-{semantics}"), with_label=True)
+    write_centers(out, output or work_path(spark, f"hotspots-3d-{semantics}"), with_label=True)
     return out
 
 
@@ -259,15 +259,15 @@ def hotspots_3d_as_written(
 def write_centers_2d(spark: SparkSession, folder: str, set_id: str = "city16", output: str | None = None) -> DataFrame:
     """Write a stored 2-D set as headerless ``lat,lon`` lines in cluster order and read it back."""
     output = output or work_path(spark, "centres-2d")
-    write_centres(inputs.centres(spark, folder, set_id), output)
-    return read_centres(spark, output)
+    write_centers(inputs.centres(spark, folder, set_id), output)
+    return read_centers(spark, output)
 
 
 def write_centers_3d(spark: SparkSession, folder: str, set_id: str = "season12", output: str | None = None) -> DataFrame:
     """Write stored space-and-season centres as ``lat,lon,label`` lines and read them back."""
     output = output or work_path(spark, "centres-3d")
-    write_centres(label_seasons(inputs.centres(spark, folder, set_id)), output, with_label=True)
-    return read_centres(spark, output, with_label=True)
+    write_centers(label_seasons(inputs.centres(spark, folder, set_id)), output, with_label=True)
+    return read_centers(spark, output, with_label=True)
 
 
 # --- sweeps and partial fits -----------------------------------------------------------------------

@@ -37,13 +37,13 @@ def centre_lines(centres: DataFrame, with_label: bool = False) -> DataFrame:
     return centres.select("cluster_id", F.concat_ws(",", *parts).alias("value"))
 
 
-def write_centres(centres: DataFrame, path: str, with_label: bool = False) -> None:
+def write_centers(centres: DataFrame, path: str, with_label: bool = False) -> None:
     """Write the centres as one headerless text file in ``path``, replacing earlier output."""
     lines = centre_lines(centres, with_label).coalesce(1).sortWithinPartitions("cluster_id")
     lines.select("value").write.mode("overwrite").text(path)
 
 
-def read_centres(spark: SparkSession, path: str, with_label: bool = False) -> DataFrame:
+def read_centers(spark: SparkSession, path: str, with_label: bool = False) -> DataFrame:
     """A written centre file: ``line_no`` from 1, ``latitude``, ``longitude`` (and ``label``)."""
     lines = read_text_lines(spark, path)
     fields = F.split("value", ",", 3 if with_label else 2)

@@ -4,7 +4,7 @@ import datetime as dt
 import random
 
 from geocluster.operators.upsert import merge_photo_labels, read_label_table
-from geocluster.sinks.text import read_assignments, read_centres, write_assignments, write_centres
+from geocluster.sinks.text import read_assignments, read_centers, write_assignments, write_centers
 from geocluster.sources.text_lines import read_text_lines
 
 
@@ -14,11 +14,11 @@ def test_centre_file_round_trip(spark, tmp_path):
         "cluster_id int, latitude double, longitude double, label string",
     )
     out = str(tmp_path / "centres")
-    write_centres(centres, out, with_label=True)
-    back = [tuple(r) for r in read_centres(spark, out, with_label=True).orderBy("line_no").collect()]
+    write_centers(centres, out, with_label=True)
+    back = [tuple(r) for r in read_centers(spark, out, with_label=True).orderBy("line_no").collect()]
     assert back == [(1, 60.123456789, 25.987654321, "25 August 18:20:21"), (2, -1e-05, 179.9, "x"), (3, 61.0000001, 24.5, "1 March 00:00:00")]
-    write_centres(centres.filter("cluster_id = 0"), out)
-    assert read_centres(spark, out).count() == 1
+    write_centers(centres.filter("cluster_id = 0"), out)
+    assert read_centers(spark, out).count() == 1
 
 
 def test_assignment_file_round_trip(spark, tmp_path):
