@@ -75,3 +75,20 @@ def test_text_lines_are_numbered_across_blocks(spark, tmp_path):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
     assert rows == [(i, f"{i:06d}, payload") for i in range(1, 5001)]
+
+
+def test_text_files_clean_like_the_table(spark, sf001, tmp_path):
+    import pyarrow.parquet as pq
+
+    from geocluster.operators.cleaning import clean_photos_3d
+    from geocluster.plans import cleaning
+    from geocluster.sources.photo_lines import read_photo_lines
+
+    table = pq.read_table(f"{sf001}/photo_lines.parquet", columns=["source_file", "line_no", "value"]).to_pandas()
+    folder = tmp_path / "exports"
+    folder.mkdir()
+    for name, group in table.sort_values("line_no").groupby("source_file"):
+        (folder / name).write_text("".join(v + "\n" for v in group["value"]), encoding="utf-8")
+    from_text = clean_photos_3d(read_photo_lines(read_text_lines(spark, str(folder))))
+    expected = cleaning.clean_photos_3d(spark, sf001)
+    assert sorted(map(tuple, from_text.collect())) == sorted(map(tuple, expected.collect()))
