@@ -26,7 +26,7 @@ from geocluster.operators.assignment import (
 from geocluster.operators.centres import centres_to_degrees
 from geocluster.operators.convergence import centre_drift as drift
 from geocluster.operators.convergence import convergence, convergence_by_position
-from geocluster.operators.features import label_seasons
+from geocluster.operators.features import coordinate_bounds, label_seasons, scale_features
 from geocluster.operators.seeding import seed_centers_2d as seed_2d
 from geocluster.operators.seeding import seed_centers_3d as seed_3d
 from geocluster.operators.seeding import seed_locations_by_group
@@ -171,21 +171,36 @@ def _bounds_row(bounds: DataFrame) -> DataFrame:
     return bounds.sparkSession.createDataFrame(bounds.collect(), bounds.schema)
 
 
+def _fit_inputs_3d(spark: SparkSession, folder: str, semantics: str = "intended") -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Clean timed photos persisted once, their bounds as a local row, and their scaled features.
+
+    The lines are parsed once for the whole fit: the bounds, the seeds and
+    every step read the persisted photos. The caller unpersists them.
+    """
+    photos = spread(inputs.photos_3d(spark, folder, semantics)).persist(StorageLevel.MEMORY_AND_DISK)
+    bounds = _bounds_row(coordinate_bounds(photos))
+    return photos, scale_features(photos, bounds), bounds
+
+
 def kmeans_3d(spark: SparkSession, folder: str, set_id: str = "season12") -> DataFrame:
     """Refine stored space-and-season centres over all clean timed photos until they settle or 20 steps pass."""
-    scaled, bounds = inputs.scaled_photos_3d(spark, folder)
-    bounds = _bounds_row(bounds)
-    start = inputs.space_season_centres(spark, folder, set_id, bounds)
-    result = kmeans.fit(scaled, start, SPACE_SEASON, MAX_STEPS, SPACE_SEASON_TOL, "circular")
+    photos, scaled, bounds = _fit_inputs_3d(spark, folder)
+    try:
+        start = inputs.space_season_centres(spark, folder, set_id, bounds)
+        result = kmeans.fit(scaled, start, SPACE_SEASON, MAX_STEPS, SPACE_SEASON_TOL, "circular")
+    finally:
+        photos.unpersist()
     return _space_season_output(spark, result, bounds, "intended", with_steps=True)
 
 
 def kmeans_3d_as_written(spark: SparkSession, folder: str, set_id: str = "season12") -> DataFrame:
     """The original 3-D fit: one latitude-only step from the stored centres, time averaged arithmetically."""
-    scaled, bounds = inputs.scaled_photos_3d(spark, folder)
-    bounds = _bounds_row(bounds)
-    start = inputs.space_season_centres(spark, folder, set_id, bounds)
-    result = kmeans.fit(scaled, start, LATITUDE_ONLY, 1, SPACE_SEASON_TOL, "arithmetic")
+    photos, scaled, bounds = _fit_inputs_3d(spark, folder)
+    try:
+        start = inputs.space_season_centres(spark, folder, set_id, bounds)
+        result = kmeans.fit(scaled, start, LATITUDE_ONLY, 1, SPACE_SEASON_TOL, "arithmetic")
+    finally:
+        photos.unpersist()
     return _space_season_output(spark, result, bounds, "as_written", with_steps=False)
 
 
@@ -230,13 +245,15 @@ def write_hotspot_assignments(
 def _hotspots_3d(
     spark: SparkSession, folder: str, k: int, seed: int, semantics: str, output: str | None
 ) -> DataFrame:
-    scaled, bounds = inputs.scaled_photos_3d(spark, folder, semantics)
-    bounds = _bounds_row(bounds)
-    start = centres_from_rows(seed_3d(scaled, k, seed).collect(), SPACE_SEASON)
-    if semantics == "intended":
-        result = kmeans.fit(scaled, start, SPACE_SEASON, MAX_STEPS, SPACE_SEASON_TOL, "circular")
-    else:
-        result = kmeans.fit(scaled, start, LATITUDE_ONLY, 1, SPACE_SEASON_TOL, "arithmetic")
+    photos, scaled, bounds = _fit_inputs_3d(spark, folder, semantics)
+    try:
+        start = centres_from_rows(seed_3d(scaled, k, seed).collect(), SPACE_SEASON)
+        if semantics == "intended":
+            result = kmeans.fit(scaled, start, SPACE_SEASON, MAX_STEPS, SPACE_SEASON_TOL, "circular")
+        else:
+            result = kmeans.fit(scaled, start, LATITUDE_ONLY, 1, SPACE_SEASON_TOL, "arithmetic")
+    finally:
+        photos.unpersist()
     out = _space_season_output(spark, result, bounds, semantics, with_steps=semantics == "intended")
     write_centers(out, output or work_path(spark, f"hotspots-3d-{semantics}"), with_label=True)
     return out
