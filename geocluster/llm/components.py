@@ -1,0 +1,53 @@
+"""Connected components of a link table, with state in shared storage.
+
+Each step links every node to the smallest neighbour seen so far: first the
+larger neighbours of each node, then the smaller ones. Both are minimum
+aggregates and equi-joins, so a node with very many links is pre-aggregated
+and its join can be split. Steps needed grow with the logarithm of the
+longest chain.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from geocluster.session import work_path
+
+
+def store(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written as Parquet under the shared checkpoint folder and read back: its lineage ends there."""
+    path = work_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def _towards_smallest(links: DataFrame) -> DataFrame:
+    """Links (node, other) with each node's neighbours attached to its smallest neighbour or itself."""
+    least = links.groupBy("node").agg(F.min("other").alias("least"))
+    least = least.select("node", F.least("node", "least").alias("least"))
+    return links.join(least, "node")
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """(node, component) for every node of ``links`` (a, b); component is the smallest node that links reach.
+
+    Null ends and links of a node to itself are ignored; an empty table gives
+    an empty result.
+    """
+    edges = links.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("other"))
+    edges = store(edges.where("node > other").distinct(), "links")
+    before = None
+    while True:
+        both = edges.union(edges.select(F.col("other").alias("node"), F.col("node").alias("other")))
+        large = _towards_smallest(both).where("other > node").select(F.col("other").alias("node"), F.col("least").alias("other"))
+        large = large.where("node > other").distinct()
+        small = _towards_smallest(large)
+        small = small.select(F.explode(F.array(F.struct(F.col("other").alias("node"), F.col("least").alias("other")), F.struct("node", F.col("least").alias("other")))).alias("e")).select("e.*")
+        edges = store(small.where("node > other").distinct(), "links")
+        after = edges.agg(F.count("*"), F.sum(F.xxhash64("node", "other").cast("decimal(38,0)"))).first()
+        if after == before:
+            break
+        before = after
+    stars = edges.select("node", F.col("other").alias("component"))
+    return stars.union(stars.select(F.col("component").alias("node"), "component").distinct())
