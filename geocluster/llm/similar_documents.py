@@ -5,14 +5,17 @@ finds all documents connected by pairs whose sets overlap by at least the
 threshold. It follows the token-group method:
 
 1. Documents with equal sets become one entry.
-2. A count of all shingles in a fixed number of counters orders them from rare
-   to common. Two similar sets must share several of their rarest shingles, so
-   only those (about 30% of a set) are looked up.
-3. Similar documents are partitioned into groups: each rare shingle proposes
-   one pivot document, true pairs are verified, and connected ones form a group.
+2. Counts of all shingles and words, in a fixed number of counters, order the
+   shingles from rare to common. Two similar sets must share several of their
+   rarest shingles, so only those (about a quarter of a set) are looked up.
+3. Similar documents are partitioned into groups: each rare shingle proposes one
+   pivot, the document with most in common with others. True pairs are verified,
+   and connected ones form a group.
 4. A token-group matrix keeps which shingles occur in which group. For each
    document the matrix bounds its overlap with any member of another group, and
-   only groups that reach the bound are opened and compared member by member.
+   only groups that reach the bound are opened. Members are compared by 512-bit
+   signatures first, whose difference is never above that of the sets, so that
+   only pairs that may be similar fetch their sets.
 
 Sets are compared as 64-bit hashes. No pair inside a group is enumerated again,
 so a group of thousands of copies costs about as much as its texts.
@@ -28,16 +31,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geocluster.llm.components import connected_components, store
-from geocluster.llm.words import by_block, find_words, mix, window_hashes
+from geocluster.llm.words import Words, by_block, find_words, mix, rolling_hashes, window_hashes, window_starts
 
-COUNTER_BITS = 22
-COUNTER_SLICES = 64
+SHINGLE_BITS, WORD_BITS, SLICE = 22, 18, 1 << 16
+SIGNATURE = 8
+COUNTERS = (1 << SHINGLE_BITS) + (1 << WORD_BITS)
 
 
-def _sets(batches, column: str, size: int) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
+def _sets(batches, column: str, size: int) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray], Words]]:
     for rows, data, offsets in by_block(batches, column):
-        hashes, ends = window_hashes(find_words(data, offsets), size, short=True)
-        yield rows, [np.unique(hashes[a:b]) for a, b in zip(ends[:-1], ends[1:])]
+        words = find_words(data, offsets)
+        hashes, ends = window_hashes(words, size, short=True)
+        yield rows, [np.unique(hashes[a:b]) for a, b in zip(ends[:-1], ends[1:])], words
 
 
 def _key(shingles: np.ndarray) -> int:
@@ -46,31 +51,32 @@ def _key(shingles: np.ndarray) -> int:
     return int(mix(np.array([total]))[0].astype(np.int64))
 
 
-def _counter(shingles: np.ndarray) -> np.ndarray:
-    return (shingles >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)
+def _slot(hashes: np.ndarray, bits: int) -> np.ndarray:
+    return (hashes >> np.uint64(64 - bits)).astype(np.int64)
 
 
 def _extra(n: int) -> int:
     """How many rare shingles two similar sets are asked to share, by the size of the smaller."""
-    return n // 10 + 1
+    return n // 20 + 1
 
 
 def _extra_column(n: Column) -> Column:
-    return F.floor(n / 10) + 1
+    return F.floor(n / 20) + 1
 
 
 def _describe(id_column: str, text_column: str, size: int):
-    """Per document its id, set size and key; then this partition's shingle counts in slices."""
+    """Per document its id, set size and key; then this partition's counts of shingles and words in slices."""
 
     def run(batches):
-        counts = np.zeros(1 << COUNTER_BITS, np.uint32)
+        counts = np.zeros(COUNTERS, np.uint32)
         schema = pa.schema([("id", pa.int64()), ("n", pa.int64()), ("key", pa.int64()), ("slice", pa.int32()), ("counts", pa.binary())])
-        for rows, sets in _sets(batches, text_column, size):
+        for rows, sets, words in _sets(batches, text_column, size):
+            np.add.at(counts, (1 << SHINGLE_BITS) + _slot(words.hashes, WORD_BITS), np.uint32(1))
             for s in sets:
-                np.add.at(counts, _counter(s), np.uint32(1))
+                np.add.at(counts, _slot(s, SHINGLE_BITS), np.uint32(1))
             k = len(sets)
             yield pa.record_batch([rows.column(id_column).cast(pa.int64()), pa.array([len(s) for s in sets], pa.int64()), pa.array([_key(s) for s in sets], pa.int64()), pa.nulls(k, pa.int32()), pa.nulls(k, pa.binary())], schema=schema)
-        for i, part in enumerate(np.split(counts, COUNTER_SLICES)):
+        for i, part in enumerate(np.split(counts, COUNTERS // SLICE)):
             if part.any():
                 yield pa.record_batch([pa.nulls(1, pa.int64())] * 3 + [pa.array([i], pa.int32()), pa.array([part.tobytes()], pa.binary())], schema=schema)
 
@@ -86,45 +92,60 @@ def _add_counts(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -
     yield pa.record_batch([pa.array([key[0].as_py()], pa.int32()), pa.array([total.tobytes()], pa.binary())], names=["slice", "counts"])
 
 
-def _shingle_ranks(described: DataFrame) -> np.ndarray:
-    """For each counter how common its shingles are: 0 for the usual load, then one more for each doubling."""
+def _commonness(described: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """For each counter of shingles and of words how common they are, in steps of the logarithm.
+
+    Shingles up to a few times the usual load of a counter are at step 0.
+    """
     rows = described.where("slice is not null").select("slice", "counts").groupBy("slice").applyInArrow(_add_counts, "slice int, counts binary").collect()
-    counts = np.zeros((COUNTER_SLICES, (1 << COUNTER_BITS) // COUNTER_SLICES), np.uint64)
+    counts = np.zeros((COUNTERS // SLICE, SLICE), np.uint64)
     for row in rows:
         counts[row["slice"]] = np.frombuffer(row["counts"], np.uint64)
-    return np.log2(np.maximum(1.0, counts.ravel() / (4 * counts.mean() + 8))).astype(np.uint8)
+    shingles, words = np.split(counts.ravel(), [1 << SHINGLE_BITS])
+    shingles = np.log2(np.maximum(1.0, shingles / (4 * shingles.mean() + 8)))
+    return shingles.astype(np.uint8), (8 * np.log2(words + 1.0)).astype(np.uint16)
 
 
-def _rare_shingles(text_column: str, size: int, percent: int, ranks):
-    """The rarest shingles of each set, once for equal sets of a partition."""
+def _rare_shingles(text_column: str, size: int, percent: int, commonness):
+    """The rarest shingles of each set, once for equal sets of a partition.
+
+    A shingle is given as one number that sorts from rare to common: first by
+    its own count, then by those of its words, then by its hash.
+    """
 
     def run(batches):
-        table, seen = ranks.value, set()
-        for _, sets in _sets(batches, text_column, size):
-            tokens, keys, sizes = [], [], []
-            for s in sets:
-                key, n = _key(s), len(s)
-                if not n or key in seen:
-                    continue
-                if len(seen) < 1_000_000:
-                    seen.add(key)
-                take = min(n, n + (-percent * n) // 100 + _extra(n))
-                rank = table[_counter(s)]
-                order = np.lexsort((s, rank)) if rank.any() else slice(None)
-                tokens.append(s[order][:take].view(np.int64))
-                keys.append(key)
-                sizes.append(n)
-            if keys:
-                counts = [len(t) for t in tokens]
-                yield pa.record_batch([np.concatenate(tokens), np.repeat(np.array(keys), counts), np.repeat(np.array(sizes), counts)], names=["token", "key", "n"])
+        (of_shingles, of_words), seen = commonness.value, set()
+        for batch in batches:
+            for _, data, offsets in by_block([batch], text_column):
+                words = find_words(data, offsets)
+                starts, ends = window_starts(words, size, short=True)
+                hashes = rolling_hashes(words, size)[starts]
+                last = np.minimum(starts + size, np.repeat(words.firsts[1:], np.diff(ends)))
+                sums = np.r_[0, np.cumsum(of_words[_slot(words.hashes, WORD_BITS)], dtype=np.int64)]
+                common = np.minimum(sums[last] - sums[starts], 2047).astype(np.uint64)
+                rank = np.minimum(of_shingles[_slot(hashes, SHINGLE_BITS)], 31).astype(np.uint64)
+                ordered = rank << np.uint64(58) | common << np.uint64(47) | hashes >> np.uint64(17)
+                tokens, keys, sizes = [], [], []
+                for a, b in zip(ends[:-1], ends[1:]):
+                    key = _key(np.unique(hashes[a:b]))
+                    if a == b or key in seen:
+                        continue
+                    if len(seen) < 1_000_000:
+                        seen.add(key)
+                    own = np.unique(ordered[a:b])
+                    tokens.append(own[: len(own) + (-percent * len(own)) // 100 + _extra(len(own))].view(np.int64))
+                    keys.append(key)
+                    sizes.append(len(own))
+                if keys:
+                    counts = [len(t) for t in tokens]
+                    yield pa.record_batch([np.concatenate(tokens), np.repeat(np.array(keys), counts), np.repeat(np.array(sizes), counts)], names=["token", "key", "n"])
 
     return run
 
 
 def _shared(batches):
-    """Of rows sorted by token and key, those whose token has several keys, each with its token's first key as pivot."""
-    held, pivot, continued = None, None, False  # the last row waits, as the next one tells whether it is alone
-    columns = ["token", "key", "n", "pivot", "pivot_n"]
+    """Of distinct rows sorted by token and key, those whose token has several keys."""
+    held, continued = None, False  # the last row waits, as the next one tells whether it is alone
     for batch in batches:
         rows = np.stack([column.to_numpy() for column in batch.columns])
         if held is not None:
@@ -133,29 +154,43 @@ def _shared(batches):
             continue
         repeated = np.r_[False, (rows[:2, 1:] == rows[:2, :-1]).all(axis=0)]
         rows = rows[:, ~repeated]
-        first = np.r_[not continued, rows[0, 1:] != rows[0, :-1]]
-        begin = np.maximum.accumulate(np.where(first, np.arange(len(first)), -1))
-        pivots = rows[1:, begin]
-        if continued:
-            pivots[:, begin < 0] = pivot
-        keep = ~first | np.r_[~first[1:], False]
+        same = rows[0, 1:] == rows[0, :-1]
+        keep = np.r_[continued, same] | np.r_[same, False]
         keep[-1] = False
-        yield pa.record_batch([*rows[:, keep], *pivots[:, keep]], names=columns)
-        held, pivot, continued = rows[:, -1:], pivots[:, -1:], not first[-1]
+        yield pa.record_batch([*rows[:, keep]], names=["token", "key", "n"])
+        held, continued = rows[:, -1:], bool(np.r_[continued, same][-1])
     if continued:
-        yield pa.record_batch([*held, *pivot], names=columns)
+        yield pa.record_batch([*held], names=["token", "key", "n"])
 
 
 def _with_sets(text_column: str, size: int):
-    """The whole set of each text as 8-byte numbers in ascending order."""
+    """The whole set of each text as 8-byte numbers in ascending order, and its signature.
+
+    Every shingle flips one bit of the signature, so two signatures differ in
+    at most as many bits as the sets have shingles that are in one of them only.
+    """
 
     def run(batches):
-        for rows, sets in _sets(batches, text_column, size):
-            yield pa.record_batch([rows.column("key"), pa.array([s.tobytes() for s in sets], pa.binary())], names=["key", "shingles"])
+        for rows, sets, _ in _sets(batches, text_column, size):
+            flips = np.stack([np.bincount((s & np.uint64(64 * SIGNATURE - 1)).astype(np.int64), minlength=64 * SIGNATURE) & 1 for s in sets])
+            signature = np.packbits(flips.astype(np.uint8), axis=1).view(np.int64)
+            columns = [rows.column("key"), pa.array([s.tobytes() for s in sets], pa.binary()), *np.ascontiguousarray(signature.T)]
+            yield pa.record_batch(columns, names=["key", "shingles", *_signature()])
 
     return run
 
 
+def _signature(prefix: str = "s") -> list[str]:
+    return [f"{prefix}{i}" for i in range(SIGNATURE)]
+
+
+def _may_be_similar(percent: int) -> Column:
+    """Whether sets of ``n`` and ``m`` shingles with signatures ``s`` and ``t`` can reach the threshold."""
+    apart = sum(F.bit_count(F.col(a).bitwiseXOR(F.col(b))) for a, b in zip(_signature("s"), _signature("t")))
+    near_in_size = 100 * F.least("n", "m") >= percent * F.greatest("n", "m")
+    return near_in_size & (apart * (100 + percent) <= (100 - percent) * (F.col("n") + F.col("m")))
+
+
 def _overlap(percent: int):
     """Of pairs of sets, those whose overlap reaches the threshold."""
 
@@ -180,10 +215,6 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return store(pairs.mapInArrow(_overlap(percent), "a long, b long"), "similar")
 
 
-def _near_in_size(x: Column, y: Column, percent: int) -> Column:
-    return 100 * F.least(x, y) >= percent * F.greatest(x, y)
-
-
 def similar_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", size: int = 5, percent: int = 80) -> DataFrame:
     """Link documents whose shingle sets overlap by at least ``percent`` of their union.
 
@@ -197,23 +228,26 @@ def similar_documents(docs: DataFrame, id_column: str = "doc_id", text_column: s
     """
     docs = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     described = store(docs.mapInArrow(_describe("id", "text", size), "id long, n long, key long, slice int, counts binary"), "sets")
-    ranks = docs.sparkSession.sparkContext.broadcast(_shingle_ranks(described))
+    commonness = docs.sparkSession.sparkContext.broadcast(_commonness(described))
     described = described.where("slice is null").select("id", "n", "key")
 
-    rare = docs.mapInArrow(_rare_shingles("text", size, percent, ranks), "token long, key long, n long")
+    rare = docs.mapInArrow(_rare_shingles("text", size, percent, commonness), "token long, key long, n long")
     shared = rare.repartition("token").sortWithinPartitions("token", "key")
-    shared = store(shared.mapInArrow(_shared, "token long, key long, n long, pivot long, pivot_n long"), "shared")
+    shared = store(shared.mapInArrow(_shared, "token long, key long, n long"), "shared")
 
     # Only a set with enough shared rare shingles can have a partner; the others need no further look.
     least = _extra_column(F.ceil(F.col("n") * percent / 100))
     able = shared.groupBy("key").agg(F.count("*").alias("hits"), F.first("n").alias("n")).where(F.col("hits") >= least)
     first = described.groupBy("key").agg(F.min("id").alias("id"))
-    able = store(able.join(first, "key").select("key", "id", "n"), "able")
-    sets = store(docs.join(able, "id").select("key", "text").mapInArrow(_with_sets("text", size), "key long, shingles binary"), "shingles")
+    able = store(able.join(first, "key").select("key", "id", "n", (F.col("hits") / F.col("n")).alias("shared_part")), "able")
+    sets = store(docs.join(able, "id").select("key", "text").mapInArrow(_with_sets("text", size), "key long, shingles binary, " + ", ".join(f"{c} long" for c in _signature())), "shingles")
+    shared = store(shared.join(able.select("key", "shared_part"), "key"), "shared")
 
     # Groups: pairs of a document and a pivot that share enough rare shingles.
-    pairs = shared.where("key <> pivot").groupBy(F.col("key").alias("a"), F.col("pivot").alias("b")).agg(F.count("*").alias("hits"), F.first("n").alias("n"), F.first("pivot_n").alias("m"))
-    pairs = pairs.where(_near_in_size(F.col("n"), F.col("m"), percent) & (F.col("hits") >= _extra_column(F.least("n", "m"))))
+    pivots = shared.groupBy("token").agg(F.max(F.struct("shared_part", "key", "n")).alias("pivot"))
+    pairs = shared.join(pivots, "token").where("key <> pivot.key").groupBy(F.col("key").alias("a"), F.col("pivot.key").alias("b"))
+    pairs = pairs.agg(F.count("*").alias("hits"), F.first("n").alias("n"), F.first("pivot.n").alias("m"))
+    pairs = pairs.where((100 * F.least("n", "m") >= percent * F.greatest("n", "m")) & (F.col("hits") >= _extra_column(F.least("n", "m"))))
     links = _verified(pairs.select("a", "b"), sets, percent)
     groups = connected_components(links)
     groups = able.join(groups.withColumnRenamed("node", "key"), "key", "left").select("key", "n", F.coalesce("component", "key").alias("grp"))
@@ -226,8 +260,11 @@ def similar_documents(docs: DataFrame, id_column: str = "doc_id", text_column: s
     mixed = cells.groupBy("token").agg(F.count("*").alias("groups")).where("groups > 1").select("token")
     bounds = rows.join(mixed, "token").join(cells.join(mixed, "token"), "token").where("struct(other_members, other) > struct(members, grp)")
     bounds = bounds.groupBy("key", "other").agg(F.count("*").alias("hits"), F.first("n").alias("n")).where(F.col("hits") >= least)
-    members = groups.select(F.col("grp").alias("other"), F.col("key").alias("b"), F.col("n").alias("m"))
-    opened = bounds.join(members, "other").where(_near_in_size(F.col("n"), F.col("m"), percent)).select(F.col("key").alias("a"), "b")
+    signatures = sets.select("key", *_signature())
+    queries = bounds.select("key", "other", "n").join(signatures, "key")
+    members = groups.join(signatures.toDF("key", *_signature("t")), "key")
+    members = members.select(F.col("grp").alias("of"), F.col("key").alias("b"), F.col("n").alias("m"), *_signature("t"))
+    opened = queries.join(members, (F.col("other") == F.col("of")) & _may_be_similar(percent)).select(F.col("key").alias("a"), "b")
     links = links.union(_verified(opened, sets, percent))
 
     named = connected_components(links)

@@ -113,16 +113,21 @@ def rolling_hashes(words: Words, size: int) -> np.ndarray:
     return mix((sums[ends] - sums[:-1]) * down[:n])
 
 
-def window_hashes(words: Words, size: int, short: bool = False) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of ``size`` consecutive words of one text, and the first such window of each text (plus the end).
+def window_starts(words: Words, size: int, short: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """First words of all runs of ``size`` words of one text, and the first such run of each text (plus the end).
 
-    With ``short``, a text of fewer words has one window holding all of them.
+    With ``short``, a text of fewer words has one run holding all of them.
     """
     counts = np.diff(words.firsts)
     whole = np.maximum(counts - size + 1, np.minimum(counts, 1) if short else 0)
     ends = np.concatenate([[0], np.cumsum(whole)])
-    keep = np.arange(ends[-1]) + np.repeat(words.firsts[:-1] - ends[:-1], whole)
-    return rolling_hashes(words, size)[keep], ends
+    return np.arange(ends[-1]) + np.repeat(words.firsts[:-1] - ends[:-1], whole), ends
+
+
+def window_hashes(words: Words, size: int, short: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the runs that ``window_starts`` gives, and the first one of each text (plus the end)."""
+    starts, ends = window_starts(words, size, short)
+    return rolling_hashes(words, size)[starts], ends
 
 
 def character_starts(data: np.ndarray) -> np.ndarray:
