@@ -22,6 +22,14 @@ def store(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def sent_if_small(df: DataFrame, rows: int = 1_000_000) -> DataFrame:
+    """A stored table of a few numbers a row, marked for broadcast if it has at most ``rows`` rows.
+
+    That is some 50 MB in memory. Beyond it Spark joins by shuffling both sides.
+    """
+    return F.broadcast(df) if df.count() <= rows else df
+
+
 def _towards_smallest(links: DataFrame) -> DataFrame:
     """Links (node, other) with each node's neighbours attached to its smallest neighbour or itself."""
     least = links.groupBy("node").agg(F.min("other").alias("least"))

@@ -30,7 +30,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from geocluster.llm.components import connected_components, store
+from geocluster.llm.components import connected_components, sent_if_small, store
 from geocluster.llm.words import Words, by_block, find_words, mix, rolling_hashes, window_hashes, window_starts
 
 SHINGLE_BITS, WORD_BITS, SLICE = 22, 18, 1 << 16
@@ -240,8 +240,8 @@ def similar_documents(docs: DataFrame, id_column: str = "doc_id", text_column: s
     able = shared.groupBy("key").agg(F.count("*").alias("hits"), F.first("n").alias("n")).where(F.col("hits") >= least)
     first = described.groupBy("key").agg(F.min("id").alias("id"))
     able = store(able.join(first, "key").select("key", "id", "n", (F.col("hits") / F.col("n")).alias("shared_part")), "able")
-    sets = store(docs.join(able, "id").select("key", "text").mapInArrow(_with_sets("text", size), "key long, shingles binary, " + ", ".join(f"{c} long" for c in _signature())), "shingles")
-    shared = store(shared.join(able.select("key", "shared_part"), "key"), "shared")
+    sets = store(docs.join(sent_if_small(able.select("id", "key")), "id").select("key", "text").mapInArrow(_with_sets("text", size), "key long, shingles binary, " + ", ".join(f"{c} long" for c in _signature())), "shingles")
+    shared = store(shared.join(sent_if_small(able.select("key", "shared_part")), "key"), "shared")
 
     # Groups: pairs of a document and a pivot that share enough rare shingles.
     pivots = shared.groupBy("token").agg(F.max(F.struct("shared_part", "key", "n")).alias("pivot"))
@@ -255,7 +255,8 @@ def similar_documents(docs: DataFrame, id_column: str = "doc_id", text_column: s
 
     # The matrix, and the bound on the overlap of each document with each other group.
     sizes = groups.groupBy("grp").agg(F.count("*").alias("members"))
-    rows = shared.select("token", "key").join(groups.join(sizes, "grp"), "key")
+    sized = store(groups.join(sizes, "grp"), "sized")
+    rows = shared.select("token", "key").join(sent_if_small(sized), "key")
     cells = rows.select("token", F.col("grp").alias("other"), F.col("members").alias("other_members")).distinct()
     mixed = cells.groupBy("token").agg(F.count("*").alias("groups")).where("groups > 1").select("token")
     bounds = rows.join(mixed, "token").join(cells.join(mixed, "token"), "token").where("struct(other_members, other) > struct(members, grp)")
