@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geocluster.llm.boilerplate_lines import drop_boilerplate
-from geocluster.llm.components import store
+from geocluster.llm.components import sent_if_small, store
 from geocluster.llm.decontamination import find_contamination
 from geocluster.llm.jobs import SOURCE_WEIGHTS
 from geocluster.llm.language_id import UNKNOWN, identify_languages, train_language_model
@@ -37,19 +37,19 @@ def cut_boilerplate(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Of each group of near copies, keep the document with the smallest id."""
     copies = store(similar_documents(docs).where("component_id <> doc_id").select("doc_id"), "copies")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    return docs.join(sent_if_small(copies), "doc_id", "left_anti").select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that contain benchmark items."""
     found = find_contamination(docs, spark.read.parquet(table_path(folder, "benchmark")))
-    return docs.join(store(found.select("doc_id").distinct(), "contaminated"), "doc_id", "left_anti").select(*docs.columns)
+    return docs.join(sent_if_small(store(found.select("doc_id").distinct(), "contaminated")), "doc_id", "left_anti").select(*docs.columns)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents of the mix, each with the number of ``copies`` to train on."""
     mixed = store(mix_sources(docs, SOURCE_WEIGHTS).where("copies > 0").select("doc_id", "copies"), "mixed")
-    return docs.join(mixed, "doc_id").select(*docs.columns, "copies")
+    return docs.join(sent_if_small(mixed), "doc_id").select(*docs.columns, "copies")
 
 
 STAGES = [
