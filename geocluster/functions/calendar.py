@@ -13,15 +13,11 @@ from pyspark.sql import functions as F
 # Milliseconds from 2016-01-01 00:00:00 to 2016-12-31 23:59:59: 366 days less one second.
 YEAR_MS = 31_622_399_000
 
-SEASON_LABEL_FORMAT = "d MMMM HH:mm:ss"
-
-EPOCH_NTZ = "1970-01-01 00:00:00"
-
 
 def year_ms(taken_at: Column) -> Column:
     """Whole milliseconds from 1 January 00:00:00 of the value's own year to the value."""
-    start = F.make_timestamp_ntz(F.year(taken_at), F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
-    return F.timestamp_diff("MILLISECOND", start, taken_at)
+    seconds = (F.dayofyear(taken_at) - 1) * 86_400 + F.hour(taken_at) * 3_600 + F.minute(taken_at) * 60
+    return seconds.cast("bigint") * 1000 + F.floor(F.date_part(F.lit("SECOND"), taken_at) * 1000)
 
 
 def season_scale(ms: Column) -> Column:
@@ -42,8 +38,9 @@ def season_label(season_s: Column, semantics: str = "intended") -> Column:
         seconds = F.floor(ms.try_cast("bigint") / 1000.0)
     else:
         raise ValueError(f"unknown semantics {semantics!r}")
-    instant = F.timestamp_add("SECOND", seconds, F.lit(EPOCH_NTZ).cast("timestamp_ntz"))
-    return F.date_format(instant, SEASON_LABEL_FORMAT)
+    day = F.date_from_unix_date(F.floor(seconds / 86_400).cast("int"))
+    clock = [F.lpad(F.pmod(F.floor(seconds / unit), F.lit(size)).cast("string"), 2, "0") for unit, size in ((3600, 24), (60, 60), (1, 60))]
+    return F.concat(F.date_format(day, "d MMMM "), F.concat_ws(":", *clock))
 
 
 def utc_date(instant: Column) -> Column:

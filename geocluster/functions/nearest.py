@@ -92,7 +92,7 @@ def nearest_centre_udf(kernel: str, centres: Sequence[tuple[int, tuple[float, ..
     """A pandas UDF ``(is_null, *coords) -> struct(distance, cluster_id)`` for a fixed centre set."""
     ordered = sorted(centres, key=lambda c: c[0])
     ids = np.array([c[0] for c in ordered], dtype=np.int32)
-    coords = np.array([c[1] for c in ordered], dtype=np.float64).reshape(len(ordered), -1)
+    coords = np.array([c[1] for c in ordered], dtype=np.float64).reshape(len(ordered), len(ordered[0][1]) if ordered else 0)
     distances = KERNELS[kernel]
 
     @F.pandas_udf(RESULT_TYPE)
@@ -126,7 +126,7 @@ def nearest_by_model_udf(kernel: str, models: dict[int, Sequence[tuple[int, tupl
     for m, centres in models.items():
         ordered = sorted(centres, key=lambda c: c[0])
         ids = np.array([c[0] for c in ordered], dtype=np.int32)
-        coords = np.array([c[1] for c in ordered], dtype=np.float64).reshape(len(ordered), -1)
+        coords = np.array([c[1] for c in ordered], dtype=np.float64).reshape(len(ordered), len(ordered[0][1]) if ordered else 0)
         prepared[m] = (ids, coords)
 
     @F.pandas_udf(RESULT_TYPE)

@@ -92,7 +92,7 @@ def cluster_member_lists(labels: DataFrame) -> DataFrame:
 
 
 def clustering_cost(assigned: DataFrame, distance: str = "distance_m") -> DataFrame:
-    """Per cluster and in total (``cluster_id`` null): count, squared error, mean and greatest distance."""
+    """Per cluster, then in total (``cluster_id`` null): count, squared error, mean and greatest distance."""
     d = F.col(distance)
     cost = assigned.rollup("cluster_id").agg(
         F.count(F.lit(1)).alias("n_photos"),
@@ -100,7 +100,7 @@ def clustering_cost(assigned: DataFrame, distance: str = "distance_m") -> DataFr
         F.avg(d).alias("mean_m"),
         F.max(d).alias("max_m"),
     )
-    return cost
+    return cost.orderBy(F.asc_nulls_last("cluster_id"))
 
 
 def cluster_distance_quantiles(assigned: DataFrame, accuracy: int = 10_000, distance: str = "distance_m") -> DataFrame:

@@ -80,6 +80,8 @@ class Centre:
 
 
 def centres_from_rows(rows: Sequence[Row], geometry: Geometry) -> list[Centre]:
+    """Centres by ascending id. Rows without coordinates, as scaled by the bounds of no photos, are left out."""
+    rows = [r for r in rows if all(r[c] is not None for c in geometry.coords)]
     out = [Centre(int(r["cluster_id"]), tuple(float(r[c]) for c in geometry.coords)) for r in rows]
     return sorted(out, key=lambda c: c.cluster_id)
 

@@ -249,10 +249,10 @@ def _state_schema(geometry: Geometry) -> T.StructType:
     )
 
 
-def save_fit_state(spark: SparkSession, state_dir: str, step: int, centres: Sequence[Centre], geometry: Geometry) -> None:
+def save_fit_state(spark: SparkSession, state_dir: str, step: int, centres: Sequence[Centre], geometry: Geometry, settled: bool = False) -> None:
     """Write the centres reached after ``step`` as ``<state_dir>/step=<step>``, replacing that step."""
     rows = [(c.cluster_id, *c.coords, c.n) for c in centres]
-    frame = spark.createDataFrame(rows, _state_schema(geometry)).coalesce(1)
+    frame = spark.createDataFrame(rows, _state_schema(geometry)).withColumn("settled", F.lit(settled)).coalesce(1)
     frame.write.mode("overwrite").parquet(f"{state_dir.rstrip('/')}/step={step}")
 
 
@@ -292,6 +292,9 @@ def fit_resumable(
         save_fit_state(spark, state_dir, initial_step, initial, geometry)
         state = (initial_step, list(initial))
     done, centres = state
+    saved = spark.read.parquet(f"{state_dir.rstrip('/')}/step={done}")
+    if "settled" in saved.columns and saved.where("settled").take(1):
+        return Fit(centres, done, True, [])
 
     def save(step: int, reached: list[Centre]) -> None:
         save_fit_state(spark, state_dir, step, reached, geometry)
@@ -299,7 +302,6 @@ def fit_resumable(
     result = fit(points, centres, geometry, max_iter, tol, season, first_step=done + 1, on_step=save)
     if result.steps < done + 1:
         return Fit(centres, done, False, [])
+    if result.converged:
+        save_fit_state(spark, state_dir, result.steps, result.centres, geometry, settled=True)
     return result
-
-
-GEOMETRIES = {"geographic": GEOGRAPHIC, "space_season": SPACE_SEASON, "latitude_only": LATITUDE_ONLY}

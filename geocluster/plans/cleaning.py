@@ -43,9 +43,13 @@ def clean_photos_3d_as_written(spark: SparkSession, folder: str) -> DataFrame:
     return inputs.photos_3d(spark, folder, "as_written")
 
 
-def quarantine_photo_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every line the 3-D cleaning rejects, with the first rule it fails."""
-    return cleaning.quarantine_photo_lines(inputs.lines(spark, folder))
+def quarantine_photo_lines(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Write every line the 3-D cleaning rejects to a quarantine table, with the first rule it
+    fails, and return what reads back."""
+    output = output or work_path(spark, "quarantine")
+    rejected = cleaning.quarantine_photo_lines(inputs.lines(spark, folder))
+    rejected.write.mode("overwrite").parquet(output)
+    return spark.read.schema(rejected.schema).parquet(output)
 
 
 def cleaning_summary_by_file(spark: SparkSession, folder: str) -> DataFrame:

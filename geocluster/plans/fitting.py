@@ -349,7 +349,8 @@ def sampled_kmeans_2d(
     """Fit 2-D hotspots on a seeded random sample of the clean photos, then label every clean
     photo with its nearest fitted centre."""
     photos = inputs.photos_2d(spark, folder)
-    sample = photos.sample(withReplacement=False, fraction=fraction, seed=seed)
+    drawn = F.pmod(F.xxhash64("source_file", "line_no", F.lit(seed)), F.lit(1_000_000)) < int(fraction * 1_000_000)
+    sample = photos.where(drawn)
     start = centres_from_rows(seed_2d(sample, k, seed).collect(), GEOGRAPHIC)
     result = kmeans.fit(sample, start, GEOGRAPHIC, MAX_STEPS, GEO_TOL_M)
     labelled = assign_nearest(photos, result.centres, GEOGRAPHIC)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from geocluster.operators import aggregates
 from geocluster.operators.cleaning import clean_photos_2d
-from geocluster.operators.features import time_of_year
+from geocluster.operators.features import coordinate_bounds, scale_features, time_of_year
 from geocluster.operators.assignment import GEOGRAPHIC, LATITUDE_ONLY, SPACE_SEASON, assign_nearest, center_distances
 from geocluster.operators.upsert import merge_photo_labels as merge_labels
 from geocluster.operators.upsert import read_label_table
@@ -80,6 +80,16 @@ def assign_photo_points_2d(spark: SparkSession, folder: str, set_id: str = "city
     return labelled.select("photo_id", "latitude", "longitude", "taken_at", "cluster_id", "distance_m")
 
 
+def assign_photo_points_3d(spark: SparkSession, folder: str, set_id: str = "season12") -> DataFrame:
+    """Every valid typed photo record labelled with its nearest space-and-season centre, both
+    scaled by the bounds of these records."""
+    photos = inputs.points(spark, folder)
+    bounds = coordinate_bounds(photos)
+    centres = inputs.scaled_centres(spark, folder, set_id, bounds)
+    labelled = assign_nearest(scale_features(photos, bounds), centres, SPACE_SEASON)
+    return labelled.select("photo_id", "latitude", "longitude", "taken_at", "cluster_id", "distance")
+
+
 def outlier_photos(spark: SparkSession, folder: str, set_id: str = "city16", limit_m: float = 25_000.0) -> DataFrame:
     """Clean photos farther than ``limit_m`` from every centre of a stored set."""
     labelled = labelled_lines_2d(spark, folder, set_id).filter(F.col("distance_m") > limit_m)
