@@ -91,6 +91,22 @@ def cluster_member_lists(labels: DataFrame) -> DataFrame:
     )
 
 
+def match_clusters(labelled: DataFrame) -> DataFrame:
+    """How many points each ``saved_cluster`` shares with each ``hotspot_id``, as a share of either,
+    and which hotspot holds most of a saved cluster (ties to the lowest id)."""
+    shared = labelled.groupBy("saved_cluster", "hotspot_id").agg(F.count(F.lit(1)).alias("n_points"))
+    cluster, hotspot = Window.partitionBy("saved_cluster"), Window.partitionBy("hotspot_id")
+    rank = F.row_number().over(cluster.orderBy(F.desc("n_points"), "hotspot_id"))
+    return shared.select(
+        "saved_cluster",
+        "hotspot_id",
+        "n_points",
+        (F.col("n_points") / F.sum("n_points").over(cluster)).alias("share_of_cluster"),
+        (F.col("n_points") / F.sum("n_points").over(hotspot)).alias("share_of_hotspot"),
+        (rank == 1).alias("best_match"),
+    )
+
+
 def clustering_cost(assigned: DataFrame, distance: str = "distance_m") -> DataFrame:
     """Per cluster, then in total (``cluster_id`` null): count, squared error, mean and greatest distance."""
     d = F.col(distance)

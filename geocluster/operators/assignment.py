@@ -1,13 +1,11 @@
 """Point-to-centre distances and nearest-centre labelling.
 
-A centre set is small, and its size is checked (at most
-``MAX_BROADCAST_CENTRES``) before it is shipped: the whole set is one value,
-an array of ``(cluster_id, coordinates)`` structs computed once as a scalar
-subquery and sent with the plan to every task, and
-each point takes ``array_min`` over ``transform(centres, distance)``. There is
-no shuffle and no per-centre code: the generated code is the same whatever
-the centre values and whatever k, so an iterative fit compiles its step once
-and reuses it, and hundreds of centres cost no more code than sixteen.
+Any number of centres can be given. They are shipped to the tasks at most
+``CENTRES_PER_BLOCK`` at a time, so what a task holds does not grow with the
+set. Nearly every set fits one block, and labelling is then a projection with
+no shuffle; a larger one takes a pass per block, which keeps the nearest
+centre so far. No code is generated per centre: an iterative fit compiles its
+step once and reuses it, whatever the centre values and whatever k.
 
 Ties go to the lowest ``cluster_id``: the structs compare by distance first,
 then by id. Distances are never NaN for cleaned rows; where they are (rows
@@ -16,8 +14,9 @@ kept by the literal rules), every centre ties and the lowest id wins.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -32,8 +31,9 @@ from geocluster.functions.distance import (
     space_season_distance,
     space_season_distance_py,
 )
+from geocluster.session import checkpoint_root
 
-MAX_BROADCAST_CENTRES = 100_000
+CENTRES_PER_BLOCK = 100_000
 
 
 @dataclass(frozen=True)
@@ -86,12 +86,29 @@ def centres_from_rows(rows: Sequence[Row], geometry: Geometry) -> list[Centre]:
     return sorted(out, key=lambda c: c.cluster_id)
 
 
-def collect_centres(centres: DataFrame, geometry: Geometry, limit: int = MAX_BROADCAST_CENTRES) -> list[Centre]:
-    """The centre set on the driver, after checking it holds at most ``limit`` rows."""
-    rows = centres.select("cluster_id", *geometry.coords).limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"centre set holds more than {limit} centres; split it before labelling")
-    return centres_from_rows(rows, geometry)
+def collect_centres(centres: DataFrame, geometry: Geometry) -> list[Centre]:
+    """The start centres of a fit, which keeps its k centres on the driver."""
+    return centres_from_rows(centres.select("cluster_id", *geometry.coords).collect(), geometry)
+
+
+def centre_blocks(
+    centres: DataFrame | Sequence[Centre], geometry: Geometry, size: int = CENTRES_PER_BLOCK
+) -> Iterator[list[Centre]]:
+    """The centres by ascending id, at most ``size`` at a time. No centres give one empty block."""
+    if not isinstance(centres, DataFrame):
+        ordered = sorted(centres, key=lambda c: c.cluster_id)
+        for start in range(0, max(len(ordered), 1), size):
+            yield ordered[start : start + size]
+        return
+    rest = centres.select("cluster_id", *geometry.coords)
+    for name in geometry.coords:
+        rest = rest.where(F.col(name).isNotNull())
+    rows = rest.orderBy("cluster_id").limit(size).collect()
+    yield centres_from_rows(rows, geometry)
+    while len(rows) == size:
+        rows = rest.where(F.col("cluster_id") > rows[-1]["cluster_id"]).orderBy("cluster_id").limit(size).collect()
+        if rows:
+            yield centres_from_rows(rows, geometry)
 
 
 def centres_frame(spark: SparkSession, centres: Sequence[Centre], geometry: Geometry) -> DataFrame:
@@ -128,14 +145,6 @@ def with_nearest(framed: DataFrame, geometry: Geometry, centres: str = "_centres
     return with_min.withColumn("_nearest", nearest).drop("_d", "_dmin")
 
 
-def centre_array(centres: DataFrame, geometry: Geometry) -> DataFrame:
-    """One row holding the whole centre set, sorted by id, as column ``_centres``."""
-    item = F.struct(
-        F.col("cluster_id").cast("int").alias("cluster_id"), *[F.col(c).cast("double").alias(c) for c in geometry.coords]
-    )
-    return centres.agg(F.sort_array(F.collect_list(item)).alias("_centres"))
-
-
 def centre_table(spark: SparkSession, models: dict[int, Sequence[Centre]], geometry: Geometry) -> DataFrame:
     """One row per model: ``_model`` and its centres as ``_centres``."""
     schema = T.StructType(
@@ -145,10 +154,15 @@ def centre_table(spark: SparkSession, models: dict[int, Sequence[Centre]], geome
     return spark.createDataFrame(rows, schema)
 
 
-def check_size(centres: DataFrame, limit: int = MAX_BROADCAST_CENTRES) -> None:
-    """Refuse a centre set larger than ``limit`` before it is broadcast."""
-    if centres.limit(limit + 1).count() > limit:
-        raise ValueError(f"centre set holds more than {limit} centres; split it before labelling")
+def _nearest_in_block(points: DataFrame, block: Sequence[Centre], geometry: Geometry, kernel: str) -> DataFrame:
+    """``points`` with ``_nearest``, a ``struct(distance, cluster_id)`` of the nearest centre of one block."""
+    if kernel == "vectorised":
+        pairs = [(c.cluster_id, c.coords) for c in block]
+        return points.withColumn("_nearest", nearest_centre_column(geometry.name, pairs, geometry.coords))
+    if kernel == "expressions":
+        row = centre_table(points.sparkSession, {0: block}, geometry).select("_centres")
+        return with_nearest(points.withColumn("_centres", row.scalar()), geometry).drop("_centres")
+    raise ValueError(f"unknown kernel {kernel!r}")
 
 
 def assign_nearest(
@@ -156,26 +170,25 @@ def assign_nearest(
     centres: DataFrame | Sequence[Centre],
     geometry: Geometry = GEOGRAPHIC,
     kernel: str = "vectorised",
+    block_size: int = CENTRES_PER_BLOCK,
 ) -> DataFrame:
     """``points`` with ``cluster_id`` and the distance to that centre (``geometry.distance_name``).
 
     ``kernel="vectorised"`` (the default) computes distances with the
     Arrow-batched numpy kernel of ``functions.nearest``; ``"expressions"``
     uses built-in expressions only. Both follow the same tie and NaN rules.
+    With more than ``block_size`` centres, the points and their nearest centre
+    so far are checkpointed after each block.
     """
-    if isinstance(centres, DataFrame):
-        centres = collect_centres(centres, geometry)
-    elif len(centres) > MAX_BROADCAST_CENTRES:
-        raise ValueError(f"centre set holds more than {MAX_BROADCAST_CENTRES} centres; split it before labelling")
-    if kernel == "vectorised":
-        pairs = [(c.cluster_id, c.coords) for c in centres]
-        labelled = points.withColumn("_nearest", nearest_centre_column(geometry.name, pairs, geometry.coords))
-    elif kernel == "expressions":
-        row = centre_table(points.sparkSession, {0: centres}, geometry).select("_centres")
-        framed = points.withColumn("_centres", row.scalar())
-        labelled = with_nearest(framed, geometry).drop("_centres")
-    else:
-        raise ValueError(f"unknown kernel {kernel!r}")
+    labelled = None
+    for block in centre_blocks(centres, geometry, block_size):
+        if labelled is None:
+            labelled = _nearest_in_block(points, block, geometry, kernel)
+            continue
+        checkpoint_root(points.sparkSession)
+        so_far = labelled.withColumnRenamed("_nearest", "_so_far").checkpoint()
+        labelled = _nearest_in_block(so_far, block, geometry, kernel)
+        labelled = labelled.withColumn("_nearest", F.least("_so_far", "_nearest")).drop("_so_far")
     return labelled.withColumn("cluster_id", F.col("_nearest.cluster_id")).withColumn(
         geometry.distance_name, F.col("_nearest.distance")
     ).drop("_nearest")
@@ -189,16 +202,19 @@ def center_distances(
 ) -> DataFrame:
     """One row per (point, centre): the point's ``keep`` columns, ``cluster_id`` and the distance.
 
-    The output is n x k rows by definition; the centre set is size-checked,
-    shipped as one array value, and exploded next to each point.
+    The output is n x k rows by definition. Each block of centres is shipped
+    as one array value and exploded next to each point.
     """
-    check_size(centres)
     point = [F.col(c) for c in geometry.coords]
-    framed = points.withColumn("_centres", centre_array(centres, geometry).scalar())
-    pairs = framed.select(*keep, *point, F.explode("_centres").alias("_c"))
     coords = [F.col("_c")[c] for c in geometry.coords]
-    return pairs.select(
-        *keep,
-        F.col("_c.cluster_id").alias("cluster_id"),
-        geometry.distance(point, coords).alias(geometry.distance_name),
-    )
+
+    def distances(block: Sequence[Centre]) -> DataFrame:
+        row = centre_table(points.sparkSession, {0: block}, geometry).select("_centres")
+        pairs = points.withColumn("_centres", row.scalar()).select(*keep, *point, F.explode("_centres").alias("_c"))
+        return pairs.select(
+            *keep,
+            F.col("_c.cluster_id").alias("cluster_id"),
+            geometry.distance(point, coords).alias(geometry.distance_name),
+        )
+
+    return reduce(DataFrame.unionAll, [distances(block) for block in centre_blocks(centres, geometry)])

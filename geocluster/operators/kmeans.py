@@ -28,7 +28,6 @@ from pyspark.sql import types as T
 
 from geocluster.functions.nearest import nearest_by_model_column, nearest_centre_column
 from geocluster.operators.aggregates import circular_season_mean
-from geocluster.session import spread
 from geocluster.sinks.tables import numbered_children
 from geocluster.operators.assignment import (
     GEOGRAPHIC,
@@ -140,12 +139,14 @@ def fit_models(
     membership: str | None = None,
     first_step: int = 1,
     on_step: StepCallback | None = None,
+    persist: bool = True,
 ) -> dict[Hashable, Fit]:
     """Fit one model per entry of ``starts`` from the given start centres.
 
     The needed point columns are persisted for the fit and released after it,
     unless ``points`` is already persisted by the caller, whose cache is then
-    read directly.
+    read directly. ``persist=False`` says that ``points`` is a plain projection
+    of such a cache.
     """
     keys = list(starts)
     model_keys = dict(enumerate(keys))
@@ -156,9 +157,9 @@ def fit_models(
     active = {m for m in model_keys if centres[m]}
     needed = list(geometry.coords) + ([membership] if membership else [])
     level = points.storageLevel
-    owned = not (level.useMemory or level.useDisk)
+    owned = persist and not (level.useMemory or level.useDisk)
     if owned:
-        cached = spread(points.select(*needed)).persist(StorageLevel.MEMORY_AND_DISK)
+        cached = points.select(*needed).persist(StorageLevel.MEMORY_AND_DISK)
     else:
         cached = points.select(*needed)
     means = centre_means(geometry, season)
@@ -201,6 +202,7 @@ def fit(
     season: str = "circular",
     first_step: int = 1,
     on_step: Callable[[int, list[Centre]], None] | None = None,
+    persist: bool = True,
 ) -> Fit:
     """Fit one model from ``start``; see the module notes for the step and stop rules."""
     callback = None
@@ -209,7 +211,7 @@ def fit(
         def callback(step: int, models: dict[Hashable, list[Centre]]) -> None:
             on_step(step, models[0])
 
-    return fit_models(points, {0: start}, geometry, max_iter, tol, season, None, first_step, callback)[0]
+    return fit_models(points, {0: start}, geometry, max_iter, tol, season, None, first_step, callback, persist)[0]
 
 
 def fit_frame(spark: SparkSession, result: Fit, geometry: Geometry) -> DataFrame:

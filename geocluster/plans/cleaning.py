@@ -39,8 +39,12 @@ def clean_photos_2d_as_written(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clean_photos_3d_as_written(spark: SparkSession, folder: str) -> DataFrame:
-    """The original 3-D line filter, with its lenient, rolling reading of capture times."""
-    return inputs.photos_3d(spark, folder, "as_written")
+    """The original 3-D line filter, with its lenient, rolling reading of capture times.
+
+    A time that rolls out of the years 1 to 9999 is returned as null; its row stays.
+    """
+    in_range = F.year("taken_at").between(1, 9999)
+    return inputs.photos_3d(spark, folder, "as_written").withColumn("taken_at", F.when(in_range, F.col("taken_at")))
 
 
 def quarantine_photo_lines(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

@@ -7,6 +7,7 @@ that are k rows are returned as small local DataFrames.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from functools import reduce
 
@@ -26,15 +27,19 @@ from geocluster.operators.assignment import (
 from geocluster.operators.centres import centres_to_degrees
 from geocluster.operators.convergence import centre_drift as drift
 from geocluster.operators.convergence import convergence, convergence_by_position
-from geocluster.operators.features import coordinate_bounds, label_seasons, scale_features
+from geocluster.operators.cleaning import clean_photos_2d
+from geocluster.operators.features import label_seasons, scale_features, time_of_year
 from geocluster.operators.seeding import seed_centers_2d as seed_2d
 from geocluster.operators.seeding import seed_centers_3d as seed_3d
 from geocluster.operators.seeding import seed_locations_by_group
 from geocluster.plans import inputs
-from geocluster.session import spread, work_path
+from geocluster.session import work_path
 from geocluster.plans.labelling import labelled_lines_3d
-from geocluster.sinks.text import read_centers, write_assignments, write_centers
+from geocluster.sinks.tables import stored
+from geocluster.sinks.text import read_assignments, read_centers, saved_centres, write_assignments, write_centers
+from geocluster.sources.text_lines import read_text_lines
 from geocluster.sources import tables
+from geocluster.sources.photo_lines import read_photo_lines
 
 GEO_TOL_M = 20.0
 SPACE_SEASON_TOL = 1.0
@@ -166,19 +171,15 @@ def _space_season_output(
     return degrees.select(*columns, *(["steps"] if with_steps else [])).orderBy("cluster_id")
 
 
-def _bounds_row(bounds: DataFrame) -> DataFrame:
-    """The one-row bounds frame, computed once and kept as a local relation."""
-    return bounds.sparkSession.createDataFrame(bounds.collect(), bounds.schema)
-
-
 def _fit_inputs_3d(spark: SparkSession, folder: str, semantics: str = "intended") -> tuple[DataFrame, DataFrame, DataFrame]:
     """Clean timed photos persisted once, their bounds as a local row, and their scaled features.
 
     The lines are parsed once for the whole fit: the bounds, the seeds and
-    every step read the persisted photos. The caller unpersists them.
+    every step read the persisted columns. The caller unpersists them.
     """
-    photos = spread(inputs.photos_3d(spark, folder, semantics)).persist(StorageLevel.MEMORY_AND_DISK)
-    bounds = _bounds_row(coordinate_bounds(photos))
+    photos = inputs.photos_3d(spark, folder, semantics).select("source_file", "line_no", "latitude", "longitude", "taken_at")
+    photos = photos.persist(StorageLevel.MEMORY_AND_DISK)
+    bounds = inputs.bounds_row(photos)
     return photos, scale_features(photos, bounds), bounds
 
 
@@ -187,7 +188,7 @@ def kmeans_3d(spark: SparkSession, folder: str, set_id: str = "season12") -> Dat
     photos, scaled, bounds = _fit_inputs_3d(spark, folder)
     try:
         start = inputs.space_season_centres(spark, folder, set_id, bounds)
-        result = kmeans.fit(scaled, start, SPACE_SEASON, MAX_STEPS, SPACE_SEASON_TOL, "circular")
+        result = kmeans.fit(scaled, start, SPACE_SEASON, MAX_STEPS, SPACE_SEASON_TOL, "circular", persist=False)
     finally:
         photos.unpersist()
     return _space_season_output(spark, result, bounds, "intended", with_steps=True)
@@ -198,7 +199,7 @@ def kmeans_3d_as_written(spark: SparkSession, folder: str, set_id: str = "season
     photos, scaled, bounds = _fit_inputs_3d(spark, folder)
     try:
         start = inputs.space_season_centres(spark, folder, set_id, bounds)
-        result = kmeans.fit(scaled, start, LATITUDE_ONLY, 1, SPACE_SEASON_TOL, "arithmetic")
+        result = kmeans.fit(scaled, start, LATITUDE_ONLY, 1, SPACE_SEASON_TOL, "arithmetic", persist=False)
     finally:
         photos.unpersist()
     return _space_season_output(spark, result, bounds, "as_written", with_steps=False)
@@ -207,26 +208,22 @@ def kmeans_3d_as_written(spark: SparkSession, folder: str, set_id: str = "season
 # --- whole hotspot jobs ----------------------------------------------------------------------------
 
 
-def hotspots_2d_fit(
-    spark: SparkSession, folder: str, k: int = K, seed: int = SEED, output: str | None = None
-) -> tuple[DataFrame, kmeans.Fit]:
-    photos = inputs.photos_2d(spark, folder)
-    coords = spread(photos.select("latitude", "longitude")).persist(StorageLevel.MEMORY_AND_DISK)
+def fit_hotspots_2d(photos: DataFrame, k: int = K, seed: int = SEED) -> kmeans.Fit:
+    """Seed and refine k geographic hotspots over clean photos, which are read once."""
+    coords = photos.select("latitude", "longitude").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         start = centres_from_rows(seed_2d(coords, k, seed).collect(), GEOGRAPHIC)
-        result = kmeans.fit(coords, start, GEOGRAPHIC, MAX_STEPS, GEO_TOL_M)
+        return kmeans.fit(coords, start, GEOGRAPHIC, MAX_STEPS, GEO_TOL_M)
     finally:
         coords.unpersist()
-    frame = _geo_fit_frame(spark, result)
-    write_centers(frame, output or work_path(spark, "hotspots-2d"))
-    return photos, result
 
 
 def hotspots_2d(spark: SparkSession, folder: str, k: int = K, seed: int = SEED, output: str | None = None) -> DataFrame:
     """Whole 2-D job: clean the delivered lines, seed and refine k geographic hotspots and
     write them as headerless ``lat,lon`` text."""
-    _, result = hotspots_2d_fit(spark, folder, k, seed, output)
-    return _geo_fit_frame(spark, result)
+    centres = _geo_fit_frame(spark, fit_hotspots_2d(inputs.photos_2d(spark, folder), k, seed))
+    write_centers(centres, output or work_path(spark, "hotspots-2d"))
+    return centres
 
 
 def write_hotspot_assignments(
@@ -234,14 +231,35 @@ def write_hotspot_assignments(
 ) -> DataFrame:
     """Fit 2-D hotspots, then write every clean photo with its nearest final hotspot as
     headed ``id,lat,lon`` text. Returns the labelled lines."""
-    photos, result = hotspots_2d_fit(spark, folder, k, seed)
-    labelled = assign_nearest(photos, result.centres, GEOGRAPHIC).select(
+    photos = inputs.photos_2d(spark, folder)
+    labelled = assign_nearest(photos, fit_hotspots_2d(photos, k, seed).centres, GEOGRAPHIC).select(
         "source_file", "line_no", "cluster_id", "latitude", "longitude"
     )
+    labelled = stored(labelled, work_path(spark, "hotspot-labels"))
     write_assignments(labelled, output or work_path(spark, "hotspot-assignments"))
     return labelled
 
 
+def photos_from_text(spark: SparkSession, path: str) -> DataFrame:
+    """Clean photo locations of exported text files."""
+    return clean_photos_2d(read_photo_lines(read_text_lines(spark, path)))
+
+
+def hotspots_from_text(
+    spark: SparkSession, photo_files: str, centre_file: str, label_files: str, k: int = K, seed: int = SEED
+) -> DataFrame:
+    """The whole 2-D job on text files: fit k hotspots to exported photo lines, write the centres
+    below the header ``lat,lon`` and every clean photo with its centre's position from 0 as headed
+    ``id,lat,lon``. Returns both as read back, one row per clean photo."""
+    photos = photos_from_text(spark, photo_files)
+    write_centers(_geo_fit_frame(spark, fit_hotspots_2d(photos, k, seed)), centre_file, header=True)
+    centres = saved_centres(spark, centre_file)
+    write_assignments(assign_nearest(photos, centres, GEOGRAPHIC), label_files)
+    located = centres.toDF("cluster_id", "centre_latitude", "centre_longitude")
+    columns = ["cluster_id", "latitude", "longitude", "centre_latitude", "centre_longitude"]
+    return read_assignments(spark, label_files).join(located, "cluster_id").select(*columns)
+
+
 def _hotspots_3d(
     spark: SparkSession, folder: str, k: int, seed: int, semantics: str, output: str | None
 ) -> DataFrame:
@@ -249,9 +267,9 @@ def _hotspots_3d(
     try:
         start = centres_from_rows(seed_3d(scaled, k, seed).collect(), SPACE_SEASON)
         if semantics == "intended":
-            result = kmeans.fit(scaled, start, SPACE_SEASON, MAX_STEPS, SPACE_SEASON_TOL, "circular")
+            result = kmeans.fit(scaled, start, SPACE_SEASON, MAX_STEPS, SPACE_SEASON_TOL, "circular", persist=False)
         else:
-            result = kmeans.fit(scaled, start, LATITUDE_ONLY, 1, SPACE_SEASON_TOL, "arithmetic")
+            result = kmeans.fit(scaled, start, LATITUDE_ONLY, 1, SPACE_SEASON_TOL, "arithmetic", persist=False)
     finally:
         photos.unpersist()
     out = _space_season_output(spark, result, bounds, semantics, with_steps=semantics == "intended")
@@ -299,7 +317,7 @@ def elbow_sweep_2d(spark: SparkSession, folder: str, ks: Sequence[int] = ELBOW_K
     All k are refined in the same pass over the photos: each step labels every
     photo under every still-moving model.
     """
-    photos = spread(inputs.photos_2d(spark, folder).select("latitude", "longitude")).persist(StorageLevel.MEMORY_AND_DISK)
+    photos = inputs.photos_2d(spark, folder).select("latitude", "longitude").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         drawn = centres_from_rows(seed_2d(photos, max(ks), seed).collect(), GEOGRAPHIC)
         starts = {k: drawn[:k] for k in ks}
@@ -326,7 +344,7 @@ def hotspots_by_capture_year(spark: SparkSession, folder: str, k: int = K, seed:
     pass, each photo labelled only under its own year's centres.
     """
     photos = inputs.photos_3d(spark, folder).select("latitude", "longitude", F.year("taken_at").alias("year"))
-    photos = spread(photos).persist(StorageLevel.MEMORY_AND_DISK)
+    photos = photos.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         draws = seed_locations_by_group(photos, "year", k, seed)
         years = sorted(draws)
@@ -343,6 +361,73 @@ def hotspots_by_capture_year(spark: SparkSession, folder: str, k: int = K, seed:
     return spark.createDataFrame(rows, schema)
 
 
+def hotspot_season_labels_by_year(spark: SparkSession, folder: str, set_id: str = "city16") -> DataFrame:
+    """Fit each capture year's photos from the same stored centres, and give each centre its typical
+    time of year, to compare seasons across years.
+
+    Place, season and size of a centre come from the photos labelled with it in its year's last step.
+    """
+    photos = time_of_year(inputs.photos_3d(spark, folder)).withColumn("year", F.year("taken_at"))
+    photos = photos.select("latitude", "longitude", "season_s", "year").persist(StorageLevel.MEMORY_AND_DISK)
+    start = inputs.geo_centres(spark, folder, set_id)
+    rows = []
+    try:
+        years = sorted(r["year"] for r in photos.select("year").distinct().collect())
+        if years:
+            fits = kmeans.fit_models(photos, {y: start for y in years}, GEOGRAPHIC, MAX_STEPS, GEO_TOL_M, membership="year")
+            before = {i: fits[y].history[-2].centres if fits[y].steps > 1 else start for i, y in enumerate(years)}
+            labelled = kmeans.label_models(photos, before, GEOGRAPHIC, "year", dict(enumerate(years)))
+            season = aggregates.circular_season_mean(F.col("season_s"))
+            found = labelled.groupBy("year", "cluster_id").agg(
+                F.avg("latitude"), F.avg("longitude"), season, F.count(F.lit(1))
+            )
+            rows = [(*r, fits[r["year"]].steps) for r in found.collect()]
+    finally:
+        photos.unpersist()
+    schema = "capture_year int, cluster_id int, latitude double, longitude double, season_s double, n_photos bigint, steps int"
+    labels = label_seasons(spark.createDataFrame(rows, schema))
+    return labels.select("capture_year", "cluster_id", "latitude", "longitude", "season_s", "label", "n_photos", "steps")
+
+
+def best_of_starts_3d(
+    spark: SparkSession, folder: str, starts: int = 10, k: int = K, seed: int = SEED, output: str | None = None
+) -> DataFrame:
+    """Fit space-and-season hotspots from several random starts and mark the tightest result, since
+    one start can end badly. The best start's centres are written as headerless ``lat,lon,label`` text.
+
+    All starts are refined in the same passes over the photos. ``cost`` is a
+    start's sum of squared distances; ties go to the lowest start.
+    """
+    photos, scaled, bounds = _fit_inputs_3d(spark, folder)
+    try:
+        drawn = {
+            n: centres_from_rows(seed_3d(scaled, k, seed + n - 1).collect(), SPACE_SEASON) for n in range(1, starts + 1)
+        }
+        fits = kmeans.fit_models(scaled, drawn, SPACE_SEASON, MAX_STEPS, SPACE_SEASON_TOL, persist=False)
+        final = {n: fits[n].centres for n in fits}
+        labelled = kmeans.label_models(scaled.select(*SPACE_SEASON.coords), final, SPACE_SEASON)
+        squared = F.col("_distance") * F.col("_distance")
+        rows = labelled.groupBy("_model", "cluster_id").agg(F.count(F.lit(1)).alias("n"), F.sum(squared).alias("cost")).collect()
+    finally:
+        photos.unpersist()
+    size = {(r["_model"], r["cluster_id"]): r["n"] for r in rows}
+    cost = {n: math.fsum(r["cost"] for r in rows if r["_model"] == n) for n in fits if final[n]}
+    best = min(cost, key=lambda n: (cost[n], n), default=None)
+    found = [
+        (n, c.cluster_id, *c.coords, size.get((n, c.cluster_id), 0), fits[n].steps, cost[n], n == best)
+        for n in cost
+        for c in final[n]
+    ]
+    schema = (
+        "start int, cluster_id int, lat_s double, lon_s double, season_s double, "
+        "n_photos bigint, steps int, cost double, best boolean"
+    )
+    centres = label_seasons(centres_to_degrees(spark.createDataFrame(found, schema), bounds))
+    write_centers(centres.where("best"), output or work_path(spark, "best-hotspots-3d"), with_label=True)
+    columns = ["start", "cluster_id", "latitude", "longitude", "season_s", "label", "n_photos", "steps", "cost", "best"]
+    return centres.select(*columns)
+
+
 def sampled_kmeans_2d(
     spark: SparkSession, folder: str, fraction: float = 0.1, k: int = K, seed: int = SEED
 ) -> DataFrame:
@@ -350,8 +435,5 @@ def sampled_kmeans_2d(
     photo with its nearest fitted centre."""
     photos = inputs.photos_2d(spark, folder)
     drawn = F.pmod(F.xxhash64("source_file", "line_no", F.lit(seed)), F.lit(1_000_000)) < int(fraction * 1_000_000)
-    sample = photos.where(drawn)
-    start = centres_from_rows(seed_2d(sample, k, seed).collect(), GEOGRAPHIC)
-    result = kmeans.fit(sample, start, GEOGRAPHIC, MAX_STEPS, GEO_TOL_M)
-    labelled = assign_nearest(photos, result.centres, GEOGRAPHIC)
+    labelled = assign_nearest(photos, fit_hotspots_2d(photos.where(drawn), k, seed).centres, GEOGRAPHIC)
     return labelled.select("source_file", "line_no", "photo_id", "latitude", "longitude", "cluster_id", "distance_m")

@@ -39,10 +39,16 @@ def geo_centres(spark: SparkSession, folder: str, set_id: str) -> list[Centre]:
     return collect_centres(centres(spark, folder, set_id), GEOGRAPHIC)
 
 
+def bounds_row(photos: DataFrame) -> DataFrame:
+    """The one-row bounds of ``photos``, computed once and kept as a local relation."""
+    bounds = coordinate_bounds(photos)
+    return photos.sparkSession.createDataFrame(bounds.collect(), bounds.schema)
+
+
 def scaled_photos_3d(spark: SparkSession, folder: str, semantics: str = "intended") -> tuple[DataFrame, DataFrame]:
     """Clean timed photos scaled by their own bounds, and that one-row bounds frame."""
     photos = photos_3d(spark, folder, semantics)
-    bounds = coordinate_bounds(photos)
+    bounds = bounds_row(photos)
     return scale_features(photos, bounds), bounds
 
 

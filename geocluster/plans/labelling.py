@@ -5,17 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from geocluster.functions.calendar import utc_date
 from geocluster.operators import aggregates
 from geocluster.operators.cleaning import clean_photos_2d
-from geocluster.operators.features import coordinate_bounds, scale_features, time_of_year
+from geocluster.operators.features import scale_features, time_of_year
 from geocluster.operators.assignment import GEOGRAPHIC, LATITUDE_ONLY, SPACE_SEASON, assign_nearest, center_distances
 from geocluster.operators.upsert import merge_photo_labels as merge_labels
 from geocluster.operators.upsert import read_label_table
 from geocluster.plans import inputs
-from geocluster.session import work_path
-from geocluster.sinks.text import read_assignments, write_assignments
+from geocluster.session import spread, work_path
+from geocluster.sinks.tables import stored
+from geocluster.sinks.text import read_assignments, saved_centres, write_assignments
 from geocluster.sources import tables
-from geocluster.sources.photo_lines import skip_header_lines
+from geocluster.sources.photo_lines import read_photo_lines, skip_header_lines
+from geocluster.sources.text_lines import read_text_lines
 
 LINE_KEY = ["source_file", "line_no"]
 
@@ -84,7 +87,7 @@ def assign_photo_points_3d(spark: SparkSession, folder: str, set_id: str = "seas
     """Every valid typed photo record labelled with its nearest space-and-season centre, both
     scaled by the bounds of these records."""
     photos = inputs.points(spark, folder)
-    bounds = coordinate_bounds(photos)
+    bounds = inputs.bounds_row(photos)
     centres = inputs.scaled_centres(spark, folder, set_id, bounds)
     labelled = assign_nearest(scale_features(photos, bounds), centres, SPACE_SEASON)
     return labelled.select("photo_id", "latitude", "longitude", "taken_at", "cluster_id", "distance")
@@ -137,11 +140,29 @@ def label_photos_with_centres(
 ) -> DataFrame:
     """Whole labelling job: clean the delivered lines, label each photo with its nearest
     known hotspot and write the labelled points as ``id,lat,lon`` text."""
-    labelled = assign_clusters_2d(spark, folder, set_id)
+    labelled = stored(assign_clusters_2d(spark, folder, set_id), work_path(spark, "labels"))
     write_assignments(labelled, output or work_path(spark, "labelled-points"))
     return labelled
 
 
+def label_with_centre_file(spark: SparkSession, photo_files: str, centre_file: str, label_files: str) -> DataFrame:
+    """Label exported photo lines with the hotspots of a saved centre file, and write them as headed
+    ``id,lat,lon`` text. ``cluster_id`` is the centre's position in its file, from 0."""
+    photos = clean_photos_2d(read_photo_lines(read_text_lines(spark, photo_files)))
+    labelled = assign_nearest(photos, saved_centres(spark, centre_file), GEOGRAPHIC)
+    labelled = labelled.select("photo_id", "latitude", "longitude", "cluster_id", "distance_m")
+    labelled = stored(labelled, work_path(spark, "labels"))
+    write_assignments(labelled, label_files)
+    return labelled
+
+
+def match_saved_clusters(spark: SparkSession, folder: str, set_id: str = "city16") -> DataFrame:
+    """Which stored hotspot each cluster of a saved labelling corresponds to, by shared points."""
+    points = spread(tables.point_labels(spark, folder)).withColumnRenamed("cluster_id", "saved_cluster")
+    labelled = assign_nearest(points, inputs.centres(spark, folder, set_id), GEOGRAPHIC)
+    return aggregates.match_clusters(labelled.withColumnRenamed("cluster_id", "hotspot_id"))
+
+
 def write_assignments_job(spark: SparkSession, folder: str, set_id: str = "city16", output: str | None = None) -> DataFrame:
     """Write labelled points as headed ``id,lat,lon`` text and return what reads back."""
     output = output or work_path(spark, "assignments")
@@ -150,11 +171,13 @@ def write_assignments_job(spark: SparkSession, folder: str, set_id: str = "city1
 
 
 def merge_photo_labels(spark: SparkSession, folder: str, set_id: str = "city16", table: str | None = None) -> DataFrame:
-    """Upsert every labelled delivered line into a label table keyed by photo id; the latest
-    delivered line wins. Returns the table after the merge."""
+    """Upsert every labelled delivered line into a label table keyed by photo id, one year of
+    deliveries after the other; the latest delivered line wins. Returns the table after the merges."""
     table = table or work_path(spark, "photo-labels")
-    delivered = skip_header_lines(tables.photo_lines(spark, folder))
-    photos = clean_photos_2d(delivered, keep=["ingested_at"])
-    updates = assign_nearest(photos, inputs.centres(spark, folder, set_id), GEOGRAPHIC)
-    merge_labels(spark, table, updates)
+    delivered = spread(skip_header_lines(tables.photo_lines(spark, folder)))
+    year = F.year(utc_date(F.col("ingested_at")))
+    centres = inputs.geo_centres(spark, folder, set_id)
+    for (delivery,) in delivered.select(year).distinct().sort(year).collect():
+        photos = clean_photos_2d(delivered.where(year == delivery), keep=["ingested_at"])
+        merge_labels(spark, table, assign_nearest(photos, centres, GEOGRAPHIC))
     return read_label_table(spark, table)

@@ -68,6 +68,8 @@ def spread(df: DataFrame) -> DataFrame:
     Input that arrives in fewer partitions than that (one small file, one row
     group) would otherwise be processed by a few tasks while the rest idle; it
     is redistributed round-robin once. Larger inputs are returned unchanged.
+    Call it on a table as read, since counting the partitions behind a shuffle
+    would run that shuffle.
     """
     slots = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < slots:

@@ -10,6 +10,12 @@ def replace_table(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
+def stored(df: DataFrame, path: str) -> DataFrame:
+    """``df`` as read back from ``path``, so that every later use reads finished rows."""
+    replace_table(df, path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _filesystem(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)

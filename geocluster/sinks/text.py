@@ -1,7 +1,7 @@
 """Writing centres and labelled points as text, and reading them back.
 
-* Centre files are headerless, one line per centre in ``cluster_id`` order:
-  ``lat,lon`` (2-D) or ``lat,lon,label`` (3-D). A centre set has k rows, so it
+* Centre files hold one line per centre in ``cluster_id`` order, ``lat,lon``
+  (2-D) or ``lat,lon,label`` (3-D), below a header line if asked for. A centre set has k rows, so it
   is written by one task as a single part file in the output folder.
 * Labelled points are ``id,lat,lon`` with ``id`` the cluster, written by every
   task in parallel; each part file carries the header line.
@@ -37,15 +37,24 @@ def centre_lines(centres: DataFrame, with_label: bool = False) -> DataFrame:
     return centres.select("cluster_id", F.concat_ws(",", *parts).alias("value"))
 
 
-def write_centers(centres: DataFrame, path: str, with_label: bool = False) -> None:
-    """Write the centres as one headerless text file in ``path``, replacing earlier output."""
-    lines = centre_lines(centres, with_label).coalesce(1).sortWithinPartitions("cluster_id")
+def write_centers(centres: DataFrame, path: str, with_label: bool = False, header: bool = False) -> None:
+    """Write the centres as one text file in ``path``, replacing earlier output."""
+    lines = centre_lines(centres, with_label)
+    if header:
+        names = "lat,lon,label" if with_label else "lat,lon"
+        first = centres.sparkSession.createDataFrame([(-1, names)], "cluster_id int, value string")
+        lines = first.unionByName(lines)
+    lines = lines.coalesce(1).sortWithinPartitions("cluster_id")
     lines.select("value").write.mode("overwrite").text(path)
 
 
 def read_centers(spark: SparkSession, path: str, with_label: bool = False) -> DataFrame:
-    """A written centre file: ``line_no`` from 1, ``latitude``, ``longitude`` (and ``label``)."""
+    """A written centre file, headed or not: ``latitude``, ``longitude`` (and ``label``) of each
+    centre, with ``line_no`` from 1 for the first centre."""
     lines = read_text_lines(spark, path)
+    is_header = (F.col("line_no") == 1) & F.lower(F.ltrim("value")).startswith("lat")
+    headers = lines.where(is_header).agg(F.count(F.lit(1))).scalar()
+    lines = lines.where(~is_header).withColumn("line_no", F.col("line_no") - headers)
     fields = F.split("value", ",", 3 if with_label else 2)
     columns = [
         F.col("line_no").cast("int").alias("line_no"),
@@ -57,6 +66,11 @@ def read_centers(spark: SparkSession, path: str, with_label: bool = False) -> Da
     return lines.select(*columns)
 
 
+def saved_centres(spark: SparkSession, path: str) -> DataFrame:
+    """The centres of a written file for labelling; ``cluster_id`` is a centre's position from 0."""
+    return read_centers(spark, path).select((F.col("line_no") - 1).alias("cluster_id"), "latitude", "longitude")
+
+
 def write_assignments(assigned: DataFrame, path: str) -> None:
     """Write ``cluster_id, latitude, longitude`` as headed ``id,lat,lon`` CSV files, replacing earlier output."""
     rows = assigned.select(

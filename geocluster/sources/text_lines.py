@@ -9,8 +9,7 @@ Line numbers are computed in a distributed way. The text source splits big
 files into blocks; within a task the rows of one block arrive contiguously and
 in file order, so ``monotonically_increasing_id`` gives each row's offset in
 its block. A small per-block table (one row per block) then supplies how many
-lines precede each block in its file. That table is joined back by broadcast
-when its size is proven small, by a shuffle join otherwise.
+lines precede each block in its file, and Spark chooses how to join it back.
 """
 
 from __future__ import annotations
@@ -18,10 +17,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-# Blocks are about spark.sql.files.maxPartitionBytes each (128 MiB by default),
-# so this many block rows cover roughly 25 TB of text per broadcast.
-MAX_BROADCAST_BLOCKS = 200_000
-
 
 def read_text_lines(spark: SparkSession, path: str, with_path: bool = False) -> DataFrame:
     """Numbered lines of text files; ``source_file`` is the file name.
@@ -42,10 +37,7 @@ def read_text_lines(spark: SparkSession, path: str, with_path: bool = False) ->
         F.min("row_id").alias("first_row_id"), F.count(F.lit(1)).alias("n_rows")
     )
     earlier = Window.partitionBy("source_path").orderBy("block_start").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = blocks.withColumn("lines_before", F.coalesce(F.sum("n_rows").over(earlier), F.lit(0))).cache()
-    n_blocks = blocks.count()
-    if n_blocks <= MAX_BROADCAST_BLOCKS:
-        blocks = F.broadcast(blocks)
+    blocks = blocks.withColumn("lines_before", F.coalesce(F.sum("n_rows").over(earlier), F.lit(0)))
     numbered = rows.join(blocks, ["source_path", "block_start"]).withColumn(
         "line_no", F.col("row_id") - F.col("first_row_id") + F.col("lines_before") + 1
     )
