@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from geocluster.llm.components import connected_components, sent_if_small, store
 from geocluster.llm.words import Words, by_block, find_words, mix, rolling_hashes, window_hashes, window_starts
 
-SHINGLE_BITS, WORD_BITS, SLICE = 22, 18, 1 << 16
+SHINGLE_BITS, WORD_BITS, SLICE = 22, 18, 1 << 13
 SIGNATURE = 8
 COUNTERS = (1 << SHINGLE_BITS) + (1 << WORD_BITS)
 
@@ -64,6 +64,16 @@ def _extra_column(n: Column) -> Column:
     return F.floor(n / 20) + 1
 
 
+def _to_bytes(counts: np.ndarray) -> bytes:
+    """Counts with their lowest bytes first, then the next ones: the higher bytes are mostly 0 and compress well."""
+    return counts.view(np.uint8).reshape(-1, counts.itemsize).T.tobytes()
+
+
+def _from_bytes(data, dtype: type) -> np.ndarray:
+    planes = np.frombuffer(data, np.uint8).reshape(np.dtype(dtype).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(dtype).ravel()
+
+
 def _describe(id_column: str, text_column: str, size: int):
     """Per document its id, set size and key; then this partition's counts of shingles and words in slices."""
 
@@ -78,7 +88,7 @@ def _describe(id_column: str, text_column: str, size: int):
             yield pa.record_batch([rows.column(id_column).cast(pa.int64()), pa.array([len(s) for s in sets], pa.int64()), pa.array([_key(s) for s in sets], pa.int64()), pa.nulls(k, pa.int32()), pa.nulls(k, pa.binary())], schema=schema)
         for i, part in enumerate(np.split(counts, COUNTERS // SLICE)):
             if part.any():
-                yield pa.record_batch([pa.nulls(1, pa.int64())] * 3 + [pa.array([i], pa.int32()), pa.array([part.tobytes()], pa.binary())], schema=schema)
+                yield pa.record_batch([pa.nulls(1, pa.int64())] * 3 + [pa.array([i], pa.int32()), pa.array([_to_bytes(part)], pa.binary())], schema=schema)
 
     return run
 
@@ -87,9 +97,9 @@ def _add_counts(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -
     total = None
     for batch in batches:
         for value in batch.column("counts"):
-            part = np.frombuffer(value.as_buffer(), np.uint32).astype(np.uint64)
+            part = _from_bytes(value.as_buffer(), np.uint32).astype(np.uint64)
             total = part if total is None else total + part
-    yield pa.record_batch([pa.array([key[0].as_py()], pa.int32()), pa.array([total.tobytes()], pa.binary())], names=["slice", "counts"])
+    yield pa.record_batch([pa.array([key[0].as_py()], pa.int32()), pa.array([_to_bytes(total)], pa.binary())], names=["slice", "counts"])
 
 
 def _commonness(described: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -100,7 +110,7 @@ def _commonness(described: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     rows = described.where("slice is not null").select("slice", "counts").groupBy("slice").applyInArrow(_add_counts, "slice int, counts binary").collect()
     counts = np.zeros((COUNTERS // SLICE, SLICE), np.uint64)
     for row in rows:
-        counts[row["slice"]] = np.frombuffer(row["counts"], np.uint64)
+        counts[row["slice"]] = _from_bytes(row["counts"], np.uint64)
     shingles, words = np.split(counts.ravel(), [1 << SHINGLE_BITS])
     shingles = np.log2(np.maximum(1.0, shingles / (4 * shingles.mean() + 8)))
     return shingles.astype(np.uint8), (8 * np.log2(words + 1.0)).astype(np.uint16)
@@ -168,10 +178,15 @@ def _with_sets(text_column: str, size: int):
 
     Every shingle flips one bit of the signature, so two signatures differ in
     at most as many bits as the sets have shingles that are in one of them only.
+    Where rows with different texts share an id, each text stays with its own key.
     """
 
     def run(batches):
         for rows, sets, _ in _sets(batches, text_column, size):
+            own = np.array([_key(s) for s in sets]) == rows.column("key").to_numpy()
+            rows, sets = rows.filter(pa.array(own)), [s for s, is_own in zip(sets, own) if is_own]
+            if not sets:
+                continue
             flips = np.stack([np.bincount((s & np.uint64(64 * SIGNATURE - 1)).astype(np.int64), minlength=64 * SIGNATURE) & 1 for s in sets])
             signature = np.packbits(flips.astype(np.uint8), axis=1).view(np.int64)
             columns = [rows.column("key"), pa.array([s.tobytes() for s in sets], pa.binary()), *np.ascontiguousarray(signature.T)]
@@ -210,6 +225,9 @@ def _overlap(percent: int):
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) of keys that are similar, stored."""
+    pairs = store(pairs, "pairs")
+    used = store(pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct(), "used")
+    sets = sets.select("key", "shingles").join(sent_if_small(used), "key", "left_semi")
     pairs = pairs.join(sets.select(F.col("key").alias("a"), F.col("shingles").alias("shingles_a")), "a")
     pairs = pairs.join(sets.select(F.col("key").alias("b"), F.col("shingles").alias("shingles_b")), "b")
     return store(pairs.mapInArrow(_overlap(percent), "a long, b long"), "similar")
@@ -261,6 +279,7 @@ def similar_documents(docs: DataFrame, id_column: str = "doc_id", text_column: s
     mixed = cells.groupBy("token").agg(F.count("*").alias("groups")).where("groups > 1").select("token")
     bounds = rows.join(mixed, "token").join(cells.join(mixed, "token"), "token").where("struct(other_members, other) > struct(members, grp)")
     bounds = bounds.groupBy("key", "other").agg(F.count("*").alias("hits"), F.first("n").alias("n")).where(F.col("hits") >= least)
+    bounds = store(bounds, "bounds")
     signatures = sets.select("key", *_signature())
     queries = bounds.select("key", "other", "n").join(signatures, "key")
     members = groups.join(signatures.toDF("key", *_signature("t")), "key")
