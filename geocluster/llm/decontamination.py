@@ -57,13 +57,13 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, id_column: str = "
     docs = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     items = benchmark.select(F.col(item_column).alias("item"), _word_numbers(F.col(item_text_column)).alias("words")).where(F.size("words") >= SPAN)
     items = store(items, "items")
-    seeds = store(_with_seeds(items, "item").select("item", F.col("at").alias("item_at"), "seed").distinct(), "seeds")
+    seeds = store(_with_seeds(items.withColumn("item_words", F.size("words")), "item", "item_words").select("item", "item_words", F.col("at").alias("item_at"), "seed").distinct(), "seeds")
     hits = _with_seeds(docs.select("id", _word_numbers(F.col("text")).alias("words")), "id").join(seeds, "seed")
-    hits = store(hits.select("id", "item", (F.col("at") - F.col("item_at")).alias("start_word")).distinct(), "hits")
+    hits = store(hits.select("id", "item", "item_words", (F.col("at") - F.col("item_at")).alias("start_word")).distinct(), "hits")
 
-    wanted = store(hits.groupBy("id").agg(F.collect_set(F.struct("item", "start_word")).alias("hits")), "wanted")
+    wanted = store(hits.groupBy("id").agg(F.collect_set(F.struct("item", "item_words", "start_word")).alias("hits")), "wanted")
     found = docs.join(wanted, "id").select("id", _word_numbers(F.col("text")).alias("own"), F.explode("hits").alias("hit"))
-    found = found.select("id", "hit.*", F.slice("own", F.greatest(F.col("hit.start_word") + 1, F.lit(1)), F.lit(100_000)).alias("own"))
+    found = found.select("id", "hit.*", F.slice("own", F.greatest(F.col("hit.start_word") + 1, F.lit(1)), F.col("hit.item_words")).alias("own"))
     found = found.join(items, "item")
     beside = F.slice("words", F.greatest(1 - F.col("start_word"), F.lit(1)), F.size("words"))
     agree = F.size(F.filter(F.zip_with("own", beside, lambda a, b: a == b), lambda same: same))
