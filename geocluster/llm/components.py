@@ -18,24 +18,31 @@ from pyspark.sql import functions as F
 from geocluster.session import work_path
 
 
-SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Shuffle files go when a step ends, not when the driver next collects garbage. Rows reach Python
+# in batches of few bytes, as long texts by the thousand would not fit into memory side by side.
+STEP_CONF = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(8 << 20),
+}
 
 
 @contextmanager
-def _shuffle_files_removed(spark: SparkSession) -> Iterator[None]:
-    """Queries run inside remove their shuffle files when they end, not when the driver next collects garbage."""
-    before = spark.conf.get(SHUFFLE_CLEANUP, "false")
-    spark.conf.set(SHUFFLE_CLEANUP, "true")
+def _step_conf(spark: SparkSession) -> Iterator[None]:
+    """The session's settings for a stored step, put back afterwards."""
+    before = {key: spark.conf.get(key) for key in STEP_CONF}
+    for key, value in STEP_CONF.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.set(SHUFFLE_CLEANUP, before)
+        for key, value in before.items():
+            spark.conf.set(key, value)
 
 
 def store(df: DataFrame, name: str) -> DataFrame:
     """``df`` written as Parquet under the shared checkpoint folder and read back: its lineage ends there."""
     path = work_path(df.sparkSession, name)
-    with _shuffle_files_removed(df.sparkSession):
+    with _step_conf(df.sparkSession):
         df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 

@@ -21,7 +21,7 @@ from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from geocluster.llm.sampling import bounded_sample
 from geocluster.llm.sharing import shared
-from geocluster.llm.words import Words, by_block, character_runs, character_starts, find_words
+from geocluster.llm.words import Words, by_block, character_runs, character_starts, find_words, text_blocks
 
 LONGEST = 4
 UNKNOWN = "und"
@@ -50,9 +50,10 @@ LOWERED = "text in lower case"
 
 
 def _lower(batches):
-    """Each batch with its last column, the text, also in lower case."""
+    """Each batch, in blocks, with its last column, the text, also in lower case."""
     for batch in batches:
-        yield batch.append_column(LOWERED, pc.utf8_lower(batch.column(batch.num_columns - 1)))
+        for rows, _, _ in text_blocks(batch, batch.schema.names[-1]):
+            yield rows.append_column(LOWERED, pc.utf8_lower(rows.column(rows.num_columns - 1)))
 
 
 def _count(batches):
