@@ -13,9 +13,12 @@ from pyspark.sql import functions as F
 from geocluster.llm.components import store
 
 
-def boilerplate_lines(docs: DataFrame, text_column: str = "text", site_column: str = "source", ratio: float = 0.05, least_pages: int = 10) -> DataFrame:
+def boilerplate_lines(docs: DataFrame, text_column: str = "text", site_column: str = "source", ratio: float = 0.05, least_pages: int = 2) -> DataFrame:
     """(site, line, pages, share): lines on more than ``ratio`` of their site's pages, and on ``least_pages`` or more.
 
+    The share decides for sites of every size. The least number of pages only
+    spares lines that don't recur, which have a large share of a small site.
+
     ``line`` is a 64-bit hash of the line without surrounding blanks. Blank
     lines don't count. Null sites form one site; a null text has no lines.
     """
@@ -28,7 +31,7 @@ def boilerplate_lines(docs: DataFrame, text_column: str = "text", site_column: s
     return counts.where(F.col("share") > ratio).select("site", "line", "pages", "share")
 
 
-def drop_boilerplate(docs: DataFrame, text_column: str = "text", site_column: str = "source", ratio: float = 0.05, least_pages: int = 10) -> DataFrame:
+def drop_boilerplate(docs: DataFrame, text_column: str = "text", site_column: str = "source", ratio: float = 0.05, least_pages: int = 2) -> DataFrame:
     """``docs`` with boilerplate lines cut from their texts, and ``lines_dropped``, how many went from each.
 
     Rows, their other columns and the order of the remaining lines stay as they

@@ -150,6 +150,12 @@ def test_boilerplate_is_relative_to_the_site(spark):
     assert got[3] == "own line 3" and got[100] == "menu\nx" and got[200] is None and len(got) == 61
 
 
+def test_boilerplate_goes_from_sites_of_every_size(spark):
+    rows = [(100 * pages + i, f"menu\nown line {i}" if i < 4 else f"own line {i}", f"site of {pages}") for pages in (2, 9, 60, 100) for i in range(pages)]
+    got = {r["doc_id"]: r["text"] for r in drop_boilerplate(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
+    assert got == {i: text if i >= 10000 else text.removeprefix("menu\n") for i, text, _ in rows}
+
+
 def test_longest_rule_wins_and_odd_urls_get_a_verdict(spark):
     urls = [(1, "http://A.example.NET/en/1?x"), (2, "https://b.net/x"), (3, None), (4, "no scheme"), (5, "http://c.org/fr/2"), (6, "http://d.com#x/"), (6, "http://d.com#x/")]
     rules = {"net/": "block", "example.net/en/": "allow", "org/fr/": "allow"}
