@@ -1,17 +1,16 @@
-"""Long passages that several documents share, found with a sparse suffix array.
+"""Long passages that several documents share, found with sparse suffixes.
 
 A suffix array over all words would be several times the size of the corpus.
-Here only suffixes at minimiser positions are kept: in every run of sixteen
-positions the one whose next words hash lowest. The choice depends on content
-alone, so two copies of a passage keep the same positions. Suffixes are ordered
-by the words that follow. Neighbours that agree there are extended to the left
-and to the right, and make a repeated passage if they agree for long enough.
+Here only suffixes at minimiser positions are compared first: in every run of
+sixteen positions the one whose next words hash lowest. The choice depends on
+content alone, so two copies of a passage keep the same positions. Where the
+words that follow recur in another document, every window of full length around
+them is compared as a whole. Windows are grouped by their hashes, never paired,
+so the result is exact however many documents share a passage.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -22,7 +21,6 @@ from geocluster.llm.words import Words, by_block, find_words, rolling_hashes
 
 RUN = 16
 MINIMISER_WORDS = 8
-NEIGHBOURS = 4
 
 
 def _slide(values: np.ndarray, width: int, pick) -> np.ndarray:
@@ -34,106 +32,67 @@ def _slide(values: np.ndarray, width: int, pick) -> np.ndarray:
     return values
 
 
-def _kept_suffixes(words: Words, least: int) -> np.ndarray:
-    """Positions of the minimisers of all runs that begin a passage of ``least`` words."""
-    if not len(words.hashes):
-        return np.empty(0, np.int64)
+def _minimisers(words: Words, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """The order of all suffixes, and the lowest one in the run that begins at each word; 0 where no passage of ``least`` words does."""
     order = rolling_hashes(words, MINIMISER_WORDS) | np.uint64(1)
     left = np.repeat(words.firsts[1:], np.diff(words.firsts)) - np.arange(len(order))
-    lowest = np.where(left >= least, _slide(order, RUN, np.minimum), np.uint64(0))
-    return np.flatnonzero(_slide(lowest[::-1], RUN, np.maximum)[::-1] == order)
+    return order, np.where(left >= least, _slide(order, RUN, np.minimum), np.uint64(0))
 
 
 def _suffixes(least: int):
-    """Each kept suffix of a text, once per text if its words recur there."""
+    """The words that follow each minimiser of a text, once per text."""
 
     def run(batches):
         for rows, data, offsets in by_block(batches, "text"):
             words = find_words(data, offsets)
-            at = _kept_suffixes(words, least)
+            if not len(words.hashes):
+                continue
+            order, lowest = _minimisers(words, least)
+            at = np.flatnonzero(_slide(lowest[::-1], RUN, np.maximum)[::-1] == order)
             text = np.searchsorted(words.firsts, at, "right") - 1
-            following = rolling_hashes(words, least - RUN + 1)[at] if len(at) else np.empty(0, np.uint64)
-            order = np.lexsort((at, following, text))
-            at, text, following = at[order], text[order], following[order]
+            following = rolling_hashes(words, least - RUN + 1)[at]
+            by_text = np.lexsort((following, text))
+            text, following = text[by_text], following[by_text]
             new = np.r_[True, (text[1:] != text[:-1]) | (following[1:] != following[:-1])][: len(at)]
-            at, text, following = at[new], text[new], following[new]
-            ids = rows.column("id").take(pa.array(text))
-            yield pa.record_batch([following.view(np.int64), ids, at - words.firsts[text]], names=["following", "id", "at"])
+            yield pa.record_batch([following[new].view(np.int64), rows.column("id").take(pa.array(text[new]))], names=["following", "id"])
 
     return run
 
 
-def _recurring(batches):
-    """Of rows sorted by their first column, those that have a neighbour with the same value."""
-    held, continued = None, False
+def _shared(batches):
+    """Of rows sorted by their first column and ``id``, those whose value several ids have.
+
+    Rows are held back only while their value has one id, so at most those of one document.
+    """
+    held, several = [], None
     for batch in batches:
-        table = pa.Table.from_batches([batch] if held is None else [held, batch]).combine_chunks()
-        if not table.num_rows:
+        if not batch.num_rows:
             continue
-        value = table.column(0).to_numpy()
-        same = value[1:] == value[:-1]
-        keep = np.r_[continued, same] | np.r_[same, False]
-        keep[-1] = False
-        yield from table.filter(pa.array(keep)).to_batches()
-        held, continued = table.slice(table.num_rows - 1).to_batches()[0], bool(same[-1]) if len(same) else continued
-    if continued:
-        yield held
+        table = pa.Table.from_batches([*held, batch]).combine_chunks()
+        value, ids = table.column(0).to_numpy(), table.column("id").to_numpy()
+        starts = np.flatnonzero(np.r_[True, value[1:] != value[:-1]])
+        ends = np.r_[starts[1:], len(value)]
+        found = ids[starts] != ids[ends - 1]
+        found[0] |= several is not None and value[0] == several
+        yield from table.filter(pa.array(np.repeat(found, ends - starts))).to_batches()
+        held, several = ([], value[-1]) if found[-1] else (table.slice(starts[-1]).to_batches(), None)
 
 
-def _contexts(least: int):
-    """For each recurring suffix, hashes of the words before it (nearest first) and after the part that is known equal."""
-    known, beside = least - RUN + 1, RUN - 1
+def _windows(least: int):
+    """Hashes and places of all windows of ``least`` words whose minimiser is followed by words that recur."""
 
     def run(batches):
         for rows, data, offsets in by_block(batches, "text"):
             words = find_words(data, offsets)
-            small = np.r_[np.zeros(beside, np.uint32), (words.hashes >> np.uint64(32)).astype(np.uint32) | np.uint32(1), np.zeros(least + beside, np.uint32)]
-            lists = rows.column("suffixes")
-            text = np.repeat(np.arange(len(rows)), np.diff(lists.offsets.to_numpy()))
-            suffixes = lists.flatten()
-            following, at = suffixes.field(0), suffixes.field(1).to_numpy()
-            place = (words.firsts[text] + at)[:, None]
-            before = place - 1 - np.arange(beside)
-            after = place + known + np.arange(beside)
-            before = np.where(before >= words.firsts[text][:, None], small[before + beside], 0).astype(">u4")
-            after = np.where(after < words.firsts[text + 1][:, None], small[after + beside], 0).astype(">u4")
-            as_binary = lambda x: pa.FixedSizeBinaryArray.from_buffers(pa.binary(4 * beside), len(x), [None, pa.py_buffer(np.ascontiguousarray(x))]).cast(pa.binary())
-            yield pa.record_batch([following, as_binary(after), as_binary(before), rows.column("id").take(pa.array(text)), pa.array(at)], names=["following", "after", "before", "id", "at"])
-
-    return run
-
-
-def _agreeing(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """How many words at the start of each row are equal and present."""
-    return np.cumprod((a == b) & (a != 0), axis=1).sum(axis=1)
-
-
-def _extend(least: int):
-    """Compare each suffix with the nearest ones in order, and give the passages that are long enough."""
-    known, beside = least - RUN + 1, RUN - 1
-
-    def passages(table: pa.Table, fresh: int) -> Iterator[pa.RecordBatch]:
-        value, ids, at = table.column("following").to_numpy(), table.column("id").to_numpy(), table.column("at").to_numpy()
-        after, before = (np.frombuffer(b"".join(table.column(c).to_pylist()), ">u4").reshape(-1, beside) for c in ("after", "before"))
-        for gap in range(1, min(NEIGHBOURS, len(value) - 1) + 1):
-            a, b = np.arange(len(value) - gap), np.arange(gap, len(value))
-            chosen = (value[a] == value[b]) & (ids[a] != ids[b]) & (b >= fresh)
-            a, b = a[chosen], b[chosen]
-            left, right = _agreeing(before[a], before[b]), _agreeing(after[a], after[b])
-            long = left + known + right >= least
-            for x in (a[long], b[long]):
-                yield pa.record_batch([ids[x], at[x] - left[long], at[x] + known + right[long]], names=["id", "start_word", "end_word"])
-
-    def run(batches):
-        held = None
-        for batch in batches:
-            table = pa.Table.from_batches([batch])
-            fresh = 0
-            if held is not None:
-                fresh, table = held.num_rows, pa.concat_tables([held, table])
-            if table.num_rows:
-                yield from passages(table, fresh)
-                held = table.slice(max(0, table.num_rows - NEIGHBOURS))
+            if not len(words.hashes):
+                continue
+            order, lowest = _minimisers(words, least)
+            recurring = np.isin(rolling_hashes(words, least - RUN + 1).view(np.int64), rows.column("suffixes").flatten().to_numpy())
+            reached = _slide(np.where(recurring, order, np.uint64(2**64 - 1)), RUN, np.minimum)
+            at = np.flatnonzero((reached == lowest) & (lowest > 0))
+            text = np.searchsorted(words.firsts, at, "right") - 1
+            window = rolling_hashes(words, least)[at].view(np.int64)
+            yield pa.record_batch([window, rows.column("id").take(pa.array(text)), at - words.firsts[text]], names=["window", "id", "start_word"])
 
     return run
 
@@ -143,17 +102,17 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: s
 
     Returns the id, ``start_word`` and ``end_word`` (from 0, end excluded) of
     each passage; overlapping ones are merged. Words are split at ASCII white
-    space and compared with A-Z in lower case. A passage that recurs within one
-    document is given at its first place. Null, empty and shorter texts have
-    none. Ids must be integers; rows that repeat an id count as one document.
+    space and compared with A-Z in lower case. A shared passage that recurs within
+    a document is given at each place. Null, empty and shorter texts have none.
+    Ids must be integers; rows that repeat an id count as one document.
     """
-    docs = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-    suffixes = docs.mapInArrow(_suffixes(least), "following long, id long, at long")
-    suffixes = suffixes.repartition("following").sortWithinPartitions("following").mapInArrow(_recurring, "following long, id long, at long")
-    suffixes = store(suffixes.groupBy("id").agg(F.collect_set(F.struct("following", "at")).alias("suffixes")), "suffixes")
-    contexts = docs.join(suffixes, "id").mapInArrow(_contexts(least), "following long, after binary, before binary, id long, at long")
-    contexts = contexts.repartition("following").sortWithinPartitions("following", "after", "before", "id")
-    found = contexts.mapInArrow(_extend(least), "id long, start_word long, end_word long").distinct()
+    docs = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text")).where("id is not null")
+    suffixes = docs.mapInArrow(_suffixes(least), "following long, id long")
+    suffixes = suffixes.repartition("following").sortWithinPartitions("following", "id").mapInArrow(_shared, "following long, id long")
+    suffixes = store(suffixes.groupBy("id").agg(F.collect_set("following").alias("suffixes")), "suffixes")
+    windows = docs.join(suffixes, "id").mapInArrow(_windows(least), "window long, id long, start_word long")
+    windows = windows.repartition("window").sortWithinPartitions("window", "id").mapInArrow(_shared, "window long, id long, start_word long")
+    found = windows.select("id", "start_word", (F.col("start_word") + least).alias("end_word")).distinct()
     in_order = Window.partitionBy("id").orderBy("start_word", "end_word")
     reached = F.max("end_word").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     found = found.withColumn("new", F.coalesce((F.col("start_word") > reached).cast("int"), F.lit(1)))

@@ -81,6 +81,20 @@ def test_repeated_passages_equal_brute_force(spark):
     assert dict(got) == {i: w for i, w in expected.items() if w}
 
 
+def test_passages_are_found_among_many_and_at_each_place(spark):
+    # Made up for the test: two documents share 51 words, 200 others only the middle 48 of them.
+    pick = random.Random(3)
+    fresh = lambda n: [f"w{pick.randrange(10**9)}" for _ in range(n)]
+    expected, docs = set(), []
+    for group in range(0, 5000, 1000):
+        passage = fresh(51)
+        docs += [(group + i, fresh(9) + passage[1:49] + fresh(9)) for i in range(200)]
+        docs += [(group + 500, fresh(5) + passage + fresh(20) + passage), (group + 501, fresh(30) + passage + fresh(3))]
+        expected |= {(group + 500, 5, 56), (group + 500, 76, 127), (group + 501, 30, 81)}
+    got = repeated_passages(spark.createDataFrame([(i, " ".join(w)) for i, w in docs], "doc_id long, text string"))
+    assert {tuple(r) for r in got.collect()} == expected
+
+
 def test_language_and_quality_on_held_out_documents(spark, sf001):
     docs = spark.read.parquet(os.path.join(sf001, "documents.parquet"))
     labels = spark.read.parquet(os.path.join(sf001, "labels.parquet"))
