@@ -1,7 +1,10 @@
 """Finding benchmark passages in training documents, also where words were replaced.
 
-Spaced seeds are fixed masks over ten consecutive words. A mask leaves some
-positions out, so its hash stays the same when a word there was replaced.
+Spaced seeds are fixed masks over a few consecutive words. A mask may leave a
+position out, so its hash stays the same when a word there was replaced. Of ten
+words or more of which 70% agree, however the others are placed, at least one
+mask lies on agreeing words only: this holds for 10 to 19 words, and any longer
+item can be cut into such parts, one of which agrees as much as the whole.
 Seeds of documents and benchmark items are joined. Around each hit the item is
 laid over the document, and the words that agree are counted.
 
@@ -16,8 +19,9 @@ from pyspark.sql import functions as F
 
 from geocluster.llm.components import store
 
-MASKS = ("1110100111", "1101011011")
-SPAN = 10
+MASKS = ("111", "1101")
+SPAN = 3
+LEAST_WORDS = 10
 
 
 def _word_numbers(text: Column) -> Column:
@@ -34,7 +38,7 @@ def _masked(words: str, number: int, mask: str) -> Column:
 
 
 def _seeds(words: str) -> Column:
-    """The hashes of the first mask at all positions, then those of the next; null for fewer than ten words."""
+    """The hashes of the first mask at all positions, then those of the next; null for fewer than three words."""
     return F.when(F.size(words) >= SPAN, F.concat(*[_masked(words, n, mask) for n, mask in enumerate(MASKS)]))
 
 
@@ -55,7 +59,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, id_column: str = "
     with one id count once.
     """
     docs = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    items = benchmark.select(F.col(item_column).alias("item"), _word_numbers(F.col(item_text_column)).alias("words")).where(F.size("words") >= SPAN)
+    items = benchmark.select(F.col(item_column).alias("item"), _word_numbers(F.col(item_text_column)).alias("words")).where(F.size("words") >= LEAST_WORDS)
     items = store(items, "items")
     seeds = store(_with_seeds(items.withColumn("item_words", F.size("words")), "item", "item_words").select("item", "item_words", F.col("at").alias("item_at"), "seed").distinct(), "seeds")
     hits = _with_seeds(docs.select("id", _word_numbers(F.col("text")).alias("words")), "id").join(seeds, "seed")

@@ -4,6 +4,7 @@ import os
 import random
 import re
 from collections import Counter, defaultdict
+from itertools import combinations
 
 from pyspark.sql import functions as F
 
@@ -129,6 +130,15 @@ def test_benchmark_item_is_found_with_a_replaced_word(spark):
     assert {(r["doc_id"], r["item_id"], r["start_word"], r["matched"]) for r in got} == {(1, 9, 7, 20), (2, 9, 3, 19)}
 
 
+def test_items_are_found_wherever_words_were_replaced(spark):
+    items = {n: [f"b{n}x{i}" for i in range(n)] for n in (10, 14, 15, 40)}
+    places = [(n, gone) for n, most in ((10, 3), (14, 4), (15, 4)) for gone in combinations(range(n), most)] + [(40, range(3, 40, 4))]
+    docs = [(i, " ".join("other" if k in gone else word for k, word in enumerate(items[n]))) for i, (n, gone) in enumerate(places)]
+    benchmark = spark.createDataFrame([(n, " ".join(words)) for n, words in items.items()], "item_id long, text string")
+    got = find_contamination(spark.createDataFrame(docs, "doc_id long, text string"), benchmark).collect()
+    assert {(r["doc_id"], r["item_id"], r["matched"]) for r in got} == {(i, n, n - len(gone)) for i, (n, gone) in enumerate(places)}
+
+
 def test_pseudonyms_keep_format_and_links(spark):
     # Made up for the test: a well-known test card number and reserved addresses.
     text = "card 4111 1111 1111 1111 on 1980-02-29, mail a.Smith9@example.org from 10.0.0.255 or (736) 555-2678; id 4111111111111112"
