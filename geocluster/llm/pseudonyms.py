@@ -16,12 +16,16 @@ from pyspark.sql import functions as F
 
 ROUNDS = 8
 EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
-CARD = r"(?<![\d.-])\d(?:[ -]?\d){12,18}(?![\d-])"
 PHONE = r"(?<![\w.-])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?![\w-])"
 SOCIAL = r"(?<![\w.-])\d{3}-\d{2}-\d{4}(?![\w-])"
 ADDRESS = r"(?<![\w.-])\d{1,3}(?:\.\d{1,3}){3}(?![\w-]|\.\d)"
 DATE = r"(?<![\w.-])(?:\d{4}-\d{2}-\d{2}|\d{2}[./]\d{2}[./]\d{4})(?![\w-])"
-ANY = "|".join([EMAIL, PHONE, SOCIAL, CARD, ADDRESS, DATE])
+_OTHERS = "|".join([EMAIL, PHONE, SOCIAL, ADDRESS, DATE])
+# International numbers, and rows of digits that may hold cards; both end before a value of another kind.
+ABROAD = rf"(?<![\w.-])\+[1-9](?:(?:[ ./()-]{{1,3}}(?!{_OTHERS}))?\d){{6,14}}(?![\w-]|\.\d)"
+DIGITS = rf"(?<![\d.-])\d(?:(?:[ -](?!{_OTHERS}))?\d){{12,}}+"
+ANY = "|".join([EMAIL, PHONE, ABROAD, SOCIAL, DIGITS, ADDRESS, DATE])
+USUAL_CARD = r"^[ -]?(?:\d{13,19}|\d{4}([ -])\d{4}\1\d{4}\1\d{4}|\d{4}([ -])\d{6}\2\d{4,5})$"
 # Dates are permuted within 270 x 270 days from here on, up to 2099-08-04.
 FIRST_DAY, DAYS = "1900-01-01", 270
 _ALPHABETS = ("0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ")
@@ -65,18 +69,59 @@ def _check_sum(digits: Column) -> Column:
     return F.aggregate(numbers, F.lit(0), lambda total, x: total + x)
 
 
+def _is_card(text: Column) -> Column:
+    digits = F.regexp_replace(text, r"\D", "")
+    return F.when(F.length(digits).between(13, 19), _check_sum(digits) % 10 == 0).otherwise(False)
+
+
+def _once(value: Column, use) -> Column:
+    """``use(value)``, with ``value`` computed once however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _pieces(found: Column) -> Column:
+    """A found value as an array; a row of digits is cut so that each card number in it stands alone.
+
+    The check digit decides which neighbouring groups make up a card. Unbroken
+    numbers and the usual groupings go first, then the longest.
+    """
+
+    def cut(groups: Column) -> Column:
+        text = lambda i, n: F.array_join(F.slice(groups, i + 1, n), "")
+        sizes = lambda i: F.sequence(F.lit(1), F.least(F.lit(19), F.size(groups) - i))
+        usual = F.transform(groups, lambda _, i: F.coalesce(F.array_max(F.filter(sizes(i), lambda n: (n <= 4) & text(i, n).rlike(USUAL_CARD) & _is_card(text(i, n)))), F.lit(0)))
+
+        def with_others(usual: Column) -> Column:
+            free = lambda i, n: F.forall(F.slice(usual, i + 1, n), lambda x: x == 0)
+            other = lambda i: F.array_max(F.filter(sizes(i), lambda n: free(i, n) & _is_card(text(i, n))))
+            return F.transform(usual, lambda x, i: F.when(x > 0, x).otherwise(F.coalesce(other(i), F.lit(1))))
+
+        def joined(counts: Column) -> Column:
+            def step(done: Column, i: Column) -> Column:
+                n = F.get(counts, i)
+                more = F.struct((i + n).alias("next"), F.concat(done["pieces"], F.array(text(i, n))).alias("pieces"))
+                return F.when(i < done["next"], done).otherwise(more)
+
+            start = F.struct(F.lit(0).alias("next"), F.array().cast("array<string>").alias("pieces"))
+            return F.aggregate(F.sequence(F.lit(0), F.size(groups) - 1), start, step, lambda done: done["pieces"])
+
+        return _once(_once(usual, with_others), joined)
+
+    return F.when(found.rlike(r"^\d(?:[ -]?\d){12,}+$"), _once(F.split(found, "(?=[ -])"), cut)).otherwise(F.array(found))
+
+
 def _card(found: Column, key: str) -> Column:
     digits = F.regexp_replace(found, r"\D", "")
     body = _permuted_text(F.substring(digits, F.lit(1), F.length(digits) - 1), key, "card")
     check = (10 - _check_sum(F.concat(body, F.lit("0"))) % 10) % 10
-    return F.when(_check_sum(digits) % 10 == 0, _with_digits(found, F.concat(body, check.cast("string"))))
+    return F.when(_is_card(found), _with_digits(found, F.concat(body, check.cast("string"))))
 
 
 def _phone(found: Column, key: str) -> Column:
-    """Country code and the first digit of the area stay."""
+    """Country code and the first digit of the area stay; of a short international number, the first three digits."""
     digits = F.regexp_replace(found, r"\D", "")
-    kept = F.length(digits) - 9
-    return _with_digits(found, F.concat(F.substring(digits, F.lit(1), kept), _permuted_text(F.right(digits, F.lit(9)), key, "phone")))
+    kept = F.greatest(F.length(digits) - 9, F.when(found.rlike(r"^\+[^1]"), 3).otherwise(1))
+    return _with_digits(found, F.concat(F.substring(digits, F.lit(1), kept), _permuted_text(F.substring(digits, kept + 1, F.length(digits)), key, "phone")))
 
 
 def _address(found: Column, key: str) -> Column:
@@ -104,7 +149,7 @@ def _email(found: Column, key: str) -> Column:
 def pseudonym(found: Column, key: str) -> Column:
     """The pseudonym of one found value, or the value itself if it fails its check."""
     whole = lambda pattern: found.rlike(f"^(?:{pattern})$")
-    kinds = F.when(F.contains(found, F.lit("@")), _email(found, key)).when(whole(PHONE), _phone(found, key))
+    kinds = F.when(F.contains(found, F.lit("@")), _email(found, key)).when(whole(f"{PHONE}|{ABROAD}"), _phone(found, key))
     kinds = kinds.when(whole(SOCIAL), _with_digits(found, _permuted_text(F.regexp_replace(found, r"\D", ""), key, "social")))
     kinds = kinds.when(whole(ADDRESS), _address(found, key)).when(whole(DATE), _date(found, key)).otherwise(_card(found, key))
     return F.coalesce(kinds, found)
@@ -113,15 +158,16 @@ def pseudonym(found: Column, key: str) -> Column:
 def pseudonymise(docs: DataFrame, key: str, text_column: str = "text") -> DataFrame:
     """``docs`` with the personal values of each text replaced, and ``n_replaced``, how many were.
 
-    Replaced are e-mail addresses, phone, social security and card numbers, IP
-    addresses and dates. Texts without any, null and empty ones stay as they
+    Replaced are e-mail addresses, phone numbers in US or international form,
+    social security and card numbers, IP addresses and dates. Texts without any, null and empty ones stay as they
     are with 0. Repeated rows stay. The name ``n_replaced`` must be free.
     """
     text = F.col(text_column)
     found = F.when(text.rlike("[0-9@]"), F.regexp_extract_all(text, F.lit(ANY), F.lit(0)))
-    rows = docs.withColumn("_found", found).withColumn("_new", F.when(F.size("_found") > 0, F.transform("_found", lambda x: pseudonym(x, key))))
+    rows = docs.withColumn("_found", F.transform(found, _pieces))
+    rows = rows.withColumn("_new", F.when(F.size("_found") > 0, F.transform("_found", lambda pieces: F.transform(pieces, lambda x: pseudonym(x, key)))))
     gaps = F.split(text, ANY, -1)
-    joined = F.array_join(F.zip_with(gaps, "_new", lambda gap, new: F.concat(gap, F.coalesce(new, F.lit("")))), "")
-    changed = F.size(F.filter(F.zip_with("_found", "_new", lambda a, b: a != b), lambda x: x))
+    joined = F.array_join(F.zip_with(gaps, "_new", lambda gap, new: F.concat(gap, F.coalesce(F.array_join(new, ""), F.lit("")))), "")
+    changed = F.size(F.filter(F.zip_with(F.flatten("_found"), F.flatten("_new"), lambda a, b: a != b), lambda x: x))
     rows = rows.withColumn("n_replaced", F.when(F.col("_new").isNull(), 0).otherwise(changed))
     return rows.withColumn(text_column, F.when(F.col("_new").isNull(), text).otherwise(joined)).select(*docs.columns, "n_replaced")

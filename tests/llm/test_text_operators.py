@@ -152,6 +152,19 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert sum(d if i % 2 == 0 else (2 * d - 9 if d > 4 else 2 * d) for i, d in enumerate(digits)) % 10 == 0
 
 
+def test_neighbouring_numbers_do_not_hide_personal_values(spark):
+    # Made up for the test: well-known test card numbers, a private address and invented phone numbers.
+    card, spaced = "4111111111111111", "4111 1111 1111 1111"
+    texts = [f"{card} 123", f"{spaced} 05/27", f"12 {card}", f"{card} 10.20.30.40", f"1234 {spaced} 99", f"{card} 5500005555555559", "3782 822463 10005 7", "+49 30 12345678", "call +442079460958.", f"{card} 2020-01-31"]
+    counts = [1, 1, 1, 2, 1, 2, 1, 1, 1, 2]
+    rows = pseudonymise(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), "key").orderBy("doc_id").collect()
+    assert [r["n_replaced"] for r in rows] == counts
+    for old, row in zip(texts, rows):
+        assert re.sub(r"\d+", "0", old) == re.sub(r"\d+", "0", row["text"])
+        assert not any(value in row["text"] for value in (card, spaced, "5500005555555559", "822463", "10.20.30.40", "12345678", "79460958", "2020-01-31"))
+    assert rows[0]["text"].endswith(" 123") and rows[2]["text"].startswith("12 ") and rows[4]["text"].startswith("1234 ")
+
+
 def test_permutation_is_one_to_one(spark):
     values = spark.range(300).select(F.array((F.col("id") / 30).cast("long"), F.col("id") % 30).alias("v"))
     moved = values.select(permute(F.col("v"), F.array(F.lit(10).cast("long"), F.lit(30).cast("long")), "key", "test").alias("p")).distinct()
