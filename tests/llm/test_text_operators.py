@@ -139,6 +139,15 @@ def test_items_are_found_wherever_words_were_replaced(spark):
     assert {(r["doc_id"], r["item_id"], r["matched"]) for r in got} == {(i, n, n - len(gone)) for i, (n, gone) in enumerate(places)}
 
 
+def test_long_quotes_inserted_words_and_short_items_are_found(spark):
+    passage, item = [f"p{i}" for i in range(200)], [f"b{i}" for i in range(20)]
+    texts = [passage[40:160], item[:10] + ["new"] + item[10:], "so who was first then".split(), ["x", "yes"], item[:10], "who was second".split()]
+    docs = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(texts)], "doc_id long, text string")
+    items = [(1, " ".join(passage)), (2, " ".join(item)), (3, "Who was first"), (4, "yes")]
+    got = find_contamination(docs, spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r["doc_id"], r["item_id"], r["matched"]) for r in got} == {(0, 1, 120), (1, 2, 20), (2, 3, 3), (3, 4, 1)}
+
+
 def test_pseudonyms_keep_format_and_links(spark):
     # Made up for the test: a well-known test card number and reserved addresses.
     text = "card 4111 1111 1111 1111 on 1980-02-29, mail a.Smith9@example.org from 10.0.0.255 or (736) 555-2678; id 4111111111111112"
@@ -215,4 +224,4 @@ def test_odd_and_empty_tables(odd_docs, no_docs):
         assert drop_boilerplate(docs).count() == rows
         assert pseudonymise(docs, "key").count() == rows
         assert repeated_passages(docs).count() == 0
-        assert find_contamination(docs, items).count() == min(rows, 1)
+        assert find_contamination(docs, items).count() == (4 if rows else 0)
