@@ -3,16 +3,20 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from geocluster.llm.boilerplate_lines import drop_boilerplate
 from geocluster.llm.decontamination import find_contamination
+from geocluster.llm.fill_in_middle import fill_in_middle, restore_texts
 from geocluster.llm.language_id import identify_languages, train_language_model
+from geocluster.llm.manifest import build_manifest, extract_proofs, folded_root, leaf_digest, proof_digest
 from geocluster.llm.pseudonyms import pseudonymise
 from geocluster.llm.quality_classifier import score_quality, train_quality_model
 from geocluster.llm.quality_rules import judge_quality, language_references
 from geocluster.llm.repeated_passages import repeated_passages
 from geocluster.llm.sampling import held_out
 from geocluster.llm.similar_documents import similar_documents
+from geocluster.llm.simhash import simhash_duplicates
 from geocluster.llm.source_mixing import mix_sources
 from geocluster.llm.url_filter import judge_urls
 from geocluster.sources.tables import table_path
@@ -81,3 +85,31 @@ def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
 def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
     """Whether to crawl each page's URL."""
     return judge_urls(_table(spark, folder, "pages"), URL_RULES)
+
+
+def simhash_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents have nearly equal SimHash fingerprints: each with the smallest id of its component."""
+    return simhash_duplicates(_table(spark, folder, "documents"))
+
+
+def document_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """The digest of every document and its proof against the digest of them all.
+
+    To show that proofs detect changes, about every fifth document is checked
+    with its text in lower case: it is ``verified`` only if that changes nothing.
+    """
+    docs = _table(spark, folder, "documents")
+    capitals = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    changed = F.when(held_out("doc_id"), F.translate("text", capitals, capitals.lower())).otherwise(F.col("text"))
+    fields = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    leaves = docs.select("doc_id", "source", leaf_digest(*fields, F.col("text")).alias("leaf"), leaf_digest(*fields, changed).alias("claimed"))
+    proofs = extract_proofs(build_manifest(leaves))
+    folded = folded_root(F.col("claimed"), F.col("proof"))
+    proofs = proofs.select("doc_id", "leaf", "subroot", "root", proof_digest(F.col("proof")).alias("proof_sha256"), folded.alias("folded_root"))
+    return proofs.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def fill_in_middle_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How each document is rearranged for fill-in-the-middle training, with digests of the result and of the text restored from it."""
+    rows = restore_texts(fill_in_middle(_table(spark, folder, "documents")))
+    return rows.select("doc_id", F.col("n_tokens").alias("n"), "form", "prefix_chars", "middle_chars", "output_sha256", "restored_sha256")
