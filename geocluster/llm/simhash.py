@@ -2,35 +2,36 @@
 
 Equal fingerprints are taken together first. The distinct ones form a binary
 trie, which is joined with itself: pairs of nodes go down together, count the
-bits in which they differ, and stop beyond the allowed number. Of four
-differing bits at most two lie in the first half, or at most one in the second.
-So the trie is walked twice, once from either half, with that smaller budget
-up to the middle; far fewer pairs of nodes are open than with one walk.
-
-The trie is cut into subtrees of bounded size. Each pair of subtrees that is
-within the budget so far is one group of a Spark job. Within it, links of few
-bits come first, and nodes whose texts all share a component already
-are not opened again. So a large group of near copies needs few comparisons, and
-gives one link per fingerprint instead of all pairs.
+bits in which they differ, and stop beyond the allowed number.
+
+If four bits differ, at least one of five blocks of bits does not. So there are
+five tries, each with another block first, and up to the end of that block only
+equal nodes stay together. For larger tables there are more blocks, of which
+two or more come first. Subtrees of a bounded number of fingerprints are the
+groups of one Spark job. A subtree of near copies that holds more is cut further
+down, and its parts are compared in pairs as far as the allowed bits reach.
+
+Nodes whose fingerprints all share a component already are not opened again, so
+near copies give one link per fingerprint instead of all pairs.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
-from functools import reduce
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geocluster.llm.components import connected_components, sent_if_small, store
 from geocluster.llm.sharing import shared
 
 CHUNK = 1 << 16
-HALF = 32
+SMALL = 64
 
 
 def fingerprint(text: bytes, size: int) -> int:
@@ -71,12 +72,11 @@ def _united(labels: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         labels = parents[labels]
 
 
-def near_components(codes: np.ndarray, border: int, most: int, turned: int) -> np.ndarray:
-    """Component labels of fingerprints that links of ``most`` bits or fewer join.
+def near_components(codes: np.ndarray, border: int, most: int, exact: int) -> np.ndarray:
+    """Component labels of fingerprints that links of ``most`` bits or fewer join, the first ``exact`` bits being equal.
 
     ``codes`` are ascending. With a ``border``, those before and those from it
     on are two subtrees, ascending each, and only links between them count.
-    ``turned`` is 1 for codes whose halves were swapped.
     """
     n = len(codes)
     labels = np.arange(n)
@@ -84,94 +84,144 @@ def near_components(codes: np.ndarray, border: int, most: int, turned: int) -> n
     for depth in range(64):
         np.cumsum((codes >> np.uint64(63 - depth)) & np.uint64(1), out=ones[depth, 1:])
     start = [0, border, border, n] if border else [0, n, 0, n]
-    for bits in range(1, most + 1):
-        early = (bits - turned) // 2
-        open_pairs = [(0, np.array([[x] for x in [*start, 0]]))]
-        while open_pairs:
-            depth, pairs = open_pairs.pop()
-            changes = np.flatnonzero(labels[1:] != labels[:-1]) + 1
-            run_ends = np.repeat(np.r_[changes, n], np.diff(np.r_[0, changes, n]))
-            a, a_end, b, b_end, differing = pairs
-            joined = (run_ends[a] >= a_end) & (run_ends[b] >= b_end) & (labels[a] == labels[b])
-            single = (a_end - a == 1) & (b_end - b == 1)
-            found = single & ~joined
-            found[found] = np.bitwise_count(codes[a[found]] ^ codes[b[found]]) <= bits
-            if found.any():
-                labels = _united(labels, a[found], b[found])
-            a, a_end, b, b_end, differing = pairs[:, ~joined & ~single]
-            if not len(a):
-                continue
-            a_mid, b_mid = a_end - (ones[depth, a_end] - ones[depth, a]), b_end - (ones[depth, b_end] - ones[depth, b])
-            other = a != b
-            below = np.concatenate([
-                [a, a_mid, b, b_mid, differing],
-                [a_mid, a_end, b_mid, b_end, differing],
-                [a, a_mid, b_mid, b_end, differing + 1],
-                np.array([a_mid, a_end, b, b_mid, differing + 1])[:, other],
-            ], axis=1)
-            allowed = early if depth < HALF else bits
-            below = below[:, (below[0] < below[1]) & (below[2] < below[3]) & (below[4] <= allowed)]
-            open_pairs += [(depth + 1, below[:, at : at + CHUNK]) for at in range(0, below.shape[1], CHUNK)]
+    open_pairs = [(0, np.array([[x] for x in [*start, 0]]))]
+    while open_pairs:
+        depth, pairs = open_pairs.pop()
+        changes = np.flatnonzero(labels[1:] != labels[:-1]) + 1
+        run_ends = np.repeat(np.r_[changes, n], np.diff(np.r_[0, changes, n]))
+        a, a_end, b, b_end, _ = pairs
+        pairs = pairs[:, (run_ends[a] < a_end) | (run_ends[b] < b_end) | (labels[a] != labels[b])]
+
+        # Small nodes are compared member by member.
+        a, a_end, b, b_end, _ = pairs
+        sizes = (a_end - a) * (b_end - b)
+        small = (sizes <= SMALL) & (depth >= exact)
+        owner = np.repeat(np.flatnonzero(small), sizes[small])
+        at = np.arange(len(owner)) - np.repeat(np.cumsum(sizes[small]) - sizes[small], sizes[small])
+        width = (b_end - b)[owner]
+        i, j = a[owner] + at // width, b[owner] + at % width
+        near = (i < j) & (np.bitwise_count(codes[i] ^ codes[j]) <= most)
+        if near.any():
+            labels = _united(labels, i[near], j[near])
+
+        a, a_end, b, b_end, differing = pairs[:, ~small]
+        if not len(a):
+            continue
+        a_mid, b_mid = a_end - (ones[depth, a_end] - ones[depth, a]), b_end - (ones[depth, b_end] - ones[depth, b])
+        below = np.concatenate([
+            [a, a_mid, b, b_mid, differing],
+            [a_mid, a_end, b_mid, b_end, differing],
+            [a, a_mid, b_mid, b_end, differing + 1],
+            np.array([a_mid, a_end, b, b_mid, differing + 1])[:, a != b],
+        ], axis=1)
+        allowed = 0 if depth < exact else most
+        below = below[:, (below[0] < below[1]) & (below[2] < below[3]) & (below[4] <= allowed)]
+        open_pairs += [(depth + 1, below[:, k : k + CHUNK]) for k in range(0, below.shape[1], CHUNK)]
     return labels
 
 
-def _subtrees(prints: DataFrame, largest: int) -> tuple[np.ndarray, np.ndarray]:
-    """First codes and depths of subtrees that hold at most ``largest`` fingerprints each and all of them together.
+def _block_orders(total: int, most: int) -> tuple[list[list[tuple[int, int]]], int]:
+    """Orders of blocks (first bit, end), one for each choice of blocks without differing bits, and the least bits in those.
 
-    Their number follows that of the fingerprints divided by ``largest``.
+    More blocks give longer equal beginnings but more orders, so their number
+    follows that of the fingerprints.
     """
-    total = prints.count()
-    found, depth = [(0, 0)] if total <= largest else [], 0
-    while total > largest:
-        step = depth + max(2, int(np.ceil(np.log2(total / largest)))) if not depth else depth + 4
-        sizes = prints.groupBy(F.shiftrightunsigned("code", 64 - step).alias("node")).agg(F.count("*").alias("n")).toArrow()
-        nodes, counts = sizes["node"].to_numpy().astype(np.uint64), sizes["n"].to_numpy()
-        found += [(int(node) << (64 - step), step) for node in nodes[counts <= largest]]
-        heavy = prints.sparkSession.createDataFrame([(int(node),) for node in nodes[counts > largest]], "node long")
-        prints = prints.join(F.broadcast(heavy), F.shiftrightunsigned("code", 64 - step) == F.col("node"), "left_semi")
-        depth, total = step, int(counts.max()) if (counts > largest).any() else 0
-    found.sort()
-    return np.array([f[0] for f in found], np.uint64), np.array([f[1] for f in found], np.int64)
-
-
-def _neighbours(trie, early: int):
-    """Pairs of subtrees that differ in at most ``early`` bits so far, found from the deeper one of each pair."""
-
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        starts, depths = trie()
-        for batch in batches:
-            nodes = batch.column("id").to_numpy()
-            for depth in np.unique(depths[nodes]):
-                own = nodes[depths[nodes] == depth]
-                flips = [c for k in range(early + 1) for c in combinations(range(min(int(depth), HALF)), k)]
-                masks = np.array([sum(1 << (63 - bit) for bit in c) for c in flips], np.uint64)
-                other = np.searchsorted(starts, starts[own][:, None] ^ masks, "right") - 1
-                own = np.repeat(own, len(masks)).reshape(other.shape)
-                keep = depths[other] <= depth
-                pairs = np.unique(np.stack([np.minimum(own, other)[keep], np.maximum(own, other)[keep]]), axis=1)
-                yield pa.RecordBatch.from_arrays([pa.array(pairs[0], pa.int64()), pa.array(pairs[1], pa.int64())], ["a", "b"])
-
-    return run
-
+    blocks = most + 1
+    while blocks < 2 * most and 64 * (blocks - most) // blocks < math.log2(max(total, 1)) - 6:
+        blocks += 1
+    parts = [(64 * i // blocks, 64 * (i + 1) // blocks) for i in range(blocks)]
+    orders = [[*first, *(p for p in parts if p not in first)] for first in combinations(parts, blocks - most)]
+    return orders, min(sum(end - start for start, end in order[: blocks - most]) for order in orders)
+
+
+def _reordered(bits: Column, order: list[tuple[int, int]]) -> Column:
+    """A 64-bit integer with its blocks of bits in another order."""
+    code, free = F.lit(0).cast("long"), 64
+    for start, end in order:
+        free -= end - start
+        block = F.shiftrightunsigned(bits, 64 - end).bitwiseAND(F.lit((1 << (end - start)) - 1))
+        code = code.bitwiseOR(F.shiftleft(block, free))
+    return code
+
+
+def _large_subtrees(codes: DataFrame, depth: int, largest: int) -> list[tuple[int, int, int]]:
+    """(order, first code, depth) of the parts, of at most ``largest`` codes each, of subtrees at ``depth`` that hold more."""
+    parts, above = [], None
+    while True:
+        sizes = codes.groupBy("turn", F.shiftrightunsigned("code", 64 - depth).alias("node")).agg(F.count("*").alias("n"))
+        sizes = (sizes if above else sizes.where(F.col("n") > largest)).collect()
+        parts += [(r["turn"], r["node"] << (64 - depth), depth) for r in sizes if r["n"] <= largest]
+        above = [(r["turn"], r["node"]) for r in sizes if r["n"] > largest]
+        if not above:
+            return sorted(parts)
+        above = F.broadcast(codes.sparkSession.createDataFrame(above, "of int, top long"))
+        codes = codes.join(above, (F.col("turn") == F.col("of")) & (F.shiftrightunsigned("code", 64 - depth) == F.col("top")), "left_semi")
+        depth = min(depth + 4, 63)
+
+
+def _near_parts(parts: list[tuple[int, int, int]], exact: int, most: int) -> dict[int, tuple[np.ndarray, np.ndarray, list]]:
+    """For each order the first codes and depths of its parts, and for each part the pairs (a, b) with it that differ in ``most`` bits or fewer so far."""
+    found = {}
+    for turn in sorted({p[0] for p in parts}):
+        starts = np.array([p[1] for p in parts if p[0] == turn], np.uint64)
+        depths = np.array([p[2] for p in parts if p[0] == turn])
+        pairs = set()
+        for depth in np.unique(depths):
+            flips = [c for k in range(most + 1) for c in combinations(range(exact, depth), k)]
+            for own in np.flatnonzero(depths == depth):
+                codes = starts[own] ^ np.array([sum(1 << (63 - bit) for bit in c) for c in flips], np.uint64)
+                other = np.searchsorted(starts, codes, "right") - 1
+                inside = (other >= 0) & (depths[other] <= depth)
+                inside &= (codes ^ starts[other]) >> (64 - depths[other]).astype(np.uint64) == 0
+                pairs |= {(min(own, o), max(own, o)) for o in np.unique(other[inside])}
+        of = [[] for _ in starts]
+        for a, b in sorted(pairs):
+            of[a].append((a, b))
+            if a != b:
+                of[b].append((a, b))
+        found[turn] = starts, depths, of
+    return found
+
+
+def _in_groups(depth: int, large):
+    """Each code with the group (turn, a, b) of its subtree, or the groups of all pairs with its part of a large one."""
 
-def _with_subtree(trie):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        starts, _ = trie()
+        cut = large()
         for batch in batches:
-            nodes = np.searchsorted(starts, batch.column("code").to_numpy().view(np.uint64), "right") - 1
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(nodes, pa.int64())], ["code", "first", "node"])
+            turns, codes = batch.column("turn").to_numpy(), batch.column("code").to_numpy().view(np.uint64)
+            node = (codes >> np.uint64(64 - depth)).astype(np.int64)
+            rows, a, b = [np.arange(len(codes))], [node], [node]
+            whole = np.ones(len(codes), bool)
+            for turn, (starts, depths, pairs) in cut.items():
+                own = np.searchsorted(starts, codes, "right") - 1
+                inside = (turns == turn) & (own >= 0)
+                inside &= (codes ^ starts[own]) >> (64 - depths[own]).astype(np.uint64) == 0
+                whole &= ~inside
+                node = np.where(inside, -1 - own, node)
+                for part in np.unique(own[inside]):
+                    members = np.flatnonzero(inside & (own == part))
+                    for x, y in pairs[part]:
+                        rows.append(members)
+                        a.append(np.full(len(members), -1 - x))
+                        b.append(np.full(len(members), -1 - y))
+            rows[0], a[0], b[0] = rows[0][whole], a[0][whole], b[0][whole]
+            rows = np.concatenate(rows)
+            found = batch.take(pa.array(rows))
+            columns = [*found.columns, pa.array(node[rows]), pa.array(np.concatenate(a)), pa.array(np.concatenate(b))]
+            yield pa.RecordBatch.from_arrays(columns, [*batch.schema.names, "node", "a", "b"])
 
     return run
 
 
-def _links_of_pair(most: int, turned: int):
+def _links_of_group(most: int, exact: int):
     def run(table: pa.Table) -> pa.Table:
         a, b = table.column("a")[0].as_py(), table.column("b")[0].as_py()
         codes, node, first = (table.column(c).to_numpy() for c in ("code", "node", "first"))
         order = np.lexsort((codes.view(np.uint64), node))
         codes, first = codes.view(np.uint64)[order], first[order]
-        border = int((node == a).sum()) if a != b else 0
-        labels = near_components(codes, border, most, turned) if a == b or 0 < border < len(codes) else np.arange(len(codes))
+        border = int((node == min(a, b)).sum()) if a != b else 0
+        labels = near_components(codes, border, most, exact) if a == b or border < len(codes) else np.arange(len(codes))
         linked = np.flatnonzero(labels != np.arange(len(codes)))
         return pa.table({"a": pa.array(first[linked], pa.int64()), "b": pa.array(first[labels[linked]], pa.int64())})
 
@@ -182,20 +232,15 @@ def near_fingerprints(prints: DataFrame, most: int = 4, largest: int = CHUNK) ->
     """Links (a, b) between the ``first`` ids of distinct fingerprints (print, first).
 
     Not every near pair is returned, but the links connect all fingerprints
-    that near pairs connect. ``largest`` is how many fingerprints a subtree holds.
+    that near pairs connect. No group holds more than twice ``largest``.
     """
-    spark, links = prints.sparkSession, []
-    for turned in (0, 1):
-        code = F.col("print") if not turned else F.shiftleft("print", HALF).bitwiseOR(F.shiftrightunsigned("print", HALF))
-        codes = prints.select(code.alias("code"), "first")
-        subtrees = _subtrees(codes, largest)
-        trie = shared(spark, subtrees)
-        pairs = spark.range(len(subtrees[0])).mapInArrow(_neighbours(trie, (most - turned) // 2), "a long, b long").distinct()
-        pairs = store(pairs, "subtree_pairs")
-        routes = pairs.select(F.explode(F.array_distinct(F.array("a", "b"))).alias("node"), "a", "b")
-        members = codes.mapInArrow(_with_subtree(trie), "code long, first long, node long").join(sent_if_small(routes), "node")
-        links.append(store(members.groupBy("a", "b").applyInArrow(_links_of_pair(most, turned), "a long, b long"), "near"))
-    return reduce(DataFrame.union, links)
+    total = prints.count()
+    orders, exact = _block_orders(total, most)
+    depth = min(max(math.ceil(math.log2(max(total, 1) / largest)) + 1, 1), exact)
+    codes = prints.select("first", F.posexplode(F.array(*[_reordered(F.col("print"), order) for order in orders])).alias("turn", "code"))
+    large = shared(prints.sparkSession, _near_parts(_large_subtrees(codes, depth, largest), exact, most))
+    groups = codes.mapInArrow(_in_groups(depth, large), "first long, turn int, code long, node long, a long, b long").groupBy("turn", "a", "b")
+    return groups.applyInArrow(_links_of_group(most, exact), "a long, b long")
 
 
 def simhash_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", size: int = 4, most: int = 4, largest: int = CHUNK) -> DataFrame:

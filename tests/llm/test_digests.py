@@ -53,7 +53,7 @@ def test_simhash_components_equal_brute_force(spark):
             changed |= least < component[a]
             component[a] = min(least, component[a])
     docs = spark.createDataFrame(rows, SCHEMA)
-    for largest in (1 << 16, 20):
+    for largest in (1 << 16, 9):
         got = {r["doc_id"]: (r["fingerprint"], r["component_id"]) for r in simhash_duplicates(docs, largest=largest).collect()}
         assert got == {i: (f"{prints[i]:016x}", component[i]) for i in prints}
     assert 20 < len(set(component.values())) < len(rows) - 20
@@ -142,3 +142,35 @@ def test_zero_codes_do_not_overflow():
 
     codes = np.array([0, 1, 2**64 - 1], np.uint64)
     assert near_components(codes, 0, 4, 0).tolist() == [0, 0, 2]
+
+
+def test_large_groups_of_near_fingerprints_are_split(spark):
+    """Made up for the test: 1,500 fingerprints around one, and 500 random ones."""
+    from geocluster.llm.simhash import near_fingerprints
+
+    pick = random.Random(5)
+    codes = {pick.getrandbits(64) for _ in range(500)}
+    for _ in range(1500):
+        code = 0x0123456789ABCDEF
+        for _ in range(pick.randrange(1, 7)):
+            code ^= 1 << pick.randrange(64)
+        codes.add(code)
+    codes = np.array(sorted(codes), np.uint64)
+    component = np.arange(len(codes))
+    while True:
+        least = np.array([component[np.bitwise_count(codes ^ code) <= 4].min() for code in codes])
+        if (least == component).all():
+            break
+        component = least
+    prints = spark.createDataFrame([(int(c), i) for i, c in enumerate(codes.view(np.int64))], "print long, first long")
+    links = [(r["a"], r["b"]) for r in near_fingerprints(prints, largest=100).collect()]
+    found = {i: i for i in range(len(codes))}
+    changed = True
+    while changed:
+        changed = False
+        for a, b in links:
+            least = min(found[a], found[b])
+            changed |= found[a] != found[b]
+            found[a] = found[b] = least
+    assert list(found.values()) == component.tolist()
+    assert 500 < len(set(component.tolist())) < 1900
