@@ -21,7 +21,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from geocluster.llm.components import store
+from geocluster.operators.components import store
 
 MASKS = ("111", "1101")
 SPAN = 3

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from geocluster.llm.components import sent_if_small, store
+from geocluster.operators.components import sent_if_small, store
 
 ARITY = 16
 STORED_EVERY = 3

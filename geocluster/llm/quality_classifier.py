@@ -18,10 +18,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from geocluster.llm.components import store
 from geocluster.llm.sampling import bounded_sample
 from geocluster.llm.sharing import shared
 from geocluster.llm.words import by_block, character_runs, character_starts, find_words
+from geocluster.operators.components import store
 
 FEATURE_BITS = 18
 DOUBLED_MARKS = 8

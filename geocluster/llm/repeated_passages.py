@@ -16,8 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from geocluster.llm.components import store
 from geocluster.llm.words import Words, by_block, find_words, rolling_hashes
+from geocluster.operators.components import store
 
 RUN = 16
 MINIMISER_WORDS = 8

@@ -27,8 +27,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from geocluster.llm.components import connected_components, sent_if_small, store
 from geocluster.llm.sharing import shared
+from geocluster.operators.components import connected_components, sent_if_small, store, united
 
 CHUNK = 1 << 16
 SMALL = 64
@@ -59,19 +59,6 @@ def _fingerprints(size: int):
     return run
 
 
-def _united(labels: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Component labels after linking ``a`` with ``b``; a component's label is its smallest index."""
-    while True:
-        low, high = np.minimum(labels[a], labels[b]), np.maximum(labels[a], labels[b])
-        if (low == high).all():
-            return labels
-        parents = np.arange(len(labels))
-        np.minimum.at(parents, high, low)
-        while (parents[parents] != parents).any():
-            parents = parents[parents]
-        labels = parents[labels]
-
-
 def near_components(codes: np.ndarray, border: int, most: int, exact: int) -> np.ndarray:
     """Component labels of fingerprints that links of ``most`` bits or fewer join, the first ``exact`` bits being equal.
 
@@ -102,7 +89,7 @@ def near_components(codes: np.ndarray, border: int, most: int, exact: int) -> np
         i, j = a[owner] + at // width, b[owner] + at % width
         near = (i < j) & (np.bitwise_count(codes[i] ^ codes[j]) <= most)
         if near.any():
-            labels = _united(labels, i[near], j[near])
+            labels = united(labels, i[near], j[near])
 
         a, a_end, b, b_end, differing = pairs[:, ~small]
         if not len(a):

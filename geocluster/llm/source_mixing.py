@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from geocluster.llm.components import store
+from geocluster.operators.components import store
 
 RANGES = 4096
 
@@ -49,7 +49,8 @@ def source_targets(sizes: DataFrame, weights: list[float], most: float = 3.0) ->
     everything = Window.partitionBy()
     rows = rows.withColumn("level", (F.sum("source_size").over(everything) - full) / open_weight)
     fits = F.col("ratio") >= F.col("level")
-    level = F.min_by(F.when(fits, F.col("level")), F.when(fits, F.col("ratio"))).over(everything)
+    first = F.struct("ratio", F.col("source").isNull(), "source")
+    level = F.min_by(F.when(fits, F.col("level")), F.when(fits, first)).over(everything)
     return rows.select("source", "source_size", F.least("most", F.col("weight") * level).alias("target"))
 
 

@@ -9,7 +9,7 @@ from itertools import combinations
 from pyspark.sql import functions as F
 
 from geocluster.llm.boilerplate_lines import drop_boilerplate
-from geocluster.llm.components import connected_components
+from geocluster.operators.components import connected_components
 from geocluster.llm.decontamination import find_contamination
 from geocluster.llm.language_id import identify_languages, train_language_model
 from geocluster.llm.pseudonyms import permute, pseudonymise
@@ -18,7 +18,7 @@ from geocluster.llm.quality_rules import judge_quality, language_references
 from geocluster.llm.repeated_passages import repeated_passages
 from geocluster.llm.sampling import held_out
 from geocluster.llm.similar_documents import similar_documents
-from geocluster.llm.source_mixing import mix_sources
+from geocluster.llm.source_mixing import mix_sources, source_targets
 from geocluster.llm.url_filter import judge_urls
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -190,6 +190,48 @@ def test_mix_reaches_targets(spark, sf001):
     assert abs(total - 1) < 1e-9
 
 
+def test_targets_equal_a_resharing_loop(spark):
+    """Random tables of a few sources, many with equal ratios of size and weight."""
+    pick = random.Random(6)
+    for _ in range(25):
+        sizes = {name: pick.choice([0, 100, 200, 500, 1000, 5000]) for name in pick.sample(["a", "b", "c", "é", "Z", None], pick.randrange(1, 7))}
+        names = sorted(sizes, key=lambda s: (s is None, s or ""))
+        weights = {s: (5, 2, 1)[i % 3] for i, s in enumerate(names)}
+        expected, left, unfilled = {}, sum(sizes.values()), set(names)
+        while unfilled:
+            share = {s: left * weights[s] / sum(weights[u] for u in unfilled) for s in unfilled}
+            full = {s for s in unfilled if share[s] > 3 * sizes[s] + 1e-9}
+            if not full:
+                expected |= share
+                break
+            expected |= {s: 3 * sizes[s] for s in full}
+            left -= sum(3 * sizes[s] for s in full)
+            unfilled -= full
+        rows = source_targets(spark.createDataFrame(list(sizes.items()), "source string, source_size long"), [5, 2, 1]).collect()
+        assert {r["source"]: round(r["target"], 6) for r in rows} == {s: round(t, 6) for s, t in expected.items()}
+
+
+def test_boilerplate_equals_a_plain_count(spark):
+    """Made up for the test: sites with menus, copied pages, blank lines and Windows line ends."""
+    pick = random.Random(8)
+    rows = []
+    for i in range(240):
+        lines = [pick.choice(["menu", "menu ", "imprint", "", "\r"]) for _ in range(3)] + [f"line {pick.randrange(900)}" for _ in range(4)]
+        rows.append((i, ("\r\n" if i % 3 else "\n").join(lines), pick.choice(["a", "b", None])))
+    rows += [(1000 + i, "only here\n\nand copied", "small") for i in range(2)] + [(1100 + i, f"menu\r\n\r\npage {i}", "small") for i in range(28)]
+    pages = defaultdict(set)
+    for _, text, site in rows:
+        pages[site].add(text)
+    blank = " \t\x0b\x0c\r"
+    counts = Counter((site, line) for site, texts in pages.items() for text in texts for line in {part.strip(blank) for part in text.split("\n")} if line)
+    cut = {(site, line) for (site, line), n in counts.items() if n >= 2 and n > 0.05 * len(pages[site])}
+    expected = {i: "\n".join(part for part in text.split("\n") if (site, part.strip(blank)) not in cut) for i, text, site in rows}
+    docs = spark.createDataFrame(rows, "doc_id long, text string, site string").selectExpr("*", "1 as lines_dropped", "2 as kept", "3 as own_text")
+    got = drop_boilerplate(docs, site_column="site").collect()
+    assert {r["doc_id"]: r["text"] for r in got} == expected and {(r["kept"], r["own_text"]) for r in got} == {(2, 3)}
+    assert expected[1000] == "only here\n\nand copied" and expected[1100] == "\r\npage 0"
+
+
 def test_boilerplate_is_relative_to_the_site(spark):
     rows = [(i, f"menu\nown line {i}", "a") for i in range(20)] + [(100 + i, "menu\nx" if i == 0 else f"line {i}", "b") for i in range(40)] + [(200, None, None)]
     got = {r["doc_id"]: r["text"] for r in drop_boilerplate(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
