@@ -12,19 +12,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geocluster.llm.boilerplate_lines import drop_boilerplate
-from geocluster.llm.components import sent_if_small, store
+from geocluster.operators.components import sent_if_small, store
 from geocluster.llm.decontamination import find_contamination
 from geocluster.llm.jobs import SOURCE_WEIGHTS
 from geocluster.llm.language_id import UNKNOWN, identify_languages, train_language_model
 from geocluster.llm.similar_documents import similar_documents
-from geocluster.llm.source_mixing import mix_sources
+from geocluster.llm.source_mixing import mix_sources, word_count
 from geocluster.sources.tables import table_path
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents in no known language: without letters, or no likelier in one language than in the others."""
-    found = identify_languages(docs, train_language_model(docs), keep=docs.columns)
-    return found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= 0.5)).select(*docs.columns)
+    own = docs.select(*[F.col(c).alias(f"own_{c}") for c in docs.columns])
+    found = identify_languages(own, train_language_model(docs), keep=own.columns, text_column="own_text")
+    found = found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= 0.5))
+    return found.select(*[F.col(f"own_{c}").alias(c) for c in docs.columns])
 
 
 def cut_boilerplate(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -35,21 +37,28 @@ def cut_boilerplate(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of each group of near copies, keep the document with the smallest id."""
+    """Of each group of near copies, keep the document with the smallest id, and one row of each id."""
+    repeated = store(docs.groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1").select("doc_id"), "repeated")
+    if not repeated.isEmpty():
+        several = docs.join(sent_if_small(repeated), "doc_id", "left_semi").groupBy("doc_id")
+        one = several.agg(F.min_by(F.struct(*docs.columns), F.xxhash64(*docs.columns)).alias("row")).select("row.*")
+        docs = store(docs.join(sent_if_small(repeated), "doc_id", "left_anti").select(*docs.columns).union(one), "one_of_each_id")
     copies = store(similar_documents(docs).where("component_id <> doc_id").select("doc_id"), "copies")
     return docs.join(sent_if_small(copies), "doc_id", "left_anti").select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that contain benchmark items."""
-    found = find_contamination(docs, spark.read.parquet(table_path(folder, "benchmark")))
+    """Drop documents that contain benchmark items of ten words or more; shorter ones occur in any text."""
+    items = spark.read.parquet(table_path(folder, "benchmark")).where(word_count(F.col("text")) >= 10)
+    found = find_contamination(docs, items)
     return docs.join(sent_if_small(store(found.select("doc_id").distinct(), "contaminated")), "doc_id", "left_anti").select(*docs.columns)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents of the mix, each with the number of ``copies`` to train on."""
-    mixed = store(mix_sources(docs, SOURCE_WEIGHTS).where("copies > 0").select("doc_id", "copies"), "mixed")
-    return docs.join(sent_if_small(mixed), "doc_id").select(*docs.columns, "copies")
+    """The documents of the mix, each with the number of ``copies`` to train on; equal ids get equal numbers."""
+    docs = docs.drop("copies")
+    mixed = mix_sources(docs, SOURCE_WEIGHTS).groupBy("doc_id").agg(F.max("copies").alias("copies")).where("copies > 0")
+    return docs.join(sent_if_small(store(mixed, "mixed")), "doc_id").select(*docs.columns, "copies")
 
 
 STAGES = [
