@@ -174,7 +174,13 @@ def nearest_by_model_column(
     return _restore_nan(found)
 
 
-def nearest_centre_column(kernel: str, centres: Sequence[tuple[int, tuple[float, ...]]], point: Sequence[str]) -> Column:
-    """``struct(distance, cluster_id)`` of the nearest centre for the named point columns."""
-    found = nearest_centre_udf(kernel, centres)(_null_mask(point), *[F.col(name) for name in point])
+def nearest_centre_column(
+    kernel: str, centres: Sequence[tuple[int, tuple[float, ...]]], point: Sequence[str], search=None
+) -> Column:
+    """``struct(distance, cluster_id)`` of the nearest centre for the named point columns.
+
+    ``search`` is the UDF that finds it, by default one that looks at every centre.
+    """
+    search = search or nearest_centre_udf(kernel, centres)
+    found = search(_null_mask(point), *[F.col(name) for name in point])
     return _restore_nan(found)

@@ -4,7 +4,8 @@ Any number of centres can be given. They are shipped to the tasks at most
 ``CENTRES_PER_BLOCK`` at a time, so what a task holds does not grow with the
 set. Nearly every set fits one block, and labelling is then a projection with
 no shuffle; a larger one takes a pass per block, which keeps the nearest
-centre so far. No code is generated per centre: an iterative fit compiles its
+centre so far. Sets of ``INDEXED_FROM`` geographic centres or more are searched
+by a tree instead of one by one, so blocks of them are larger. No code is generated per centre: an iterative fit compiles its
 step once and reuses it, whatever the centre values and whatever k.
 
 Ties go to the lowest ``cluster_id``: the structs compare by distance first,
@@ -22,6 +23,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from geocluster.functions.centre_index import indexed_centre_udf
 from geocluster.functions.nearest import nearest_centre_column
 from geocluster.functions.distance import (
     geo_distance_m,
@@ -34,6 +36,8 @@ from geocluster.functions.distance import (
 from geocluster.session import checkpoint_root
 
 CENTRES_PER_BLOCK = 100_000
+INDEXED_PER_BLOCK = 1_000_000
+INDEXED_FROM = 2_000
 
 
 @dataclass(frozen=True)
@@ -158,6 +162,8 @@ def _nearest_in_block(points: DataFrame, block: Sequence[Centre], geometry: Geom
     """``points`` with ``_nearest``, a ``struct(distance, cluster_id)`` of the nearest centre of one block."""
     if kernel == "vectorised":
         pairs = [(c.cluster_id, c.coords) for c in block]
+        if geometry is GEOGRAPHIC and len(block) >= INDEXED_FROM:
+            return points.withColumn("_nearest", nearest_centre_column(geometry.name, pairs, geometry.coords, indexed_centre_udf(pairs)))
         return points.withColumn("_nearest", nearest_centre_column(geometry.name, pairs, geometry.coords))
     if kernel == "expressions":
         row = centre_table(points.sparkSession, {0: block}, geometry).select("_centres")
@@ -170,7 +176,7 @@ def assign_nearest(
     centres: DataFrame | Sequence[Centre],
     geometry: Geometry = GEOGRAPHIC,
     kernel: str = "vectorised",
-    block_size: int = CENTRES_PER_BLOCK,
+    block_size: int | None = None,
 ) -> DataFrame:
     """``points`` with ``cluster_id`` and the distance to that centre (``geometry.distance_name``).
 
@@ -180,6 +186,8 @@ def assign_nearest(
     With more than ``block_size`` centres, the points and their nearest centre
     so far are checkpointed after each block.
     """
+    if block_size is None:
+        block_size = INDEXED_PER_BLOCK if geometry is GEOGRAPHIC and kernel == "vectorised" else CENTRES_PER_BLOCK
     labelled = None
     for block in centre_blocks(centres, geometry, block_size):
         if labelled is None:

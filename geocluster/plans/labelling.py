@@ -10,6 +10,8 @@ from geocluster.operators import aggregates
 from geocluster.operators.cleaning import clean_photos_2d
 from geocluster.operators.features import scale_features, time_of_year
 from geocluster.operators.assignment import GEOGRAPHIC, LATITUDE_ONLY, SPACE_SEASON, assign_nearest, center_distances
+from geocluster.operators.label_store import LabelStore
+from geocluster.operators.nearest_place import nearest_places
 from geocluster.operators.upsert import merge_photo_labels as merge_labels
 from geocluster.operators.upsert import read_label_table
 from geocluster.plans import inputs
@@ -93,6 +95,12 @@ def assign_photo_points_3d(spark: SparkSession, folder: str, set_id: str = "seas
     return labelled.select("photo_id", "latitude", "longitude", "taken_at", "cluster_id", "distance")
 
 
+def nearest_delivered_place(spark: SparkSession, folder: str) -> DataFrame:
+    """The delivered photo location nearest to each valid typed photo record, however many locations there are."""
+    found = nearest_places(inputs.points(spark, folder), inputs.photos_2d(spark, folder))
+    return found.select("photo_id", "latitude", "longitude", "taken_at", "place_latitude", "place_longitude", "distance_m")
+
+
 def outlier_photos(spark: SparkSession, folder: str, set_id: str = "city16", limit_m: float = 25_000.0) -> DataFrame:
     """Clean photos farther than ``limit_m`` from every centre of a stored set."""
     labelled = labelled_lines_2d(spark, folder, set_id).filter(F.col("distance_m") > limit_m)
@@ -181,3 +189,19 @@ def merge_photo_labels(spark: SparkSession, folder: str, set_id: str = "city16",
         photos = clean_photos_2d(delivered.where(year == delivery), keep=["ingested_at"])
         merge_labels(spark, table, assign_nearest(photos, centres, GEOGRAPHIC))
     return read_label_table(spark, table)
+
+
+def append_photo_labels(spark: SparkSession, folder: str, set_id: str = "city16", table: str | None = None) -> DataFrame:
+    """Keep the label table of ``merge_photo_labels`` by appending each year's deliveries, at a cost
+    that follows the delivery and not the table. Every delivery is followed by the compaction of one
+    bucket. Returns the table as a reader merges it."""
+    delivered = spread(skip_header_lines(tables.photo_lines(spark, folder)))
+    photos = clean_photos_2d(delivered, keep=["ingested_at"])
+    year = F.year(utc_date(F.col("ingested_at")))
+    labelled = assign_nearest(photos, inputs.centres(spark, folder, set_id), GEOGRAPHIC).withColumn("year", year)
+    labelled = stored(labelled, work_path(spark, "labelled-lines"))
+    store = LabelStore(spark, table or work_path(spark, "photo-label-store"))
+    for number, (delivery,) in enumerate(labelled.select("year").distinct().sort("year").collect()):
+        store.append(labelled.where(F.col("year") == delivery))
+        store.compact(number % store.buckets)
+    return store.read()
