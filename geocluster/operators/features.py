@@ -72,6 +72,15 @@ def scale_features(photos: DataFrame, bounds: DataFrame | None = None) -> DataFr
     ).drop(*BOUNDS_COLUMNS, "year_ms")
 
 
+def scale_features_within(photos: DataFrame, latitudes: tuple[float, float], longitudes: tuple[float, float]) -> DataFrame:
+    """Adds ``lat_s``, ``lon_s`` and ``season_s``, scaled by given bounds (low, high); values beyond them become 0 or 100."""
+    scaled = time_of_year(photos).drop("year_ms")
+    for name, column, (low, high) in (("lat_s", "latitude", latitudes), ("lon_s", "longitude", longitudes)):
+        value = scale_to_100(F.col(column), F.lit(low), F.lit(high))
+        scaled = scaled.withColumn(name, F.greatest(F.least(value, F.lit(100.0)), F.lit(0.0)))
+    return scaled
+
+
 def scale_centres(centres: DataFrame, bounds: DataFrame) -> DataFrame:
     """Centres in degrees scaled by the photos' bounds; ``season_s`` is kept as stored."""
     framed = with_bounds(centres, bounds)

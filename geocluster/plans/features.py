@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from fractions import Fraction
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geocluster.operators import aggregates, features
+from geocluster.operators.quantiles import exact_quantiles
 from geocluster.plans import inputs
 from geocluster.sources import tables
 
@@ -28,6 +32,20 @@ def scale_features(spark: SparkSession, folder: str) -> DataFrame:
     return scaled.select("photo_id", "latitude", "longitude", "taken_at", "lat_s", "lon_s", "season_s")
 
 
+def scale_features_robust(spark: SparkSession, folder: str, beyond: Fraction = Fraction(1, 200)) -> DataFrame:
+    """Like ``scale_features``, but with bounds that leave the share ``beyond`` of the records outside at
+    either end, so that a few far-away photos don't squeeze the whole region into a sliver."""
+    points = inputs.points(spark, folder)
+    places = points.select("latitude", "longitude").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        bounds = exact_quantiles(places, [(c, share) for c in ("latitude", "longitude") for share in (beyond, 1 - beyond)])
+    finally:
+        places.unpersist()
+    south, north, west, east = bounds or [0.0] * 4
+    scaled = features.scale_features_within(points, (south, north), (west, east))
+    return scaled.select("photo_id", "latitude", "longitude", "taken_at", "lat_s", "lon_s", "season_s")
+
+
 def unscale_coordinates(spark: SparkSession, folder: str) -> DataFrame:
     """Scaled coordinates turned back into degrees next to the originals (a round-trip check)."""
     points = inputs.points(spark, folder)

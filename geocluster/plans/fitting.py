@@ -11,6 +11,7 @@ import math
 from collections.abc import Sequence
 from functools import reduce
 
+import numpy as np
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,14 +29,16 @@ from geocluster.operators.centres import centres_to_degrees
 from geocluster.operators.convergence import centre_drift as drift
 from geocluster.operators.convergence import convergence, convergence_by_position
 from geocluster.operators.cleaning import clean_photos_2d
+from geocluster.operators.matching import cheapest_pairs
 from geocluster.operators.features import label_seasons, scale_features, time_of_year
 from geocluster.operators.seeding import seed_centers_2d as seed_2d
 from geocluster.operators.seeding import seed_centers_3d as seed_3d
 from geocluster.operators.seeding import seed_locations_by_group
+from geocluster.operators.spread_seeding import spread_seeds
 from geocluster.plans import inputs
 from geocluster.session import work_path
 from geocluster.plans.labelling import labelled_lines_3d
-from geocluster.sinks.tables import stored
+from geocluster.sinks.tables import replace_table, stored
 from geocluster.sinks.text import read_assignments, read_centers, saved_centres, write_assignments, write_centers
 from geocluster.sources.text_lines import read_text_lines
 from geocluster.sources import tables
@@ -305,6 +308,37 @@ def write_centers_3d(spark: SparkSession, folder: str, set_id: str = "season12",
     return read_centers(spark, output, with_label=True)
 
 
+def spread_seeds_2d(spark: SparkSession, folder: str, k: int = K, seed: int = SEED) -> DataFrame:
+    """Starting centres spread over all places where photos gather, with the cost they start from."""
+    return spread_seeds(inputs.photos_2d(spark, folder), k, seed)
+
+
+def stable_hotspot_ids(
+    spark: SparkSession, folder: str, set_id: str = "city16", k: int = K, seed: int = SEED, output: str | None = None
+) -> DataFrame:
+    """Whole job: refit the hotspots and give each the id of the known hotspot it continues, so that
+    maps and reports stay comparable. Pairs have the least possible sum of distances; hotspots left
+    over get new ids. The result is saved as a centre set."""
+    fitted = fit_hotspots_2d(inputs.photos_2d(spark, folder), k, seed).centres
+    known = inputs.geo_centres(spark, folder, set_id)
+    moved = np.array([[GEOGRAPHIC.distance_py(f.coords, c.coords) for c in known] for f in fitted]).reshape(len(fitted), len(known))
+    partner = dict(cheapest_pairs(moved)) if moved.size else {}
+    new = iter(range(max((c.cluster_id for c in known), default=-1) + 1, 1 << 31))
+    rows = []
+    for i, centre in enumerate(fitted):
+        old = known[partner[i]] if i in partner else None
+        seen = (old.cluster_id, *old.coords, float(moved[i, partner[i]])) if old else (next(new), None, None, None)
+        rows.append((seen[0], *centre.coords, centre.n, *seen[1:]))
+    schema = (
+        "cluster_id int, latitude double, longitude double, n_photos bigint, "
+        "known_latitude double, known_longitude double, moved_m double"
+    )
+    centres = spark.createDataFrame(rows, schema)
+    saved = centres.select(F.lit(f"{set_id}_refit").alias("set_id"), "cluster_id", "latitude", "longitude", F.lit(None).cast("double").alias("season_s"))
+    replace_table(saved, output or work_path(spark, "hotspot-centres"))
+    return centres
+
+
 # --- sweeps and partial fits -----------------------------------------------------------------------
 
 

@@ -10,6 +10,7 @@ from geocluster.operators import aggregates
 from geocluster.operators.cleaning import clean_photos_2d
 from geocluster.operators.features import scale_features, time_of_year
 from geocluster.operators.assignment import GEOGRAPHIC, LATITUDE_ONLY, SPACE_SEASON, assign_nearest, center_distances
+from geocluster.operators.busy_seasons import busy_seasons
 from geocluster.operators.label_store import LabelStore
 from geocluster.operators.nearest_place import nearest_places
 from geocluster.operators.upsert import merge_photo_labels as merge_labels
@@ -143,6 +144,11 @@ def seasonal_profile_by_cluster(spark: SparkSession, folder: str, set_id: str =
     return aggregates.seasonal_profile(_timed_labelled(spark, folder, set_id))
 
 
+def hotspot_busy_seasons(spark: SparkSession, folder: str, set_id: str = "city16") -> DataFrame:
+    """Every busy season of each stored hotspot; one average date misleads where a place is busy twice a year."""
+    return busy_seasons(assign_nearest(inputs.photos_3d(spark, folder), inputs.centres(spark, folder, set_id), GEOGRAPHIC))
+
+
 def label_photos_with_centres(
     spark: SparkSession, folder: str, set_id: str = "city16", output: str | None = None
 ) -> DataFrame:
