@@ -21,6 +21,7 @@ from geocluster.operators.components import store
 
 RUN = 16
 MINIMISER_WORDS = 8
+PLACED = "window long, id long, start_word long, more array<long>"
 
 
 def _slide(values: np.ndarray, width: int, pick) -> np.ndarray:
@@ -79,7 +80,11 @@ def _shared(batches):
 
 
 def _windows(least: int):
-    """Hashes and places of all windows of ``least`` words whose minimiser is followed by words that recur."""
+    """Hashes and places of all windows of ``least`` words whose minimiser is followed by words that recur.
+
+    A window that a text holds several times is one row with ``more`` places, so a
+    text that repeats itself does not crowd its window.
+    """
 
     def run(batches):
         for rows, data, offsets in by_block(batches, "text"):
@@ -92,7 +97,12 @@ def _windows(least: int):
             at = np.flatnonzero((reached == lowest) & (lowest > 0))
             text = np.searchsorted(words.firsts, at, "right") - 1
             window = rolling_hashes(words, least)[at].view(np.int64)
-            yield pa.record_batch([window, rows.column("id").take(pa.array(text)), at - words.firsts[text]], names=["window", "id", "start_word"])
+            order = np.lexsort((at, window, text))
+            window, text, start = window[order], text[order], (at - words.firsts[text])[order]
+            new = np.r_[True, (text[1:] != text[:-1]) | (window[1:] != window[:-1])][: len(at)]
+            others = np.r_[0, np.cumsum(~new)][np.r_[np.flatnonzero(new), len(new)]]
+            more = pa.ListArray.from_arrays(pa.array(others, pa.int32()), pa.array(start[~new]), mask=pa.array(np.diff(others) == 0))
+            yield pa.record_batch([window[new], rows.column("id").take(pa.array(text[new])), start[new], more], names=["window", "id", "start_word", "more"])
 
     return run
 
@@ -110,9 +120,10 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: s
     suffixes = docs.mapInArrow(_suffixes(least), "following long, id long")
     suffixes = suffixes.repartition("following").sortWithinPartitions("following", "id").mapInArrow(_shared, "following long, id long")
     suffixes = store(suffixes.groupBy("id").agg(F.collect_set("following").alias("suffixes")), "suffixes")
-    windows = docs.join(suffixes, "id").mapInArrow(_windows(least), "window long, id long, start_word long")
-    windows = windows.repartition("window").sortWithinPartitions("window", "id").mapInArrow(_shared, "window long, id long, start_word long")
-    found = windows.select("id", "start_word", (F.col("start_word") + least).alias("end_word")).distinct()
+    windows = docs.join(suffixes, "id").mapInArrow(_windows(least), PLACED)
+    windows = windows.repartition("window").sortWithinPartitions("window", "id").mapInArrow(_shared, PLACED)
+    places = F.concat(F.array("start_word"), F.coalesce("more", F.array().cast("array<long>")))
+    found = windows.select("id", F.explode(places).alias("start_word")).select("id", "start_word", (F.col("start_word") + least).alias("end_word")).distinct()
     in_order = Window.partitionBy("id").orderBy("start_word", "end_word")
     reached = F.max("end_word").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     found = found.withColumn("new", F.coalesce((F.col("start_word") > reached).cast("int"), F.lit(1)))

@@ -69,7 +69,7 @@ def test_components_of_a_long_chain(spark):
 
 
 def test_repeated_passages_equal_brute_force(spark):
-    texts = dict(enumerate(texts_with_copies(2)))
+    texts = dict(enumerate([*texts_with_copies(2), "own words first " + "again and " * 90, "again and " * 40 + "other words last", "once more " * 60]))
     words = {i: t.split() for i, t in texts.items()}
     owners = defaultdict(set)
     for i, w in words.items():
