@@ -145,6 +145,10 @@ def character_runs(characters: np.ndarray, words: Words, chosen: np.ndarray, len
 
 
 def by_block(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
-    """``text_blocks`` of every batch in turn."""
+    """``text_blocks`` of every batch in turn.
+
+    Python workers stay for later tasks, so the memory that Arrow holds back is returned at the end.
+    """
     for batch in batches:
         yield from text_blocks(batch, column)
+    pa.default_memory_pool().release_unused()
