@@ -25,6 +25,7 @@ from geocluster.operators.assignment import (
     assign_nearest,
     centres_from_rows,
 )
+from geocluster.operators.bounded_kmeans import fit_with_bounds
 from geocluster.operators.centres import centres_to_degrees
 from geocluster.operators.convergence import centre_drift as drift
 from geocluster.operators.convergence import convergence, convergence_by_position
@@ -197,6 +198,23 @@ def kmeans_3d(spark: SparkSession, folder: str, set_id: str = "season12") -> Dat
     return _space_season_output(spark, result, bounds, "intended", with_steps=True)
 
 
+def bounded_kmeans_3d(spark: SparkSession, folder: str, set_id: str = "season12") -> DataFrame:
+    """The fit of ``kmeans_3d`` without comparing photos that can't have changed their cluster.
+
+    Each centre comes with ``skipped_share``: how much of the comparisons of
+    photos with centres the whole fit saved.
+    """
+    photos, scaled, bounds = _fit_inputs_3d(spark, folder)
+    try:
+        start = inputs.space_season_centres(spark, folder, set_id, bounds)
+        result, work = fit_with_bounds(scaled, start, MAX_STEPS, SPACE_SEASON_TOL)
+    finally:
+        photos.unpersist()
+    skipped = 1 - sum(w.compared for w in work) / max(sum(w.photos for w in work), 1)
+    centres = _space_season_output(spark, result, bounds, "intended", with_steps=True)
+    return centres.withColumn("skipped_share", F.lit(skipped))
+
+
 def kmeans_3d_as_written(spark: SparkSession, folder: str, set_id: str = "season12") -> DataFrame:
     """The original 3-D fit: one latitude-only step from the stored centres, time averaged arithmetically."""
     photos, scaled, bounds = _fit_inputs_3d(spark, folder)
