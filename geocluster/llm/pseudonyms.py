@@ -1,7 +1,7 @@
 """Replacing personal numbers, dates and addresses by pseudonyms of the same format.
 
-Found values are checked first: card numbers by their check digit, dates and IP
-addresses by their ranges. Each is then permuted with a secret key by a Feistel
+Found values are checked first: card numbers by their grouping, first digits and
+check digit, dates and IP addresses by their ranges. Each is then permuted with a secret key by a Feistel
 network. The same value gets the same pseudonym in every document, two values
 never share one, and the holder of the key could undo it. Pseudonyms keep the
 format: length, separators, letter case, and a correct check digit or date.
@@ -21,11 +21,14 @@ SOCIAL = r"(?<![\w.-])\d{3}-\d{2}-\d{4}(?![\w-])"
 ADDRESS = r"(?<![\w.-])\d{1,3}(?:\.\d{1,3}){3}(?![\w-]|\.\d)"
 DATE = r"(?<![\w.-])(?:\d{4}-\d{2}-\d{2}|\d{2}[./]\d{2}[./]\d{4})(?![\w-])"
 _OTHERS = "|".join([EMAIL, PHONE, SOCIAL, ADDRESS, DATE])
-# International numbers, and rows of digits that may hold cards; both end before a value of another kind.
+# International numbers, and rows of four-digit groups that may hold cards; both end before a value of another kind.
 ABROAD = rf"(?<![\w.-])\+[1-9](?:(?:[ ./()-]{{1,3}}(?!{_OTHERS}))?\d){{6,14}}(?![\w-]|\.\d)"
-DIGITS = rf"(?<![\d.-])\d(?:(?:[ -](?!{_OTHERS}))?\d){{12,}}+"
-ANY = "|".join([EMAIL, PHONE, ABROAD, SOCIAL, DIGITS, ADDRESS, DATE])
-USUAL_CARD = r"^[ -]?(?:\d{13,19}|\d{4}([ -])\d{4}\1\d{4}\1\d{4}|\d{4}([ -])\d{6}\2\d{4,5})$"
+ROW = "|".join(rf"\d{{4}}(?:{gap}(?!{_OTHERS})\d{{4}}(?!\d)){{3,}}+" for gap in " -")
+# Card numbers are unbroken, in fours, or in groups of 4, 6 and then 4 or 5 digits.
+CARD = rf"(?<![\d.-])(?:\d{{13,19}}(?!\d)|{ROW}|3\d{{3}} \d{{6}} \d{{4,5}}(?!\d)|3\d{{3}}-\d{{6}}-\d{{4,5}}(?!\d))"
+ANY = "|".join([EMAIL, PHONE, ABROAD, SOCIAL, CARD, ADDRESS, DATE])
+# First digits that card networks use.
+CARD_START = "^(?:[3-6]|2[2-7])"
 # Dates are permuted within 270 x 270 days from here on, up to 2099-08-04.
 FIRST_DAY, DAYS = "1900-01-01", 270
 _ALPHABETS = ("0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ")
@@ -71,7 +74,7 @@ def _check_sum(digits: Column) -> Column:
 
 def _is_card(text: Column) -> Column:
     digits = F.regexp_replace(text, r"\D", "")
-    return F.when(F.length(digits).between(13, 19), _check_sum(digits) % 10 == 0).otherwise(False)
+    return F.when(F.length(digits).between(13, 19) & digits.rlike(CARD_START), _check_sum(digits) % 10 == 0).otherwise(False)
 
 
 def _once(value: Column, use) -> Column:
@@ -80,34 +83,24 @@ def _once(value: Column, use) -> Column:
 
 
 def _pieces(found: Column) -> Column:
-    """A found value as an array; a row of digits is cut so that each card number in it stands alone.
-
-    The check digit decides which neighbouring groups make up a card. Unbroken
-    numbers and the usual groupings go first, then the longest.
-    """
+    """A found value as an array; a row of four-digit groups is cut so that each card number in it stands alone."""
 
     def cut(groups: Column) -> Column:
-        text = lambda i, n: F.array_join(F.slice(groups, i + 1, n), "")
-        sizes = lambda i: F.sequence(F.lit(1), F.least(F.lit(19), F.size(groups) - i))
-        usual = F.transform(groups, lambda _, i: F.coalesce(F.array_max(F.filter(sizes(i), lambda n: (n <= 4) & text(i, n).rlike(USUAL_CARD) & _is_card(text(i, n)))), F.lit(0)))
+        text = lambda first, n: F.array_join(F.slice(groups, first + 1, n), "")
 
-        def with_others(usual: Column) -> Column:
-            free = lambda i, n: F.forall(F.slice(usual, i + 1, n), lambda x: x == 0)
-            other = lambda i: F.array_max(F.filter(sizes(i), lambda n: free(i, n) & _is_card(text(i, n))))
-            return F.transform(usual, lambda x, i: F.when(x > 0, x).otherwise(F.coalesce(other(i), F.lit(1))))
+        def step(done: Column, i: Column) -> Column:
+            more = F.struct((i + 4).alias("next"), F.concat(done["cards"], F.array(i)).alias("cards"))
+            return F.when((i >= done["next"]) & _is_card(text(i, F.lit(4))), more).otherwise(done)
 
-        def joined(counts: Column) -> Column:
-            def step(done: Column, i: Column) -> Column:
-                n = F.get(counts, i)
-                more = F.struct((i + n).alias("next"), F.concat(done["pieces"], F.array(text(i, n))).alias("pieces"))
-                return F.when(i < done["next"], done).otherwise(more)
+        def around(cards: Column) -> Column:
+            end = lambda k: F.when(k > 0, F.get(cards, k - 1) + 4).otherwise(0)
+            with_gaps = F.flatten(F.transform(cards, lambda card, k: F.array(text(end(k), card - end(k)), text(card, F.lit(4)))))
+            return F.concat(with_gaps, F.array(text(end(F.size(cards)), F.size(groups))))
 
-            start = F.struct(F.lit(0).alias("next"), F.array().cast("array<string>").alias("pieces"))
-            return F.aggregate(F.sequence(F.lit(0), F.size(groups) - 1), start, step, lambda done: done["pieces"])
+        start = F.struct(F.lit(0).alias("next"), F.array().cast("array<int>").alias("cards"))
+        return _once(F.aggregate(F.sequence(F.lit(0), F.size(groups) - 4), start, step, lambda done: done["cards"]), around)
 
-        return _once(_once(usual, with_others), joined)
-
-    return F.when(found.rlike(r"^\d(?:[ -]?\d){12,}+$"), _once(F.split(found, "(?=[ -])"), cut)).otherwise(F.array(found))
+    return F.when(found.rlike(f"^(?:{ROW})$"), _once(F.split(found, "(?=[ -])"), cut)).otherwise(F.array(found))
 
 
 def _card(found: Column, key: str) -> Column:
@@ -131,14 +124,28 @@ def _address(found: Column, key: str) -> Column:
 
 
 def _date(found: Column, key: str) -> Column:
-    replaced = None
+    """A date of the same form. With slashes, it is read day first if it can be, and so is its pseudonym.
+
+    A date that can only be read month first is moved on until its pseudonym
+    can't be read day first either, so that no two dates share one. Two of
+    five days lie in the wrong part of a month, so forty moves are plenty.
+    """
+    date = lambda day: F.date_add(F.lit(FIRST_DAY).cast("date"), day.cast("int"))
+    late = lambda day: F.dayofmonth(date(day)) > 12
+
+    def moved(day: Column) -> Column:
+        parts = permute(F.array(F.floor(day / DAYS), day % DAYS), F.array_repeat(F.lit(DAYS).cast("long"), 2), key, "date")
+        return _once(parts, lambda x: F.get(x, F.lit(0)) * DAYS + F.get(x, F.lit(1)))
+
+    replaced = []
     for pattern in ("yyyy-MM-dd", "dd.MM.yyyy", "dd/MM/yyyy", "MM/dd/yyyy"):
-        day = F.datediff(F.try_to_timestamp(found, F.lit(pattern)).cast("date"), F.lit(FIRST_DAY).cast("date"))
-        moved = permute(F.array(F.floor(day / DAYS), (day % DAYS).cast("long")), F.array_repeat(F.lit(DAYS).cast("long"), 2), key, "date")
-        value = F.date_format(F.date_add(F.lit(FIRST_DAY).cast("date"), (F.get(moved, F.lit(0)) * DAYS + F.get(moved, F.lit(1))).cast("int")), pattern)
-        value = F.when(day.between(0, DAYS * DAYS - 1), value)
-        replaced = value if replaced is None else F.coalesce(replaced, value)
-    return replaced
+        day = F.datediff(F.try_to_timestamp(found, F.lit(pattern)).cast("date"), F.lit(FIRST_DAY).cast("date")).cast("long")
+        fits, new = day.between(0, DAYS * DAYS - 1), moved
+        if pattern == "MM/dd/yyyy":
+            fits = fits & late(day)
+            new = lambda day: F.aggregate(F.sequence(F.lit(1), F.lit(40)), moved(day), lambda now, _: F.when(late(now), now).otherwise(moved(now)))
+        replaced.append(F.when(fits, F.date_format(date(new(day)), pattern)))
+    return F.coalesce(*replaced)
 
 
 def _email(found: Column, key: str) -> Column:
