@@ -14,11 +14,11 @@ from geocluster.llm.pseudonyms import pseudonymise
 from geocluster.llm.quality_classifier import score_quality, train_quality_model
 from geocluster.llm.quality_rules import judge_quality, language_references
 from geocluster.llm.repeated_passages import repeated_passages
-from geocluster.llm.sampling import held_out
+from geocluster.llm.sampling import bounded_sample, held_out
 from geocluster.llm.simhash import simhash_duplicates
 from geocluster.llm.similar_documents import similar_documents
 from geocluster.llm.source_mixing import mix_sources
-from geocluster.llm.url_filter import judge_urls
+from geocluster.llm.url_filter import judge_urls, label_by_text
 from geocluster.sources.tables import table_path
 
 SOURCE_WEIGHTS = [5.0, 2.0, 1.0]
@@ -83,8 +83,9 @@ def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether to crawl each page's URL."""
-    return judge_urls(_table(spark, folder, "pages"), URL_RULES)
+    """Whether to crawl each page's URL, judging by the texts of about 20,000 pages already fetched."""
+    pages = _table(spark, folder, "pages")
+    return judge_urls(pages, URL_RULES, label_by_text(bounded_sample(pages, "page_id", 20_000)))
 
 
 def simhash_documents(spark: SparkSession, folder: str) -> DataFrame:

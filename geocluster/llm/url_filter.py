@@ -3,8 +3,10 @@
 A rule is a host and the start of a path, such as ``example.net/en/``. It fits
 the host and all its subdomains. URLs that no rule fits are judged by
 gradient-boosted trees that learned from labelled URLs: length, depth, share of
-digits, entropy of the characters, number of parameters, and how often URLs of
-the same suffix were blocked. Everything is built-in functions and Spark ML.
+digits, entropy of the characters, number of parameters, and how often other
+URLs of the same suffix were bad. Labels come from pages already fetched: a URL
+is bad when its page has too little text or mostly repeats itself. Everything is
+built-in functions and Spark ML.
 """
 
 from __future__ import annotations
@@ -15,10 +17,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geocluster.llm.sampling import bounded_sample
+from geocluster.operators.components import sent_if_small, store
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _PARTS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
-FEATURES = ["length", "depth", "digit_share", "entropy", "parameters", "host_parts", "hyphens", "suffix_blocked"]
+FEATURES = ["length", "depth", "digit_share", "entropy", "parameters", "host_parts", "hyphens", "suffix_bad"]
 
 
 def url_host(url: Column) -> Column:
@@ -63,32 +66,59 @@ def lexical_features(urls: DataFrame) -> DataFrame:
     )
 
 
-def judge_urls(pages: DataFrame, rules: dict[str, str], id_column: str = "page_id", url_column: str = "url", sample: int = 20_000, trees: int = 10, depth: int = 4) -> DataFrame:
+def page_words(html: Column) -> Column:
+    """The words of a page's text, without scripts, styles, comments, menus and footers."""
+    unread = r"(?is)<(script|style|nav|header|footer|aside)\b[^>]*+>.*?</\1\s*+>|<!--.*?-->|<[^>]*+>"
+    return F.regexp_extract_all(F.regexp_replace(html, unread, " "), F.lit(r"[^\x20\x09-\x0D]+"), F.lit(0))
+
+
+def label_by_text(pages: DataFrame, html_column: str = "html", shortest: int = 50) -> DataFrame:
+    """``pages`` with ``bad``: whether a page has fewer than ``shortest`` words, or over half of its three-word runs repeat others.
+
+    Pages without HTML were not fetched and are left out.
+    """
+    rows = pages.where(F.col(html_column).isNotNull()).withColumn("_words", page_words(F.col(html_column)))
+    run = lambda word, i: F.xxhash64(word, F.get("_words", i + 1), F.get("_words", i + 2))
+    rows = rows.withColumn("_runs", F.slice(F.transform("_words", run), F.lit(1), F.greatest(F.size("_words") - 2, F.lit(0))))
+    repeats = 2 * F.size(F.array_distinct("_runs")) < F.size("_runs")
+    return rows.withColumn("bad", (F.size("_words") < shortest) | repeats).drop("_words", "_runs")
+
+
+def _suffix_shares(labelled: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``labelled`` with the share of bad URLs of its suffix in the other folds; then (of, suffix_bad) over all of them."""
+    counts = labelled.groupBy("suffix", "fold").agg(F.sum("label").alias("bad"), F.count("*").alias("n"))
+    share = lambda bad, n: ((bad + 1) / (n + 2)).alias("suffix_bad")
+    whole = counts.groupBy("suffix").agg(F.sum("bad").alias("all_bad"), F.sum("n").alias("all_n"))
+    others = counts.join(whole, "suffix").select("suffix", "fold", share(F.col("all_bad") - F.col("bad"), F.col("all_n") - F.col("n")))
+    return labelled.join(others, ["suffix", "fold"]), whole.select(F.col("suffix").alias("of"), share(F.col("all_bad"), F.col("all_n")))
+
+
+def judge_urls(pages: DataFrame, rules: dict[str, str], labelled: DataFrame | None = None, id_column: str = "page_id", url_column: str = "url", sample: int = 20_000, trees: int = 10, depth: int = 4) -> DataFrame:
     """The id, host, path, rule and verdict (``allow`` or ``block``) of each URL.
 
-    The trees learn from the URLs that rules decide: all of them, or about
-    ``sample`` chosen by a hash of the id. When these carry fewer than two
-    verdicts there is nothing to learn, and other URLs are allowed. Null URLs and
-    those without ``://`` have empty hosts and paths, fit no rule, and are judged
-    by the trees like others. Repeated rows stay, other columns are ignored.
+    The trees learn from ``labelled`` (url, bad): all of its rows, or about
+    ``sample`` chosen by a hash of the URL. Without rows of both kinds there is
+    nothing to learn, and URLs that no rule fits are allowed. Null URLs and those
+    without ``://`` have empty hosts and paths, fit no rule, and are judged by
+    the trees like others. Repeated rows stay, other columns are ignored.
     """
+
+    def described(urls: DataFrame) -> DataFrame:
+        return lexical_features(urls.withColumn("host", url_host(F.col("url"))).withColumn("path", url_path(F.col("url"))))
+
     urls = pages.select(F.col(id_column).alias("id"), F.col(url_column).alias("url"))
-    urls = urls.withColumn("host", url_host(F.col("url"))).withColumn("path", url_path(F.col("url")))
-    urls = lexical_features(urls.withColumn("found", matching_rule(rules)))
-    labelled = bounded_sample(urls.where("found is not null"), "id", sample).withColumn("label", (F.col("found.verdict") == "block").cast("double"))
-    suffixes = labelled.groupBy("suffix").agg(((F.sum("label") + 1) / (F.count("*") + 2)).alias("blocked"), F.min("label").alias("low"), F.max("label").alias("high"))
-    suffixes = suffixes.withColumnRenamed("suffix", "of").cache()
-    seen = suffixes.agg(F.min("low"), F.max("high")).first()
+    urls = described(urls).withColumn("found", matching_rule(rules))
     rule, verdict = F.col("found.rule").alias("rule"), F.col("found.verdict")
     columns = [F.col("id").alias(id_column), "host", "path", rule]
-    if seen[0] == seen[1]:
+    if labelled is not None:
+        labelled = labelled.select("url", F.col("bad").cast("double").alias("label")).where("url is not null and label is not null")
+        labelled = store(described(labelled).withColumn("fold", F.pmod(F.xxhash64("url"), F.lit(5))), "labelled_urls")
+    if labelled is None or labelled.select("label").distinct().count() < 2:
         return urls.select(*columns, F.coalesce(verdict, F.lit("allow")).alias("verdict"))
 
-    def with_vector(rows: DataFrame) -> DataFrame:
-        rows = rows.join(suffixes.select("of", "blocked"), F.col("suffix") == F.col("of"), "left")
-        rows = rows.withColumn("suffix_blocked", F.coalesce("blocked", F.lit(0.5)))
-        return VectorAssembler(inputCols=FEATURES, outputCol="features").transform(rows)
-
-    model = GBTClassifier(maxIter=trees, maxDepth=depth, seed=7).fit(with_vector(labelled))
-    judged = model.transform(with_vector(urls))
+    vector = VectorAssembler(inputCols=FEATURES, outputCol="features")
+    known, suffixes = _suffix_shares(bounded_sample(labelled, "url", sample))
+    model = GBTClassifier(maxIter=trees, maxDepth=depth, seed=7).fit(vector.transform(known))
+    judged = urls.join(sent_if_small(store(suffixes, "suffixes")), F.col("suffix") == F.col("of"), "left")
+    judged = model.transform(vector.transform(judged.withColumn("suffix_bad", F.coalesce("suffix_bad", F.lit(0.5)))))
     return judged.select(*columns, F.coalesce(verdict, F.when(F.col("prediction") == 1, "block").otherwise("allow")).alias("verdict"))
