@@ -28,6 +28,8 @@ _KIND[[9, 10, 11, 12, 13, 32]] = 0
 _KIND[97:123], _KIND[65:91], _KIND[48:58], _KIND[list(SYMBOLS)] = 1, 2, 3, 4
 _KIND[128:192], _KIND[192:] = -1, 6
 WORD_BITS = 16
+# Counts are added up in slices of this many, so that one common language is spread over many tasks.
+SLICE = 1 << 10
 
 
 def _kinds(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -44,25 +46,28 @@ def _word_slots(words: Words) -> np.ndarray:
 
 
 def _shares(batches) -> Iterator[pa.RecordBatch]:
-    """This partition's counts for each language: kinds of characters, then words by slot."""
-    totals: dict = defaultdict(lambda: np.zeros(KINDS + (1 << WORD_BITS), np.int64))
+    """This partition's counts for each language, in slices: kinds of characters first, then words by slot."""
+    totals: dict = defaultdict(lambda: np.zeros(SLICE + (1 << WORD_BITS), np.int64))
     for rows, data, offsets in by_block(batches, "text"):
         words, kinds = find_words(data, offsets), _kinds(data, offsets)
         slots = _word_slots(words)
         for i, language in enumerate(rows.column("lang").to_pylist()):
             own = totals[language]
             own[:KINDS] += kinds[i]
-            np.add.at(own, KINDS + slots[words.firsts[i] : words.firsts[i + 1]], 1)
+            np.add.at(own, SLICE + slots[words.firsts[i] : words.firsts[i + 1]], 1)
     for language, own in totals.items():
-        yield pa.record_batch([pa.array([language], pa.string()), pa.array([own.tobytes()], pa.binary())], names=["lang", "counts"])
+        parts = [(i, part.tobytes()) for i, part in enumerate(own.reshape(-1, SLICE)) if part.any()]
+        if parts:
+            slices, counts = zip(*parts)
+            yield pa.record_batch([pa.array([language] * len(parts)), pa.array(slices, pa.int32()), pa.array(counts, pa.binary())], names=["lang", "slice", "counts"])
 
 
 def _add(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total = np.zeros(KINDS + (1 << WORD_BITS), np.int64)
+    total = np.zeros(SLICE, np.int64)
     for batch in batches:
         for value in batch.column("counts"):
             total += np.frombuffer(value.as_buffer(), np.int64)
-    yield pa.record_batch([pa.array([key[0].as_py()], pa.string()), pa.array([total.tobytes()], pa.binary())], names=["lang", "counts"])
+    yield pa.record_batch([pa.array([key[0].as_py()], pa.string()), pa.array([key[1].as_py()], pa.int32()), pa.array([total.tobytes()], pa.binary())], names=["lang", "slice", "counts"])
 
 
 def language_references(docs: DataFrame, text_column: str = "text", language_column: str = "lang", common_words: int = 60) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -72,11 +77,13 @@ def language_references(docs: DataFrame, text_column: str = "text", language_col
     without words make no reference. Size is fixed per language.
     """
     docs = docs.select(F.col(language_column).alias("lang"), F.col(text_column).alias("text")).where("lang is not null and text is not null")
-    sums = docs.mapInArrow(_shares, "lang string, counts binary").groupBy("lang").applyInArrow(_add, "lang string, counts binary")
+    schema = "lang string, slice int, counts binary"
+    totals: dict = defaultdict(lambda: np.zeros((1 + (1 << WORD_BITS) // SLICE, SLICE), np.int64))
+    for row in docs.mapInArrow(_shares, schema).groupBy("lang", "slice").applyInArrow(_add, schema).collect():
+        totals[row["lang"]][row["slice"]] = np.frombuffer(row["counts"], np.int64)
     references = []
-    for row in sorted(sums.collect()):
-        counts = np.frombuffer(row["counts"], np.int64)
-        kinds, slots = counts[:KINDS], counts[KINDS:]
+    for language in sorted(totals):
+        kinds, slots = totals[language][0, :KINDS], totals[language][1:].ravel()
         if not slots.sum():
             continue
         top = np.sort(np.argsort(-slots, kind="stable")[:common_words])
