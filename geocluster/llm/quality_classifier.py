@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from geocluster.llm.sampling import bounded_sample
 from geocluster.llm.sharing import shared
 from geocluster.llm.words import by_block, character_runs, character_starts, find_words
-from geocluster.operators.components import store
+from geocluster.operators.components import sent_if_small, store
 
 FEATURE_BITS = 18
 DOUBLED_MARKS = 8
@@ -103,7 +103,8 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, id_column: str = "do
     """
     labels = labels.select(F.col(id_column).alias("id"), F.col(label_column).cast("int").alias("good")).where("good in (0, 1)")
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).where("text is not null")
-    rows = rows.join(bounded_sample(labels, "id", sample), "id").withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int"))
+    labelled = store(bounded_sample(labels, "id", sample), "labelled")
+    rows = rows.join(sent_if_small(labelled), "id").withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int"))
     rows = store(rows.mapInArrow(_sample_features, "good int, shard int, slots array<int>"), "features")
     counts = rows.select("good", F.explode("slots").alias("slot")).groupBy("slot").agg(F.sum("good").alias("good"), F.count("*").alias("n")).toArrow()
     if not counts.num_rows:
