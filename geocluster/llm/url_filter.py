@@ -77,11 +77,15 @@ def label_by_text(pages: DataFrame, html_column: str = "html", shortest: int = 5
 
     Pages without HTML were not fetched and are left out.
     """
-    rows = pages.where(F.col(html_column).isNotNull()).withColumn("_words", page_words(F.col(html_column)))
-    run = lambda word, i: F.xxhash64(word, F.get("_words", i + 1), F.get("_words", i + 2))
-    rows = rows.withColumn("_runs", F.slice(F.transform("_words", run), F.lit(1), F.greatest(F.size("_words") - 2, F.lit(0))))
-    repeats = 2 * F.size(F.array_distinct("_runs")) < F.size("_runs")
-    return rows.withColumn("bad", (F.size("_words") < shortest) | repeats).drop("_words", "_runs")
+
+    def judged(words: Column) -> Column:
+        runs = F.transform(words, lambda word, i: F.xxhash64(word, F.get(words, i + 1), F.get(words, i + 2)))
+        distinct = F.size(F.array_distinct(F.slice(runs, F.lit(1), F.greatest(F.size(words) - 2, F.lit(0)))))
+        return (F.size(words) < shortest) | (2 * distinct < F.size(words) - 2)
+
+    # The words go through a one-element array, so that they are found once and not again for every run.
+    bad = F.get(F.transform(F.array(page_words(F.col(html_column))), judged), F.lit(0))
+    return pages.where(F.col(html_column).isNotNull()).withColumn("bad", bad)
 
 
 def _suffix_shares(labelled: DataFrame) -> tuple[DataFrame, DataFrame]:
