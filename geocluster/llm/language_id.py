@@ -22,6 +22,7 @@ from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 from geocluster.llm.sampling import bounded_sample
 from geocluster.llm.sharing import shared
 from geocluster.llm.words import Words, by_block, character_runs, character_starts, find_words, text_blocks
+from geocluster.operators.components import store
 
 LONGEST = 4
 UNKNOWN = "und"
@@ -99,6 +100,7 @@ def train_language_model(labelled: DataFrame, text_column: str = "text", languag
     counts = labelled.select(number.alias("language"), "text").mapInArrow(_count, "length int, hash long, language int, n long")
     by_language = [F.sum(F.when(F.col("language") == i, F.col("n")).otherwise(0)).alias(f"n{i}") for i in range(len(languages))]
     counts = counts.groupBy("length", "hash").agg(F.sum("n").alias("n"), *by_language).where("n > 1")
+    counts = store(counts, "language_counts")
     parts = []
     for length in range(LONGEST + 1):
         table = counts.where(F.col("length") == length).orderBy(F.desc("n"), "hash").limit(entries).toArrow()
