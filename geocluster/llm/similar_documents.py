@@ -7,7 +7,10 @@ threshold. It follows the token-group method:
 1. Documents with equal sets become one entry.
 2. Counts of all shingles and words, in a fixed number of counters, order the
    shingles from rare to common. Two similar sets must share several of their
-   rarest shingles, so only those (about a quarter of a set) are looked up.
+   rarest shingles, so only those (about a quarter of a set) are looked up. The
+   smaller of the two must even have them among its first ones (about a sixth), so
+   a shingle that is no set's early one is left out. Pages of one template share
+   only such shingles and never meet.
 3. Similar documents are partitioned into groups: each rare shingle proposes one
    pivot, the document with most in common with others. True pairs are verified,
    and connected ones form a group.
@@ -36,6 +39,7 @@ from geocluster.operators.components import connected_components, sent_if_small,
 SHINGLE_BITS, WORD_BITS, SLICE = 22, 18, 1 << 13
 SIGNATURE = 8
 COUNTERS = (1 << SHINGLE_BITS) + (1 << WORD_BITS)
+SHARED = ["token", "late", "key", "n"]
 
 
 def _sets(batches, column: str, size: int) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray], Words]]:
@@ -120,7 +124,8 @@ def _rare_shingles(text_column: str, size: int, percent: int, commonness):
     """The rarest shingles of each set, once for equal sets of a partition.
 
     A shingle is given as one number that sorts from rare to common: first by
-    its own count, then by those of its words, then by its hash.
+    its own count, then by those of its words, then by its hash. ``late`` is 1
+    for those that only a smaller partner can have among its early ones.
     """
 
     def run(batches):
@@ -135,7 +140,7 @@ def _rare_shingles(text_column: str, size: int, percent: int, commonness):
                 common = np.minimum(sums[last] - sums[starts], 2047).astype(np.uint64)
                 rank = np.minimum(of_shingles[_slot(hashes, SHINGLE_BITS)], 31).astype(np.uint64)
                 ordered = rank << np.uint64(58) | common << np.uint64(47) | hashes >> np.uint64(17)
-                tokens, keys, sizes = [], [], []
+                tokens, late, keys, sizes = [], [], [], []
                 for a, b in zip(ends[:-1], ends[1:]):
                     key = _key(np.unique(hashes[a:b]))
                     if a == b or key in seen:
@@ -144,33 +149,41 @@ def _rare_shingles(text_column: str, size: int, percent: int, commonness):
                         seen.add(key)
                     own = np.unique(ordered[a:b])
                     tokens.append(own[: len(own) + (-percent * len(own)) // 100 + _extra(len(own))].view(np.int64))
+                    # A partner of at least this size shares 2p / (100 + p) of the set, not just p / 100.
+                    early = len(own) + (-2 * percent * len(own)) // (100 + percent) + _extra(len(own))
+                    late.append((np.arange(len(tokens[-1])) >= early).astype(np.int64))
                     keys.append(key)
                     sizes.append(len(own))
                 if keys:
                     counts = [len(t) for t in tokens]
-                    yield pa.record_batch([np.concatenate(tokens), np.repeat(np.array(keys), counts), np.repeat(np.array(sizes), counts)], names=["token", "key", "n"])
+                    yield pa.record_batch([np.concatenate(tokens), np.concatenate(late), np.repeat(np.array(keys), counts), np.repeat(np.array(sizes), counts)], names=SHARED)
 
     return run
 
 
 def _shared(batches):
-    """Of distinct rows sorted by token and key, those whose token has several keys."""
-    held, continued = None, False  # the last row waits, as the next one tells whether it is alone
+    """Of distinct rows sorted by token, ``late`` and key, those whose token has several keys and is an early one of some."""
+    held, continued, useful = None, False, False  # the last row waits, as the next one tells whether it is alone
     for batch in batches:
         rows = np.stack([column.to_numpy() for column in batch.columns])
         if held is not None:
             rows = np.concatenate([held, rows], axis=1)
         if not rows.shape[1]:
             continue
-        repeated = np.r_[False, (rows[:2, 1:] == rows[:2, :-1]).all(axis=0)]
+        repeated = np.r_[False, (rows[:3, 1:] == rows[:3, :-1]).all(axis=0)]
         rows = rows[:, ~repeated]
         same = rows[0, 1:] == rows[0, :-1]
-        keep = np.r_[continued, same] | np.r_[same, False]
+        heads = np.flatnonzero(np.r_[True, ~same])
+        early = rows[1, heads] == 0
+        if held is not None:
+            early[0] = useful
+        early = np.repeat(early, np.diff(np.r_[heads, rows.shape[1]]))
+        keep = (np.r_[continued, same] | np.r_[same, False]) & early
         keep[-1] = False
-        yield pa.record_batch([*rows[:, keep]], names=["token", "key", "n"])
-        held, continued = rows[:, -1:], bool(np.r_[continued, same][-1])
-    if continued:
-        yield pa.record_batch([*held], names=["token", "key", "n"])
+        yield pa.record_batch([*rows[:, keep]], names=SHARED)
+        held, continued, useful = rows[:, -1:], bool(np.r_[continued, same][-1]), bool(early[-1])
+    if continued and useful:
+        yield pa.record_batch([*held], names=SHARED)
 
 
 def _with_sets(text_column: str, size: int):
@@ -249,9 +262,9 @@ def similar_documents(docs: DataFrame, id_column: str = "doc_id", text_column: s
     commonness = docs.sparkSession.sparkContext.broadcast(_commonness(described))
     described = described.where("slice is null").select("id", "n", "key")
 
-    rare = docs.mapInArrow(_rare_shingles("text", size, percent, commonness), "token long, key long, n long")
-    shared = rare.repartition("token").sortWithinPartitions("token", "key")
-    shared = store(shared.mapInArrow(_shared, "token long, key long, n long"), "shared")
+    rare = docs.mapInArrow(_rare_shingles("text", size, percent, commonness), "token long, late long, key long, n long")
+    shared = rare.repartition("token").sortWithinPartitions("token", "late", "key")
+    shared = store(shared.mapInArrow(_shared, "token long, late long, key long, n long"), "shared")
 
     # Only a set with enough shared rare shingles can have a partner; the others need no further look.
     least = _extra_column(F.ceil(F.col("n") * percent / 100))
@@ -274,10 +287,15 @@ def similar_documents(docs: DataFrame, id_column: str = "doc_id", text_column: s
     # The matrix, and the bound on the overlap of each document with each other group.
     sizes = groups.groupBy("grp").agg(F.count("*").alias("members"))
     sized = store(groups.join(sizes, "grp"), "sized")
-    rows = shared.select("token", "key").join(sent_if_small(sized), "key")
-    cells = rows.select("token", F.col("grp").alias("other"), F.col("members").alias("other_members")).distinct()
-    mixed = cells.groupBy("token").agg(F.count("*").alias("groups")).where("groups > 1").select("token")
-    bounds = rows.join(mixed, "token").join(cells.join(mixed, "token"), "token").where("struct(other_members, other) > struct(members, grp)")
+    rows = shared.select("token", "late", "key").join(sent_if_small(sized), "key")
+    cells = rows.groupBy("token", F.col("grp").alias("other"), F.col("members").alias("other_members"))
+    cells = cells.agg(F.max("n").alias("largest"), F.min(F.when(F.col("late") == 0, F.col("n"))).alias("least_early"))
+    mixed = cells.groupBy("token").agg(F.count("*").alias("groups"), F.min("least_early").alias("early")).where("groups > 1 and early is not null").select("token")
+    rows, cells = rows.join(mixed, "token"), cells.join(mixed, "token")
+    # Of two sets, the smaller one has the shared shingle among its early ones; of equal sizes, both have.
+    larger = rows.where("late = 0").join(cells, "token").where("largest > n or least_early <= n")
+    smaller = rows.where("late = 1").join(cells.where("least_early is not null"), "token").where("least_early < n")
+    bounds = larger.unionByName(smaller).where("struct(other_members, other) > struct(members, grp)")
     bounds = bounds.groupBy("key", "other").agg(F.count("*").alias("hits"), F.first("n").alias("n")).where(F.col("hits") >= least)
     bounds = store(bounds, "bounds")
     signatures = sets.select("key", *_signature())

@@ -9,7 +9,7 @@ from itertools import combinations
 from pyspark.sql import functions as F
 
 from geocluster.llm.boilerplate_lines import drop_boilerplate
-from geocluster.operators.components import connected_components
+from geocluster.operators.components import connected_components, store
 from geocluster.llm.decontamination import find_contamination
 from geocluster.llm.language_id import identify_languages, train_language_model
 from geocluster.llm.pseudonyms import permute, pseudonymise
@@ -62,6 +62,24 @@ def test_similar_documents_equal_brute_force(spark):
     assert any(i != c for i, c in expected.items())
 
 
+def test_pages_of_one_template_never_meet(spark, monkeypatch):
+    """Pages with 170 common and 30 own words are not similar; what is stored about them grows with their number only."""
+    sizes = {}
+
+    def counted(df, name):
+        df = store(df, name)
+        sizes[name] = df.count()
+        return df
+
+    monkeypatch.setattr("geocluster.llm.similar_documents.store", counted)
+    template = " ".join(f"t{i}" for i in range(170))
+    pages = [(i, template + "".join(f" p{i}x{k}" for k in range(30))) for i in range(300)]
+    pages += [(i + 1000, pages[i][1] + " more") for i in range(3)]
+    got = {r["doc_id"]: r["component_id"] for r in similar_documents(spark.createDataFrame(pages, "doc_id long, text string")).collect()}
+    assert got == {i: i % 1000 for i, _ in pages}
+    assert sizes["shared"] <= 100 * len(pages) and sizes["bounds"] <= len(pages)
+
+
 def test_components_of_a_long_chain(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, 101), (7, 7)]
     got = {r["node"]: r["component"] for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
