@@ -10,7 +10,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geocluster.operators import aggregates, cleaning
+from geocluster.operators import aggregates, cleaning, repair
 from geocluster.plans import inputs
 from geocluster.schemas import PHOTOS
 from geocluster.session import work_path
@@ -95,3 +95,24 @@ def ingest_photo_lines(
     finally:
         checked.unpersist()
     return spark.read.schema(PHOTOS).parquet(valid_path)
+
+
+def repair_photo_lines(
+    spark: SparkSession, folder: str, repaired_path: str | None = None, quarantine_path: str | None = None
+) -> DataFrame:
+    """Recover photos from rejected lines whose faults can be undone without guessing.
+
+    Writes the recovered photos to one table and the lines that stay rejected,
+    unchanged, to another, each replacing an earlier run's table. Returns the
+    recovered photos read back.
+    """
+    repaired_path = repaired_path or work_path(spark, "repaired")
+    quarantine_path = quarantine_path or work_path(spark, "still-rejected")
+    rejected = cleaning.quarantine_photo_lines(inputs.lines(spark, folder))
+    read = repair.read_faulty_lines(rejected).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        replace_table(repair.repaired_photos(read), repaired_path)
+        replace_table(read.where("not repaired").select(*rejected.columns), quarantine_path)
+    finally:
+        read.unpersist()
+    return spark.read.schema(PHOTOS).parquet(repaired_path)
