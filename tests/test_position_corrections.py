@@ -6,13 +6,17 @@ import random
 import pytest
 
 from geocluster.schemas import PHOTO_LINES
+from geocluster.streaming import position_corrections
 from geocluster.streaming.photo_streams import photo_line_stream
 from geocluster.streaming.position_corrections import read_corrections, report_moves
 
 
+@pytest.mark.parametrize("small_batch", [0, 1000])
 @pytest.mark.parametrize("cuts", [[90], [25, 60, 61, 90]])
-def test_corrections_do_not_depend_on_the_cut(spark, tmp_path, cuts):
+def test_corrections_do_not_depend_on_the_cut(spark, tmp_path, monkeypatch, cuts, small_batch):
     """Made-up lines: ten photos delivered again and again at three places, some lines broken."""
+    monkeypatch.setattr(position_corrections, "SMALL_BATCH", small_batch)
+    monkeypatch.setattr(position_corrections, "BATCHES_PER_WHOLE", 2)
     pick = random.Random(4)
     start = dt.datetime(2024, 5, 1, tzinfo=dt.timezone.utc)
     lines, last, expected = [], {}, set()
