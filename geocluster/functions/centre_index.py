@@ -22,7 +22,8 @@ from geocluster.functions.nearest import RESULT_TYPE
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 LEAF = 8
-POINTS_AT_ONCE = 1 << 14
+# Points far from all centres may have to look at many leaves each, so few go down together.
+POINTS_AT_ONCE = 1 << 11
 
 
 def _metres(lat1: np.ndarray, lon1: np.ndarray, lat2: np.ndarray, lon2: np.ndarray) -> np.ndarray:

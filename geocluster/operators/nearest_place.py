@@ -25,7 +25,7 @@ from geocluster.operators.components import sent_if_small, store
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 PLACES_PER_TILE = 200_000
-POINTS_PER_GROUP = 1_000_000
+POINTS_PER_GROUP = 200_000
 FOUND = "latitude double, longitude double, distance_m double, place_latitude double, place_longitude double"
 
 

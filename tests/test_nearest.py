@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from geocluster.functions.centre_index import CentreIndex
 from geocluster.functions.nearest import geo_distances
 from geocluster.operators import nearest_place
 from geocluster.operators.assignment import INDEXED_PER_BLOCK, Centre, assign_nearest
@@ -49,3 +50,16 @@ def test_without_places(spark):
     rows = spark.createDataFrame([(1.0, 2.0)], PLACE)
     assert nearest_place.nearest_places(rows, rows.where("false")).first()["place_latitude"] is None
     assert nearest_place.nearest_places(rows.where("false"), rows).count() == 0
+
+
+def test_far_points_are_compared_in_small_parts(monkeypatch):
+    """Points far from all places look at many leaves each, which must not all be held at once."""
+    rng = np.random.default_rng(6)
+    places = np.stack([62 + rng.uniform(0, 1, 50_000), 29 + rng.uniform(0, 1, 50_000)], 1)
+    lat, lon = rng.uniform(-60, -40, 20_000), rng.uniform(-180, -100, 20_000)
+    sizes, look = [], CentreIndex._look
+    monkeypatch.setattr(CentreIndex, "_look", lambda self, point, *rest: (sizes.append(len(point)), look(self, point, *rest)))
+    distance, _ = CentreIndex(places[:, 0], places[:, 1], np.arange(len(places))).nearest(lat, lon)
+    assert max(sizes) < len(lat) / 2
+    for i in range(0, len(lat), 2_000):
+        assert distance[i] == geo_distances(lat[i : i + 1], lon[i : i + 1], places).min()
