@@ -201,13 +201,18 @@ def distinct_photo_points(photos: DataFrame) -> DataFrame:
 
 
 def repeated_photo_ids(photos: DataFrame) -> DataFrame:
-    """Photo ids (compared exactly as written) on more than one row, with their places and times."""
-    per_id = photos.groupBy("photo_id").agg(
+    """Photo ids (compared exactly as written) on more than one row, with their places and times.
+
+    Nearly all ids occur once, so a partial aggregate would only fill memory. Rows are
+    sorted by id instead, and places and times are counted for repeated ids alone.
+    """
+    rows = photos.select("photo_id", "latitude", "longitude", "taken_at")
+    repeated = rows.withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("photo_id"))).where("n > 1")
+    return repeated.groupBy("photo_id").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.countDistinct("latitude", "longitude").alias("n_locations"),
         F.countDistinct("taken_at").alias("n_times"),
     )
-    return per_id.filter(F.col("n_rows") > 1)
 
 
 def approx_distinct_locations(photos: DataFrame, rsd: float = 0.01) -> DataFrame:
