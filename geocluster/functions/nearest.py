@@ -22,7 +22,7 @@ from __future__ import annotations
 
 import sys
 import warnings
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pandas as pd
@@ -88,6 +88,27 @@ def nearest_of(distances, points: Sequence[np.ndarray], centres: np.ndarray, ids
     return best, ids[best_index]
 
 
+def nearest_geographic(lat: np.ndarray, lon: np.ndarray, centres: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """What ``nearest_of`` finds with ``geo_distances``, with one cosine for each point instead of one for each pair.
+
+    Cosines of mean latitudes are put together from those of the half latitudes. Where that
+    leaves two centres too close to call, and for NaN, all distances are computed in full.
+    """
+    la1, lo1, la2, lo2 = (np.radians(v) for v in (lat, lon, centres[:, 0], centres[:, 1]))
+    cosine = np.outer(np.cos(la1 / 2), np.cos(la2 / 2)) - np.outer(np.sin(la1 / 2), np.sin(la2 / 2))
+    x, y = (lo2 - lo1[:, None]) * cosine, la2 - la1[:, None]
+    rough = x * x + y * y
+    chosen = rough.argmin(1)
+    least = rough[np.arange(len(lat)), chosen]
+    close = rough <= (least * (1 + 1e-9) + np.sqrt(least) * 1e-14 + 1e-28)[:, None]
+    x, y = (lo2[chosen] - lo1) * np.cos((la1 + la2[chosen]) / 2), la2[chosen] - la1
+    best, found = np.sqrt(x * x + y * y) * EARTH_RADIUS_M, ids[chosen]
+    unsure = close.sum(1) != 1
+    if unsure.any():
+        best[unsure], found[unsure] = nearest_of(geo_distances, [lat[unsure], lon[unsure]], centres, ids)
+    return best, found
+
+
 def nearest_centre_udf(kernel: str, centres: Sequence[tuple[int, tuple[float, ...]]]):
     """A pandas UDF ``(is_null, *coords) -> struct(distance, cluster_id)`` for a fixed centre set."""
     ordered = sorted(centres, key=lambda c: c[0])
@@ -154,6 +175,32 @@ def nearest_by_model_udf(kernel: str, models: dict[int, Sequence[tuple[int, tupl
     return nearest
 
 
+def nearest_in_each_udf(kernel: str, models: dict[int, Sequence[tuple[int, tuple[float, ...]]]]):
+    """A pandas UDF ``(is_null, *coords) -> struct(distance_<m>, cluster_<m>, ...)``: each row labelled
+    under every model. A NaN distance comes back as null beside a cluster that is not null."""
+    distances = KERNELS[kernel]
+    prepared = {}
+    for m, centres in models.items():
+        ordered = sorted(centres, key=lambda c: c[0])
+        prepared[m] = np.array([c[1] for c in ordered], dtype=np.float64), np.array([c[0] for c in ordered], dtype=np.int32)
+
+    @F.pandas_udf(", ".join(f"distance_{m} double, cluster_{m} int" for m in models))
+    def nearest(is_null: pd.Series, *point: pd.Series) -> pd.DataFrame:
+        values = [p.to_numpy(dtype=np.float64) for p in point]
+        missing = is_null.to_numpy(dtype=bool)
+        found = {}
+        for m, (coords, ids) in prepared.items():
+            if distances is geo_distances and len(ids) <= CENTRE_BLOCK:
+                best, chosen = nearest_geographic(*values, coords, ids)
+            else:
+                best, chosen = nearest_of(distances, values, coords, ids)
+            found[f"distance_{m}"], found[f"cluster_{m}"] = best, pd.array(chosen, dtype="Int32")
+            found[f"cluster_{m}"][missing] = pd.NA
+        return pd.DataFrame(found)
+
+    return nearest
+
+
 def _restore_nan(found: Column) -> Column:
     distance = F.when(found["nan_distance"], F.lit(float("nan"))).otherwise(found["distance"])
     return F.struct(distance.alias("distance"), found["cluster_id"].alias("cluster_id"))
@@ -166,6 +213,23 @@ def _null_mask(point: Sequence[str]) -> Column:
     return is_null
 
 
+def nearest_in_each_column(
+    kernel: str, models: dict[int, Sequence[tuple[int, tuple[float, ...]]]], point: Sequence[str]
+) -> tuple[Column, Callable[[Column], Column]]:
+    """A column with each row's labels under all models, none of them without centres, and a function
+    that makes an array of ``struct(model, distance, cluster_id)`` of it."""
+
+    def labels(found: Column) -> Column:
+        structs = []
+        for m in models:
+            distance, cluster = found[f"distance_{m}"], found[f"cluster_{m}"]
+            distance = F.when(cluster.isNotNull(), F.coalesce(distance, F.lit(float("nan"))))
+            structs.append(F.struct(F.lit(m).alias("model"), distance.alias("distance"), cluster.alias("cluster_id")))
+        return F.array(*structs)
+
+    return nearest_in_each_udf(kernel, models)(_null_mask(point), *[F.col(name) for name in point]), labels
+
+
 def nearest_by_model_column(
     kernel: str, models: dict[int, Sequence[tuple[int, tuple[float, ...]]]], model: Column, point: Sequence[str]
 ) -> Column:

@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from geocluster.functions.nearest import nearest_by_model_column, nearest_centre_column
+from geocluster.functions.nearest import nearest_by_model_column, nearest_centre_column, nearest_in_each_column
 from geocluster.operators.aggregates import circular_season_mean
 from geocluster.sinks.tables import numbered_children
 from geocluster.operators.assignment import (
@@ -80,15 +80,22 @@ def label_models(
 
     With ``membership`` a point is labelled only under the model whose key
     equals that column (the key is mapped to a model index by a literal map);
-    without it, every point is labelled under every model (an explode of the
-    model indices next to each point). Labels come from the vectorised kernel
+    without it, every point is labelled under every model: it is sent to the
+    kernel once and its labels are exploded afterwards. Labels come from the vectorised kernel
     of ``functions.nearest``, which holds every model's centres.
     """
     pairs = {m: [(c.cluster_id, c.coords) for c in cs] for m, cs in models.items()}
     if membership is None and len(models) == 1:
         framed = points.withColumn("_model", F.lit(next(iter(models))))
     elif membership is None:
-        framed = points.withColumn("_model", F.explode(F.array(*[F.lit(m) for m in models])))
+        found, labels = nearest_in_each_column(geometry.name, pairs, geometry.coords)
+        exploded = points.withColumn("_found", found).select(*points.columns, F.explode(labels(F.col("_found"))).alias("_nearest"))
+        return exploded.select(
+            *points.columns,
+            F.col("_nearest.model").alias("_model"),
+            F.col("_nearest.cluster_id").alias("cluster_id"),
+            F.col("_nearest.distance").alias("_distance"),
+        )
     else:
         keys = model_keys or {m: m for m in models}
         index_of = F.create_map(*[x for m in models for x in (F.lit(str(keys[m])), F.lit(m))])
