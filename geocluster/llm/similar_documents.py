@@ -11,17 +11,23 @@ threshold. It follows the token-group method:
    smaller of the two must even have them among its first ones (about a sixth), so
    a shingle that is no set's early one is left out. Pages of one template share
    only such shingles and never meet.
-3. Similar documents are partitioned into groups: each rare shingle proposes one
-   pivot, the document with most in common with others. True pairs are verified,
-   and connected ones form a group.
-4. A token-group matrix keeps which shingles occur in which group. For each
+3. Documents are partitioned into groups around pivots: each rare shingle proposes
+   one, the document whose own early shingles are in most others, and every document
+   goes to the one with which it has most in common. It need not be similar to it.
+4. Within a group a document is kept as its differences from the pivot. If two are
+   similar, then either both are similar to the pivot, or they have some of their
+   differences in common. What a copy adds to the text is rare, while the text itself
+   is no difference, so members of a large group seldom meet.
+5. A token-group matrix keeps which shingles occur in which group. For each
    document the matrix bounds its overlap with any member of another group, and
-   only groups that reach the bound are opened. Members are compared by 512-bit
-   signatures first, whose difference is never above that of the sets, so that
-   only pairs that may be similar fetch their sets.
+   only groups that reach the bound are opened.
 
-Sets are compared as 64-bit hashes. No pair inside a group is enumerated again,
+Pairs found in steps 4 and 5 are compared by 512-bit signatures first, whose
+difference is never above that of the sets, so that only pairs that may be
+similar fetch their sets. Documents already connected are not compared again,
 so a group of thousands of copies costs about as much as its texts.
+
+Sets are compared as 64-bit hashes.
 """
 
 from __future__ import annotations
@@ -236,14 +242,49 @@ def _overlap(percent: int):
     return run
 
 
+def _differences(percent: int):
+    """How each set ``a`` of a group differs from that of its pivot: the first such shingles, in an order common to the group.
+
+    Those that the pivot lacks come first, as they are the rarer ones. Similar
+    sets that are not both similar to the pivot share one of the shingles given,
+    which is an ``early`` one of the set with fewer differences.
+    """
+
+    def run(batches):
+        for batch in batches:
+            tokens, early, counts, sizes = [], [], [], []
+            for a, b in zip(batch.column("shingles_a"), batch.column("shingles_b")):
+                a, b = (np.frombuffer(x.as_buffer(), np.uint64) for x in (a, b))
+                apart = np.concatenate([np.setdiff1d(a, b, assume_unique=True), np.setdiff1d(b, a, assume_unique=True)])
+                n, m, d = len(a), len(b), len(apart)
+                first = n * (100 - percent) // (2 * percent) + 1
+                if d * (100 + percent) <= (100 - percent) * (n + m):
+                    # The other set is not similar to the pivot, so more of these differences are shared.
+                    common = -((n - m) * (100 - percent) - d * (100 + percent)) // (2 * (100 + percent))
+                    first = min(first, d - max(common, 1) + 1)
+                tokens.append(apart[: n * (100 - percent) // percent + 1].view(np.int64))
+                early.append(np.arange(len(tokens[-1])) < first)
+                counts.append(len(tokens[-1]))
+                sizes.append(d)
+            if sum(counts):
+                own = [np.repeat(batch.column(c).to_numpy(), counts) for c in ("b", "a", "component")]
+                yield pa.record_batch([own[0], np.concatenate(tokens), np.concatenate(early), own[1], own[2], np.repeat(np.array(sizes), counts)], names=["grp", "token", "early", "key", "component", "apart"])
+
+    return run
+
+
+def _with_both_sets(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs (a, b) of keys with the sets of both."""
+    pairs = pairs.join(sets.select(F.col("key").alias("a"), F.col("shingles").alias("shingles_a")), "a")
+    return pairs.join(sets.select(F.col("key").alias("b"), F.col("shingles").alias("shingles_b")), "b")
+
+
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) of keys that are similar, stored."""
     pairs = store(pairs, "pairs")
     used = store(pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct(), "used")
     sets = sets.select("key", "shingles").join(sent_if_small(used), "key", "left_semi")
-    pairs = pairs.join(sets.select(F.col("key").alias("a"), F.col("shingles").alias("shingles_a")), "a")
-    pairs = pairs.join(sets.select(F.col("key").alias("b"), F.col("shingles").alias("shingles_b")), "b")
-    return store(pairs.mapInArrow(_overlap(percent), "a long, b long"), "similar")
+    return store(_with_both_sets(pairs, sets).mapInArrow(_overlap(percent), "a long, b long"), "similar")
 
 
 def similar_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", size: int = 5, percent: int = 80) -> DataFrame:
@@ -268,21 +309,38 @@ def similar_documents(docs: DataFrame, id_column: str = "doc_id", text_column: s
 
     # Only a set with enough shared rare shingles can have a partner; the others need no further look.
     least = _extra_column(F.ceil(F.col("n") * percent / 100))
-    able = shared.groupBy("key").agg(F.count("*").alias("hits"), F.first("n").alias("n")).where(F.col("hits") >= least)
+    popular = shared.groupBy("token").agg(F.log2(F.count("*")).alias("shared_by"))
+    able = shared.join(popular, "token").groupBy("key").agg(F.count("*").alias("hits"), F.first("n").alias("n"), F.sum(F.when(F.col("late") == 0, F.col("shared_by")).otherwise(0.0)).alias("shared_by"))
+    able = able.where(F.col("hits") >= least)
+    early = F.col("n") + F.floor(-2 * percent * F.col("n") / (100 + percent)) + _extra_column(F.col("n"))
     first = described.groupBy("key").agg(F.min("id").alias("id"))
-    able = store(able.join(first, "key").select("key", "id", "n", (F.col("hits") / F.col("n")).alias("shared_part")), "able")
+    able = store(able.join(first, "key").select("key", "id", "n", F.round(F.col("shared_by") / early, 6).alias("centrality")), "able")
     sets = store(docs.join(sent_if_small(able.select("id", "key")), "id").select("key", "text").mapInArrow(_with_sets("text", size), "key long, shingles binary, " + ", ".join(f"{c} long" for c in _signature())), "shingles")
-    shared = store(shared.join(sent_if_small(able.select("key", "shared_part")), "key"), "shared")
-
-    # Groups: pairs of a document and a pivot that share enough rare shingles.
-    pivots = shared.groupBy("token").agg(F.max(F.struct("shared_part", "key", "n")).alias("pivot"))
-    pairs = shared.join(pivots, "token").where("key <> pivot.key").groupBy(F.col("key").alias("a"), F.col("pivot.key").alias("b"))
-    pairs = pairs.agg(F.count("*").alias("hits"), F.first("n").alias("n"), F.first("pivot.n").alias("m"))
-    pairs = pairs.where((100 * F.least("n", "m") >= percent * F.greatest("n", "m")) & (F.col("hits") >= _extra_column(F.least("n", "m"))))
-    links = _verified(pairs.select("a", "b"), sets, percent)
-    groups = connected_components(links)
-    groups = able.join(groups.withColumnRenamed("node", "key"), "key", "left").select("key", "n", F.coalesce("component", "key").alias("grp"))
-    groups = store(groups, "groups")
+    shared = store(shared.join(sent_if_small(able.select("key", "centrality")), "key"), "shared")
+
+    # Groups: each document goes to the pivot with which it shares most rare shingles; a chosen pivot stays in its own.
+    pivots = shared.groupBy("token").agg(F.max(F.struct("centrality", "key")).alias("pivot"))
+    met = shared.join(pivots, "token").where("key <> pivot.key").groupBy(F.col("key").alias("a"), "pivot").agg(F.count("*").alias("hits"))
+    chosen = store(met.groupBy("a").agg(F.max(F.struct("hits", "pivot")).alias("best")).select("a", F.col("best.pivot.key").alias("b")), "chosen")
+    chosen = store(chosen.join(sent_if_small(store(chosen.select(F.col("b").alias("a")).distinct(), "pivots")), "a", "left_anti"), "chosen")
+    links = _verified(chosen, sets, percent)
+    linked = connected_components(links).withColumnRenamed("node", "key")
+    groups = able.join(chosen.toDF("key", "grp"), "key", "left").join(linked, "key", "left")
+    groups = store(groups.select("key", "n", F.coalesce("grp", "key").alias("grp"), F.coalesce("component", "key").alias("component")), "groups")
+    signatures = sets.select("key", *_signature())
+
+    # Pairs within a group that the pivot does not connect.
+    split = groups.groupBy("grp").agg(F.count("*").alias("members"), F.min("component").alias("low"), F.max("component").alias("high"))
+    split = split.where("members > 2 and low < high").select("grp")
+    apart = groups.where("key <> grp").join(split, "grp").select(F.col("key").alias("a"), F.col("grp").alias("b"), "component")
+    apart = _with_both_sets(apart, sets).mapInArrow(_differences(percent), "grp long, token long, early boolean, key long, component long, apart long")
+    apart = store(apart, "differences")
+    fewer = apart.where("early").select("grp", "token", F.col("key").alias("b"), F.col("component").alias("other"), F.col("apart").alias("fewer"))
+    inside = apart.join(fewer, ["grp", "token"]).where("component <> other and struct(apart, key) > struct(fewer, b)")
+    inside = inside.select(F.col("key").alias("a"), "b").distinct()
+    inside = inside.join(groups.select(F.col("key").alias("a"), "n").join(signatures.withColumnRenamed("key", "a"), "a"), "a")
+    inside = inside.join(groups.select(F.col("key").alias("b"), F.col("n").alias("m")).join(signatures.toDF("b", *_signature("t")), "b"), "b")
+    inside = inside.where(_may_be_similar(percent)).select("a", "b")
 
     # The matrix, and the bound on the overlap of each document with each other group.
     sizes = groups.groupBy("grp").agg(F.count("*").alias("members"))
@@ -298,12 +356,11 @@ def similar_documents(docs: DataFrame, id_column: str = "doc_id", text_column: s
     bounds = larger.unionByName(smaller).where("struct(other_members, other) > struct(members, grp)")
     bounds = bounds.groupBy("key", "other").agg(F.count("*").alias("hits"), F.first("n").alias("n")).where(F.col("hits") >= least)
     bounds = store(bounds, "bounds")
-    signatures = sets.select("key", *_signature())
-    queries = bounds.select("key", "other", "n").join(signatures, "key")
+    queries = bounds.select("key", "other", "n").join(groups.select("key", "component"), "key").join(signatures, "key")
     members = groups.join(signatures.toDF("key", *_signature("t")), "key")
-    members = members.select(F.col("grp").alias("of"), F.col("key").alias("b"), F.col("n").alias("m"), *_signature("t"))
-    opened = queries.join(members, (F.col("other") == F.col("of")) & _may_be_similar(percent)).select(F.col("key").alias("a"), "b")
-    links = links.union(_verified(opened, sets, percent))
+    members = members.select(F.col("grp").alias("of"), F.col("key").alias("b"), F.col("n").alias("m"), F.col("component").alias("connected"), *_signature("t"))
+    opened = queries.join(members, (F.col("other") == F.col("of")) & (F.col("component") != F.col("connected")) & _may_be_similar(percent)).select(F.col("key").alias("a"), "b")
+    links = links.union(_verified(opened.union(inside), sets, percent))
 
     named = connected_components(links)
     named = first.join(named.withColumnRenamed("node", "key"), "key", "left").select("key", "id", F.coalesce("component", "key").alias("component"))

@@ -80,6 +80,33 @@ def test_pages_of_one_template_never_meet(spark, monkeypatch):
     assert sizes["shared"] <= 100 * len(pages) and sizes["bounds"] <= len(pages)
 
 
+def test_many_edits_of_one_text_are_compared_through_it(spark, monkeypatch):
+    """Most edits of a text are not similar to each other; what is compared grows with their number, not with that of their pairs."""
+    sizes = {}
+
+    def counted(df, name):
+        df = store(df, name)
+        sizes[name] = max(df.count(), sizes.get(name, 0))
+        return df
+
+    monkeypatch.setattr("geocluster.llm.similar_documents.store", counted)
+    # Made up for the test: copies with up to seven replaced words, and slightly changed copies of some of those.
+    pick, original = random.Random(3), [f"w{i}" for i in range(150)]
+    texts = [original]
+    for i in range(400):
+        copy = list(original if i % 10 else texts[-1])
+        for k in range(i % 8 if i % 10 else 1):
+            copy[pick.randrange(len(copy))] = f"own{i}x{k}"
+        texts.append(copy)
+    sets = [{tuple(t[k : k + 5]) for k in range(len(t) - 4)} for t in texts]
+    links = [(a, b) for b in range(len(sets)) for a in range(b) if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    expected = components(links, range(len(texts)))
+    assert {r["doc_id"]: r["component_id"] for r in similar_documents(docs).collect()} == expected
+    assert len(set(expected.values())) > 100 and any(0 < c < i for i, c in expected.items())
+    assert sizes["bounds"] <= len(texts) and sizes["pairs"] <= 2 * len(texts)
+
+
 def test_components_of_a_long_chain(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, 101), (7, 7)]
     got = {r["node"]: r["component"] for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
