@@ -32,7 +32,7 @@ EDGES = "node long, other long"
 # in batches of few bytes, as long texts by the thousand would not fit into memory side by side.
 STEP_CONF = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    "spark.sql.execution.arrow.maxBytesPerBatch": str(8 << 20),
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(2 << 20),
 }
 
 
